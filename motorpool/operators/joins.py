@@ -1,0 +1,29 @@
+"""Joins to dimension tables with a checked broadcast.
+
+A dimension is broadcast only after a bounded count shows it has at most
+``max_rows`` rows; beyond that the join is left to Spark's shuffle join, where
+adaptive execution splits skewed partitions of the large side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; scans at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a dimension to a fact table, broadcasting the dimension when it is small."""
+    return fact.join(checked_broadcast(dim, max_rows), on, how)
