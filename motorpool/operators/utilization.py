@@ -235,3 +235,27 @@ def utilization_split_at_midnight(history: DataFrame, vehicles: DataFrame,
     return agg.select("day", "vehicle_id", *cols).select(
         "day", "vehicle_id", "total_hours", "rent_hours", "idle_hours", "ops_hours",
         "drive_hours")
+
+
+def revenue_per_rent_hour(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly revenue per rented hour for each vehicle.
+
+    Both sides are aggregated to one row per vehicle and month before the full
+    outer join, so the join never sees raw rows.
+    """
+    from motorpool.functions.numbers import exact_money_sum
+
+    s = (sales.where(F.col("vehicle_id").isNotNull() & F.col("sale_date").isNotNull()
+                     & F.col("revenue").isNotNull())
+         .groupBy("vehicle_id", month_start("sale_date").alias("month_start"))
+         .agg(exact_money_sum("revenue").alias("_revenue")))
+    secs = whole_seconds_between("start_time", "end_time")
+    h = (history.where(F.col("status").isin(list(RENT_STATUSES)))
+         .groupBy("vehicle_id", month_start("created_at").alias("month_start"))
+         .agg(F.sum(secs).alias("_secs")))
+    j = s.join(h, ["vehicle_id", "month_start"], "full")
+    revenue = F.coalesce(F.col("_revenue"), F.lit(0.0))
+    hours = F.coalesce(F.col("_secs"), F.lit(0)) / F.lit(float(SECONDS_PER_HOUR))
+    return j.select("vehicle_id", "month_start", revenue.alias("revenue"),
+                    hours.alias("rent_hours")).withColumn(
+        "revenue_per_hour", F.try_divide(F.col("revenue"), F.col("rent_hours")))

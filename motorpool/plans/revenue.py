@@ -1,41 +1,155 @@
-"""Revenue growth jobs over ``sale_records``."""
+"""Revenue jobs over ``sale_records``: growth reports, trends, dedup, merges and exports."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorpool.operators.growth import revenue_growth, revenue_growth_staged as staged_growth
+from motorpool.operators import growth, sketches, trends
+from motorpool.operators.quality import quarantine_sales
+from motorpool.operators.utilization import revenue_per_rent_hour as per_rent_hour
+from motorpool.operators.versions import latest_version, merge_latest
 from motorpool.plans.schemas import GROWTH_SCHEMA
 from motorpool.session import fresh_folder, use_utc
-from motorpool.sources.files import read_csv, write_csv
-from motorpool.sources.tables import sale_records
+from motorpool.sources.files import (
+    publish_version, read_csv, read_current, read_parquet, save_stage, write_csv, write_parquet,
+)
+from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records
 
-# Monthly revenue growth over all sale records, for DuckDB with the tables as views.
-MONTHLY_REVENUE_GROWTH_SQL = """
+_MONEY = "CAST(SUM(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE)"
+_MONTH = "CAST(date_trunc('month', sale_date) AS DATE)"
+
+
+def _growth_sql(by: str = "", where: str = "") -> str:
+    keys = f"{by}, " if by else ""
+    part = f"PARTITION BY {by} " if by else ""
+    return f"""
 WITH monthly AS (
-  SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month_only,
-         CAST(SUM(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE) AS revenue_sum
-  FROM sale_records
-  GROUP BY 1
+  SELECT {keys}{_MONTH} AS month_only, {_MONEY} AS revenue_sum
+  FROM sale_records {where}
+  GROUP BY ALL
 ), previous AS (
-  SELECT month_only, revenue_sum,
-         LAG(revenue_sum) OVER (ORDER BY month_only ASC NULLS FIRST) AS previous_month_revenue
+  SELECT {keys}month_only, revenue_sum,
+         LAG(revenue_sum) OVER ({part}ORDER BY month_only ASC NULLS FIRST) AS previous_month_revenue
   FROM monthly
 )
-SELECT month_only, revenue_sum, previous_month_revenue,
+SELECT {keys}month_only, revenue_sum, previous_month_revenue,
        (revenue_sum - previous_month_revenue) / NULLIF(previous_month_revenue, 0) * 100
          AS growth_rate
 FROM previous
 """
 
+
+# Monthly revenue growth over all sale records, for DuckDB with the tables as views.
+MONTHLY_REVENUE_GROWTH_SQL = _growth_sql()
+
+# The same growth computed separately per selling location and per rented vehicle.
+REVENUE_GROWTH_BY_LOCATION_SQL = _growth_sql("location_id")
+REVENUE_GROWTH_BY_VEHICLE_SQL = _growth_sql("vehicle_id", "WHERE vehicle_id IS NOT NULL")
+
 # The staged form: the same values under the names month and total_revenue.
-STAGED_REVENUE_GROWTH_SQL = """
+STAGED_REVENUE_GROWTH_SQL = f"""
 SELECT month_only AS month, revenue_sum AS total_revenue, previous_month_revenue, growth_rate
-FROM (""" + MONTHLY_REVENUE_GROWTH_SQL + """) AS g
+FROM ({MONTHLY_REVENUE_GROWTH_SQL}) AS g
 """
 
+# Monthly revenue over every calendar month with its three-month trailing mean.
+REVENUE_MOVING_AVERAGE_SQL = f"""
+WITH monthly AS (
+  SELECT {_MONTH} AS m, {_MONEY} AS s FROM sale_records WHERE sale_date IS NOT NULL GROUP BY 1
+), calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(m) FROM monthly), (SELECT max(m) FROM monthly),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month_only
+), filled AS (
+  SELECT c.month_only, CASE WHEN mo.m IS NULL THEN 0.0 ELSE mo.s END AS revenue_sum
+  FROM calendar c LEFT JOIN monthly mo ON mo.m = c.month_only
+)
+SELECT month_only, revenue_sum,
+       AVG(revenue_sum) OVER (ORDER BY month_only ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_3m
+FROM filled
+"""
+
+# Daily revenue with its running total inside each calendar year.
+REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH daily AS (
+  SELECT sale_date, {_MONEY} AS day_revenue FROM sale_records
+  WHERE sale_date IS NOT NULL GROUP BY 1
+)
+SELECT sale_date, day_revenue,
+       SUM(COALESCE(day_revenue, 0)) OVER (PARTITION BY year(sale_date) ORDER BY sale_date
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS ytd_revenue
+FROM daily
+"""
+
+# Least-squares monthly trend extended three months past the last month.
+REVENUE_TREND_FORECAST_SQL = f"""
+WITH monthly AS (
+  SELECT {_MONTH} AS m, {_MONEY} AS y FROM sale_records GROUP BY 1
+), pts AS (
+  SELECT m, y, CAST(date_diff('month', (SELECT min(m) FROM monthly
+                                         WHERE m IS NOT NULL AND y IS NOT NULL), m) AS DOUBLE) AS x
+  FROM monthly WHERE m IS NOT NULL AND y IS NOT NULL
+), fit AS (
+  SELECT count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy,
+         max(m) AS last_m, min(m) AS first_m
+  FROM pts
+), line AS (
+  SELECT *, CASE WHEN n * sxx - sx * sx = 0 THEN 0.0
+                 ELSE (n * sxy - sx * sy) / (n * sxx - sx * sx) END AS b
+  FROM fit WHERE n > 0
+)
+SELECT CAST(last_m + to_months(CAST(k AS INTEGER)) AS DATE) AS month_only,
+       (sy - b * sx) / n
+         + b * date_diff('month', first_m, CAST(last_m + to_months(CAST(k AS INTEGER)) AS DATE))
+         AS forecast
+FROM line, range(1, 4) AS t(k)
+"""
+
+# Monthly revenue per rented hour for each vehicle.
+REVENUE_PER_RENT_HOUR_SQL = f"""
+WITH s AS (
+  SELECT vehicle_id, {_MONTH} AS month_start, {_MONEY} AS revenue
+  FROM sale_records
+  WHERE vehicle_id IS NOT NULL AND sale_date IS NOT NULL AND revenue IS NOT NULL
+  GROUP BY 1, 2
+), h AS (
+  SELECT vehicle_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month_start,
+         SUM(epoch_us(end_time) // 1000000 - epoch_us(start_time) // 1000000) / 3600.0
+           AS rent_hours
+  FROM vehicle_history WHERE status IN ('ONRENT', 'REPLACEMENT', 'OVERDUE')
+  GROUP BY 1, 2
+)
+SELECT COALESCE(s.vehicle_id, h.vehicle_id) AS vehicle_id,
+       COALESCE(s.month_start, h.month_start) AS month_start,
+       COALESCE(s.revenue, 0.0) AS revenue, COALESCE(h.rent_hours, 0.0) AS rent_hours,
+       COALESCE(s.revenue, 0.0) / NULLIF(COALESCE(h.rent_hours, 0.0), 0) AS revenue_per_hour
+FROM s FULL OUTER JOIN h ON s.vehicle_id = h.vehicle_id AND s.month_start = h.month_start
+"""
+
+# Current version of each sale: the row with the greatest recorded_at.
+SALE_RECORDS_DEDUP_SQL = """
+SELECT sale_id, sale_date, revenue, vehicle_id, location_id, recorded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY recorded_at DESC) AS rn
+      FROM sale_records)
+WHERE rn = 1
+"""
+
+# Sale records that break a rule, with the first rule broken.
+SALES_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN sale_date IS NULL THEN 'no_date'
+                 WHEN sale_date < DATE '2000-01-01' THEN 'placeholder_date'
+                 WHEN revenue IS NULL THEN 'no_revenue' END AS reason
+  FROM sale_records)
+WHERE reason IS NOT NULL
+"""
+
+# A lossless export and re-import returns the table itself.
+SALE_RECORDS_SQL = "SELECT * FROM sale_records"
+
 
 def revenue_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly growth over all sale records, stored as a CSV report with a header.
@@ -43,7 +157,7 @@ def revenue_growth_report(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the report as read back from the CSV with its declared schema.
     """
     use_utc(spark)
-    report = revenue_growth(sale_records(spark, source_dir))
+    report = growth.revenue_growth(sale_records(spark, source_dir))
     out = fresh_folder(spark, "revenue-growth-report")
     write_csv(report, out)
     return read_csv(spark, out, GROWTH_SCHEMA)
@@ -53,4 +167,107 @@ def revenue_growth_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly growth as chained SQL statements over views named at run time."""
     use_utc(spark)
     prefix = f"revenue_{uuid.uuid4().hex[:8]}"
-    return staged_growth(spark, sale_records(spark, source_dir), prefix)
+    return growth.revenue_growth_staged(spark, sale_records(spark, source_dir), prefix)
+
+
+def revenue_growth_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return growth.revenue_growth(sale_records(spark, source_dir), by=["location_id"])
+
+
+def revenue_growth_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    sales = sale_records(spark, source_dir).where(F.col("vehicle_id").isNotNull())
+    return growth.revenue_growth(sales, by=["vehicle_id"])
+
+
+def revenue_moving_average_3m(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return trends.trailing_average(sale_records(spark, source_dir), months=3)
+
+
+def revenue_running_total_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return trends.running_total_by_year(sale_records(spark, source_dir))
+
+
+def revenue_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return trends.linear_forecast(sale_records(spark, source_dir), horizon=3)
+
+
+def revenue_per_rent_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return per_rent_hour(sale_records(spark, source_dir), history(spark, source_dir))
+
+
+def approx_monthly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return sketches.approx_revenue_quantiles(sale_records(spark, source_dir))
+
+
+def sale_records_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return latest_version(sale_records(spark, source_dir), ["sale_id"], "recorded_at")
+
+
+def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split sale records; write the valid and the quarantined tables; return the quarantine."""
+    use_utc(spark)
+    valid, quarantined = quarantine_sales(sale_records(spark, source_dir))
+    root = fresh_folder(spark, "sales-quarantine")
+    write_parquet(valid, f"{root}/valid")
+    write_parquet(quarantined, f"{root}/quarantined")
+    return read_parquet(spark, f"{root}/quarantined", columns=quarantined.columns)
+
+
+def sales_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export sale records to CSV with a header and read them back with the declared schema."""
+    use_utc(spark)
+    out = fresh_folder(spark, "sales-csv")
+    write_csv(sale_records(spark, source_dir), out)
+    return read_csv(spark, out, SALE_RECORDS_SCHEMA)
+
+
+def synthetic_sales(spark: SparkSession, source_dir: str, seed: int = 7,
+                    as_of: str = "2024-12-31") -> DataFrame:
+    """Stand-in sales of the same size as ``sale_records``, repeatable by seed."""
+    use_utc(spark)
+    n = sale_records(spark, source_dir).count()
+    return sketches.synthetic_sales(spark, n, seed, as_of)
+
+
+def sale_records_merge(spark: SparkSession, source_dir: str,
+                       cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Store sales recorded before ``cutoff``, then upsert the later ones by sale_id.
+
+    The later batch is merged twice to show that a repeated merge changes nothing;
+    the returned table is the store after the merges.
+    """
+    use_utc(spark)
+    sales = sale_records(spark, source_dir)
+    edge = F.lit(cutoff).cast("timestamp")
+    root = fresh_folder(spark, "current-sales")
+    stored = save_stage(latest_version(sales.where(F.col("recorded_at") < edge), ["sale_id"],
+                                       "recorded_at"), f"{root}/before")
+    batch = sales.where(F.col("recorded_at") >= edge)
+    merged = save_stage(merge_latest(stored, batch, ["sale_id"], "recorded_at"),
+                        f"{root}/merged")
+    return save_stage(merge_latest(merged, batch, ["sale_id"], "recorded_at"), f"{root}/remerged")
+
+
+def refresh_revenue_report(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """One scheduled run: re-read sale records, recompute growth, publish a new report version."""
+    use_utc(spark)
+    report = growth.revenue_growth(sale_records(spark, source_dir))
+    publish_version(report, store)
+    return read_current(spark, store, GROWTH_SCHEMA)
+
+
+def revenue_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two scheduled runs into one store; the store then holds exactly one run's rows."""
+    store = fresh_folder(spark, "revenue-report-store")
+    refresh_revenue_report(spark, source_dir, store)
+    return refresh_revenue_report(spark, source_dir, store)
+
+

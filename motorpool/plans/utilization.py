@@ -9,7 +9,9 @@ from motorpool.operators.enrich import enrich_history
 from motorpool.operators import utilization as util
 from motorpool.plans.schemas import ENRICHED_SCHEMA, UTILIZATION_SCHEMA
 from motorpool.session import fresh_folder, use_utc
-from motorpool.sources.files import read_parquet, save_stage, write_csv, write_parquet
+from motorpool.sources.files import (
+    publish_version, read_current, read_parquet, save_stage, write_csv, write_parquet,
+)
 from motorpool.sources.tables import history, locations, vehicles
 from motorpool.vocabulary import REPORT_COLUMNS, REPORT_KEYS
 
@@ -78,6 +80,112 @@ LIMIT 20
 """
 
 
+_SECS = "(epoch_us(h.end_time) // 1000000 - epoch_us(h.start_time) // 1000000)"
+_RENT = "('ONRENT', 'REPLACEMENT', 'OVERDUE')"
+_OPS = "('CLEANING', 'RELOCATION', 'TRANSIT', 'PANELSHOP', 'MAINTENANCE', 'PENDING')"
+_LISTED_VEHICLES = f"(SELECT vehicle_id FROM vehicles WHERE status IN ({_LISTED}))"
+
+
+def _group_hours(secs: str, scale: str) -> str:
+    groups = (("total_hours", None), ("rent_hours", f"h.status IN {_RENT}"),
+              ("idle_hours", "h.status = 'YARD'"), ("ops_hours", f"h.status IN {_OPS}"),
+              ("drive_hours", "h.status = 'DRIVE_CAR'"))
+    parts = []
+    for name, cond in groups:
+        inner = secs if cond is None else f"CASE WHEN {cond} THEN {secs} END"
+        parts.append(f"COALESCE(SUM({inner}), 0) / {scale} AS {name}")
+    return ", ".join(parts)
+
+
+# Hours and rows per day, vehicle and exact history status.
+STATUS_HOURS_LONG_SQL = f"""
+SELECT CAST(timezone('UTC', h.created_at) AS DATE) AS created_date, h.vehicle_id, h.status,
+       COALESCE(SUM({_SECS}), 0) / 3600.0 AS hours, COUNT(*) AS rows
+FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+GROUP BY 1, 2, 3
+"""
+
+# Daily hours by status group per location name, with distinct vehicles.
+UTILIZATION_BY_LOCATION_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', h.created_at) AS DATE) AS created_date, l.location_name,
+       {_group_hours(_SECS, "3600.0")}, COUNT(DISTINCT h.vehicle_id) AS vehicles
+FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+LEFT JOIN locations l ON l.location_id = h.location_id
+GROUP BY 1, 2
+"""
+
+# Monthly total and rented hours per vehicle and the rent share in percent.
+UTILIZATION_MONTHLY_BY_VEHICLE_SQL = f"""
+WITH m AS (
+  SELECT h.vehicle_id,
+         CAST(date_trunc('month', timezone('UTC', h.created_at)) AS DATE) AS month_start,
+         COALESCE(SUM({_SECS}), 0) / 3600.0 AS total_hours,
+         COALESCE(SUM(CASE WHEN h.status IN {_RENT} THEN {_SECS} END), 0) / 3600.0 AS rent_hours
+  FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+  GROUP BY 1, 2
+)
+SELECT *, rent_hours * 100 / NULLIF(total_hours, 0) AS utilization_pct FROM m
+"""
+
+# Ten vehicles with the most rented hours per month.
+TOP_VEHICLES_BY_UTILIZATION_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', h.created_at)) AS DATE) AS month_start,
+         h.vehicle_id, SUM({_SECS}) AS secs
+  FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+  WHERE h.status IN {_RENT} AND h.created_at IS NOT NULL
+  GROUP BY 1, 2
+  HAVING SUM({_SECS}) IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY secs DESC, vehicle_id) AS rank
+  FROM r
+)
+SELECT month_start, CAST(rank AS INTEGER) AS rank, vehicle_id, secs / 3600.0 AS rent_hours
+FROM ranked WHERE rank <= 10
+"""
+
+# Calendar-day hours per vehicle and status group with intervals cut at UTC midnight.
+UTILIZATION_SPLIT_AT_MIDNIGHT_SQL = f"""
+WITH valid AS (
+  SELECT h.* FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+  WHERE h.end_time IS NOT NULL AND h.end_time > h.start_time
+), days AS (
+  SELECT v.*, CAST(d AS DATE) AS day
+  FROM valid v, unnest(generate_series(
+      CAST(timezone('UTC', v.start_time) AS DATE),
+      CAST(timezone('UTC', v.end_time - INTERVAL 1 MICROSECOND) AS DATE),
+      INTERVAL 1 DAY)) AS t(d)
+), parts AS (
+  SELECT day, vehicle_id, status AS st,
+         epoch_us(least(timezone('UTC', end_time), CAST(day + 1 AS TIMESTAMP)))
+           - epoch_us(greatest(timezone('UTC', start_time), CAST(day AS TIMESTAMP))) AS us
+  FROM days
+)
+SELECT day, h.vehicle_id, {_group_hours("h.us", "3600000000.0")}
+FROM (SELECT day, vehicle_id, st AS status, us FROM parts WHERE us > 0) h
+GROUP BY 1, 2
+"""
+
+# Every history row with its vehicle and location under qualified names.
+FLEET_HISTORY_ENRICHED_SQL = """
+SELECT h.location_id, h.vehicle_id, v.vehicle_name, v.license_plate_number,
+       v.status AS status_vehicle, v.location_id AS location_id_vehicle,
+       v.created_at AS created_at_vehicle, v.updated_at AS updated_at_vehicle,
+       v.deleted_at AS deleted_at_vehicle, h.id AS history_id,
+       h.status AS status_vehicle_history, h.start_time AS start_time_vehicle_history,
+       h.end_time AS end_time_vehicle_history, h.created_at AS created_at_vehicle_history,
+       h.updated_at AS updated_at_vehicle_history, h.deleted_at AS deleted_at_vehicle_history,
+       l.location_name, l.latitude, l.longitude, l.created_at AS created_at_location,
+       l.updated_at AS updated_at_location, l.deleted_at AS deleted_at_location
+FROM vehicle_history h
+LEFT JOIN vehicles v ON v.vehicle_id = h.vehicle_id
+LEFT JOIN locations l ON l.location_id = h.location_id
+"""
+
+# A stage of raw history read back equals the table itself.
+VEHICLE_HISTORY_SQL = "SELECT * FROM vehicle_history"
+
+
 def utilization_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily utilization report computed from the three fleet tables."""
     use_utc(spark)
@@ -140,3 +248,33 @@ def utilization_split_at_midnight(spark: SparkSession, source_dir: str) -> DataF
     use_utc(spark)
     return util.utilization_split_at_midnight(history(spark, source_dir),
                                               vehicles(spark, source_dir))
+
+
+def history_stage_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save raw history as a typed stage; later steps read the stored copy, not the source."""
+    use_utc(spark)
+    return save_stage(history(spark, source_dir), fresh_folder(spark, "history-stage"))
+
+
+def utilization_parquet_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the daily report as Parquet partitioned by report day and read it back.
+
+    Rows without a created date land in Spark's default partition and read back as NULL.
+    """
+    report = utilization_report(spark, source_dir)
+    out = fresh_folder(spark, "utilization-by-day")
+    write_parquet(report, out, partition_by=["created_date"])
+    return read_parquet(spark, out, UTILIZATION_SCHEMA, REPORT_COLUMNS)
+
+
+def refresh_utilization_report(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
+    """One scheduled run: re-read the fleet tables, recompute, publish a new report version."""
+    publish_version(utilization_report(spark, source_dir), store)
+    return read_current(spark, store, UTILIZATION_SCHEMA)
+
+
+def utilization_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two scheduled runs into one store; the store then holds exactly one run's rows."""
+    store = fresh_folder(spark, "utilization-report-store")
+    refresh_utilization_report(spark, source_dir, store)
+    return refresh_utilization_report(spark, source_dir, store)
