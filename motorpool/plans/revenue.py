@@ -147,6 +147,11 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+# One row per distinct delivery (sale_id, recorded_at).
+DISTINCT_SALE_DELIVERIES_SQL = """
+SELECT DISTINCT ON (sale_id, recorded_at) * FROM sale_records
+"""
+
 # A lossless export and re-import returns the table itself.
 SALE_RECORDS_SQL = "SELECT * FROM sale_records"
 

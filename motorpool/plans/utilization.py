@@ -70,6 +70,11 @@ SELECT *,
 FROM sums
 """
 
+# The report over every day with a created date (a backfill of the whole range).
+DAILY_UTILIZATION_SQL_WITH_DAY = f"""
+SELECT * FROM ({DAILY_UTILIZATION_SQL}) AS r WHERE created_date IS NOT NULL
+"""
+
 # The first 20 report rows in key order, NULLs first.
 UTILIZATION_PREVIEW_SQL = f"""
 SELECT * FROM ({DAILY_UTILIZATION_SQL}) AS r
