@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.operators import network, timeline
+from motorpool.operators import clusters, network, timeline
 from motorpool.session import use_utc
-from motorpool.sources.tables import history, sale_records
+from motorpool.sources.tables import history, sale_records, vehicles
 
 # Latest version of each interval id, shared by the statements below.
 _CURRENT = """cur AS (
@@ -198,3 +198,10 @@ def location_transfer_components(spark: SparkSession, source_dir: str) -> DataFr
 def fleet_status_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return timeline.status_snapshot_daily(history(spark, source_dir))
+
+
+def vehicle_utilization_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """k-means clusters of vehicles by their mean monthly rented, idle and operations share."""
+    use_utc(spark)
+    mix = clusters.monthly_mix(history(spark, source_dir), vehicles(spark, source_dir))
+    return clusters.cluster_vehicles(mix, k=k)

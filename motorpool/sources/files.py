@@ -54,6 +54,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     With ``only_touched_partitions`` only the partitions present in ``df`` are
     replaced and the others stay as they are (dynamic partition overwrite).
     """
+    if partition_by:
+        # Cluster rows by partition value so each partition gets few files; adaptive
+        # execution still splits a partition value that is too large for one task.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -133,6 +137,8 @@ def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
     existing = _versions(spark, root)
     number = (existing[-1] + 1) if existing else 1
     target = f"{root.rstrip('/')}/version={number:010d}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)

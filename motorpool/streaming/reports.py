@@ -2,8 +2,8 @@
 
 The aggregation state holds exact running sums per report key (integer seconds,
 decimal money). In update mode each micro-batch emits the new totals of the keys
-it changed; ``foreachBatch`` writes them over the stored totals, touching only
-the affected report days. Writing totals rather than increments makes a
+it changed; ``foreachBatch`` writes them over the stored totals, rewriting only
+the month partitions that hold an affected report day. Writing totals rather than increments makes a
 re-executed batch harmless.
 """
 
@@ -71,13 +71,15 @@ def maintain_utilization(history_stream: DataFrame, vehicles: DataFrame, locatio
     totals = utilization_totals_stream(history_stream, vehicles, locations)
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        upsert_totals(spark, batch, store, REPORT_KEYS, "created_date")
+        monthly = batch.withColumn("report_month", F.trunc("created_date", "month"))
+        upsert_totals(spark, monthly, store, REPORT_KEYS, "report_month")
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
 def utilization_report_from_totals(spark: SparkSession, store: str) -> DataFrame:
-    return finish_utilization(read_parquet(spark, store)).select(*REPORT_COLUMNS)
+    return finish_utilization(read_parquet(spark, store).drop("report_month")).select(
+        *REPORT_COLUMNS)
 
 
 def maintain_monthly_revenue(sales_stream: DataFrame, store: str, checkpoint: str) -> None:
