@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motorpool.functions.timing import col_
 
 # Money is summed as a wide decimal so totals do not depend on summation order.
-MONEY_SUM_TYPE = "decimal(38,12)"
+MONEY_SUM_TYPE = "decimal(38,18)"
 
 
 def exact_money_sum(c) -> Column:

@@ -59,7 +59,7 @@ def revenue_growth(sales: DataFrame, by: Sequence[str] = (), date_col: str = "sa
 # ``{monthly}`` and ``{previous}`` are replaced with run-time view names.
 STAGED_MONTHLY_SQL = """
 SELECT CAST(trunc(sale_date, 'MM') AS DATE) AS month,
-       CAST(SUM(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE) AS total_revenue
+       CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE) AS total_revenue
 FROM {source}
 GROUP BY trunc(sale_date, 'MM')
 """

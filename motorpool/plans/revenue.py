@@ -18,7 +18,7 @@ from motorpool.sources.files import (
 )
 from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records
 
-_MONEY = "CAST(SUM(CAST(revenue AS DECIMAL(38,12))) AS DOUBLE)"
+_MONEY = "CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)"
 _MONTH = "CAST(date_trunc('month', sale_date) AS DATE)"
 
 
