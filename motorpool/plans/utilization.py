@@ -205,9 +205,10 @@ def daily_vehicle_utilization(spark: SparkSession, source_dir: str) -> DataFrame
     """
     report = utilization_report(spark, source_dir)
     root = fresh_folder(spark, "daily-utilization")
-    write_csv(report, f"{root}/csv")
     write_parquet(report, f"{root}/parquet")
-    return read_parquet(spark, f"{root}/parquet", UTILIZATION_SCHEMA, REPORT_COLUMNS)
+    stored = read_parquet(spark, f"{root}/parquet", UTILIZATION_SCHEMA, REPORT_COLUMNS)
+    write_csv(stored, f"{root}/csv")
+    return stored
 
 
 def utilization_report_preview(spark: SparkSession, source_dir: str, rows: int = 20) -> DataFrame:
