@@ -4,10 +4,11 @@ Durations are whole epoch seconds (``end - start`` after flooring each bound to
 its second) and are summed as integers, so totals are exact and independent of
 how rows are partitioned; hours are derived once at the end.
 
-Scale: history is first pre-aggregated per day, vehicle and interval location
-(partial + final hash aggregation, which absorbs hot vehicles and hub
-locations). Only that much smaller table is joined to the vehicle and location
-dimensions and re-aggregated by the report's name keys.
+Scale: dimensions are joined by broadcast only when a bounded count proves them
+small. Otherwise history is first pre-aggregated per day, vehicle and interval
+location (partial + final hash aggregation, which absorbs hot vehicles and hub
+locations), and only that much smaller table is joined by shuffle and
+re-aggregated by the report's name keys.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from motorpool.functions.numbers import format_columns, percent_shares, round_co
 from motorpool.functions.timing import (
     MICROS_PER_HOUR, SECONDS_PER_HOUR, day_of, month_start, whole_seconds_between,
 )
-from motorpool.operators.joins import checked_broadcast
+from motorpool.operators.joins import checked_broadcast, fits_broadcast
 from motorpool.vocabulary import (
     DRIVE_STATUSES, IDLE_STATUSES, LISTED_STATUSES, OPS_STATUSES, RATIO_GROUPS,
     RENT_STATUSES, REPORT_COLUMNS, REPORT_KEYS, STATUS_HOURS_COLUMNS,
@@ -98,16 +99,26 @@ def daily_utilization(history: DataFrame, vehicles: DataFrame, locations: DataFr
     location name. Only vehicles whose current status is listed take part, so
     history without a vehicle drops out; repeated, deleted, overlapping and
     negative intervals all count.
+
+    When the listed vehicles and the locations are proven small they are broadcast
+    and joined row by row, leaving one aggregation shuffle. Otherwise history is
+    first summed per (day, vehicle, location) so that the shuffle join sees one row
+    per group, then summed again by the report's name keys.
     """
     secs = whole_seconds_between("start_time", "end_time")
+    veh = listed_vehicles(vehicles, statuses, ("vehicle_id", "vehicle_name", "license_plate_number"))
+    loc = checked_broadcast(locations.select("location_id", "location_name"))
+    if fits_broadcast(veh):
+        rows = (history.join(F.broadcast(veh), "vehicle_id").join(loc, "location_id", "left")
+                .select(day_of("created_at").alias("created_date"), "vehicle_id", "vehicle_name",
+                        "license_plate_number", "location_name", "status", secs.alias("_secs")))
+        sums = rows.groupBy(*REPORT_KEYS).agg(*status_second_sums(F.col("status"), F.col("_secs")))
+        return finish_utilization(sums)
     pre = (history
            .select(day_of("created_at").alias("created_date"), "vehicle_id", "location_id",
                    "status", secs.alias("_secs"))
            .groupBy("created_date", "vehicle_id", "location_id")
            .agg(*status_second_sums(F.col("status"), F.col("_secs"))))
-    veh = checked_broadcast(listed_vehicles(
-        vehicles, statuses, ("vehicle_id", "vehicle_name", "license_plate_number")))
-    loc = checked_broadcast(locations.select("location_id", "location_name"))
     joined = pre.join(veh, "vehicle_id").join(loc, "location_id", "left")
     sums = joined.groupBy(*REPORT_KEYS).agg(*[F.sum(c).alias(c) for c in _second_columns()])
     return finish_utilization(sums)
