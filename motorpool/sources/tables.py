@@ -7,7 +7,6 @@ Spark prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from motorpool.sources.schema import flat_schema
 
