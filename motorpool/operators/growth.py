@@ -91,3 +91,17 @@ def revenue_growth_staged(spark: SparkSession, sales: DataFrame, prefix: str) ->
     spark.sql(STAGED_MONTHLY_SQL.format(**names)).createOrReplaceTempView(names["monthly"])
     spark.sql(STAGED_PREVIOUS_SQL.format(**names)).createOrReplaceTempView(names["previous"])
     return spark.sql(STAGED_GROWTH_SQL.format(**names))
+
+
+def revenue_share(sales: DataFrame, by: Sequence[str] = ("location_id",),
+                  date_col: str = "sale_date", value_col: str = "revenue") -> DataFrame:
+    """Monthly revenue per group and its share of the month's total across groups.
+
+    The share window runs over the monthly totals (one row per group and month),
+    not over sale rows. The share is NULL when the month's total is 0 or NULL.
+    """
+    monthly = monthly_totals(sales, date_col, value_col, by)
+    w = Window.partitionBy("month_only")
+    return (monthly.withColumn("month_total", F.sum("revenue_sum").over(w))
+            .withColumn("share", F.try_divide(F.col("revenue_sum"), F.col("month_total")))
+            .select("month_only", *by, "revenue_sum", "month_total", "share"))

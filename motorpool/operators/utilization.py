@@ -159,10 +159,19 @@ def _group_hours(prefix: str = "_g_", total_out: str = "total_hours") -> list[Co
 
 
 def utilization_by_location_day(history: DataFrame, vehicles: DataFrame, locations: DataFrame,
-                                statuses: Sequence[str] = LISTED_STATUSES) -> DataFrame:
-    """Daily hours by status group per location name, with the distinct vehicle count."""
+                                statuses: Sequence[str] = LISTED_STATUSES,
+                                period: str | None = None,
+                                period_col: str = "created_date") -> DataFrame:
+    """Hours by status group per location name and day, with the distinct vehicle count.
+
+    ``period`` ("week", "month", ...) groups by the start of that period of the
+    created date instead of the day itself.
+    """
     secs = whole_seconds_between("start_time", "end_time")
-    pre = (history.groupBy(day_of("created_at").alias("created_date"), "vehicle_id", "location_id")
+    day = day_of("created_at")
+    if period is not None:
+        day = F.to_date(F.date_trunc(period, day))
+    pre = (history.groupBy(day.alias("created_date"), "vehicle_id", "location_id")
            .agg(*group_second_sums(F.col("status"), secs)))
     joined = (pre.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
               .join(checked_broadcast(locations.select("location_id", "location_name")),
@@ -171,8 +180,9 @@ def utilization_by_location_day(history: DataFrame, vehicles: DataFrame, locatio
     agg = joined.groupBy("created_date", "location_name").agg(
         *[F.sum(c).alias(c) for c in sum_cols],
         F.countDistinct("vehicle_id").alias("vehicles"))
-    return agg.select("created_date", "location_name", *_group_hours(), "vehicles").select(
-        "created_date", "location_name", "total_hours", "rent_hours", "idle_hours",
+    return agg.select(F.col("created_date").alias(period_col), "location_name", *_group_hours(),
+                      "vehicles").select(
+        period_col, "location_name", "total_hours", "rent_hours", "idle_hours",
         "ops_hours", "drive_hours", "vehicles")
 
 

@@ -147,6 +147,18 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
+# Each location's share of every month's revenue.
+REVENUE_SHARE_BY_LOCATION_MONTH_SQL = f"""
+WITH monthly AS (
+  SELECT {_MONTH} AS month_only, location_id, {_MONEY} AS revenue_sum
+  FROM sale_records GROUP BY 1, 2
+)
+SELECT month_only, location_id, revenue_sum,
+       SUM(revenue_sum) OVER (PARTITION BY month_only) AS month_total,
+       revenue_sum / NULLIF(SUM(revenue_sum) OVER (PARTITION BY month_only), 0) AS share
+FROM monthly
+"""
+
 # One row per distinct delivery (sale_id, recorded_at).
 DISTINCT_SALE_DELIVERIES_SQL = """
 SELECT DISTINCT ON (sale_id, recorded_at) * FROM sale_records
@@ -186,6 +198,12 @@ def revenue_growth_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame
     return growth.revenue_growth(sales, by=["vehicle_id"])
 
 
+def revenue_share_by_location_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each selling location's monthly revenue and its share of the month's revenue."""
+    use_utc(spark)
+    return growth.revenue_share(sale_records(spark, source_dir), by=["location_id"])
+
+
 def revenue_moving_average_3m(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return trends.trailing_average(sale_records(spark, source_dir), months=3)

@@ -119,6 +119,15 @@ LEFT JOIN locations l ON l.location_id = h.location_id
 GROUP BY 1, 2
 """
 
+# Weekly hours by status group per location name (weeks start on Monday).
+UTILIZATION_WEEKLY_BY_LOCATION_SQL = f"""
+SELECT CAST(date_trunc('week', CAST(timezone('UTC', h.created_at) AS DATE)) AS DATE) AS week_start,
+       l.location_name, {_group_hours(_SECS, "3600.0")}, COUNT(DISTINCT h.vehicle_id) AS vehicles
+FROM vehicle_history h JOIN {_LISTED_VEHICLES} v ON v.vehicle_id = h.vehicle_id
+LEFT JOIN locations l ON l.location_id = h.location_id
+GROUP BY 1, 2
+"""
+
 # Monthly total and rented hours per vehicle and the rent share in percent.
 UTILIZATION_MONTHLY_BY_VEHICLE_SQL = f"""
 WITH m AS (
@@ -238,6 +247,15 @@ def utilization_by_location_day(spark: SparkSession, source_dir: str) -> DataFra
                                             locations(spark, source_dir))
 
 
+def utilization_weekly_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly hours by status group per location, over vehicles with a listed status."""
+    use_utc(spark)
+    return util.utilization_by_location_day(history(spark, source_dir),
+                                            vehicles(spark, source_dir),
+                                            locations(spark, source_dir),
+                                            period="week", period_col="week_start")
+
+
 def utilization_monthly_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return util.utilization_monthly_by_vehicle(history(spark, source_dir),

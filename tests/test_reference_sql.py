@@ -14,6 +14,7 @@ PAIRS = [
     (revenue.revenue_growth_by_location, revenue.REVENUE_GROWTH_BY_LOCATION_SQL),
     (revenue.revenue_growth_by_vehicle, revenue.REVENUE_GROWTH_BY_VEHICLE_SQL),
     (revenue.revenue_moving_average_3m, revenue.REVENUE_MOVING_AVERAGE_SQL),
+    (revenue.revenue_share_by_location_month, revenue.REVENUE_SHARE_BY_LOCATION_MONTH_SQL),
     (revenue.revenue_running_total_ytd, revenue.REVENUE_RUNNING_TOTAL_SQL),
     (revenue.revenue_trend_forecast, revenue.REVENUE_TREND_FORECAST_SQL),
     (revenue.revenue_per_rent_hour, revenue.REVENUE_PER_RENT_HOUR_SQL),
@@ -28,6 +29,7 @@ PAIRS = [
     (utilization.status_hours_long, utilization.STATUS_HOURS_LONG_SQL),
     (utilization.utilization_by_location_day, utilization.UTILIZATION_BY_LOCATION_DAY_SQL),
     (utilization.utilization_monthly_by_vehicle, utilization.UTILIZATION_MONTHLY_BY_VEHICLE_SQL),
+    (utilization.utilization_weekly_by_location, utilization.UTILIZATION_WEEKLY_BY_LOCATION_SQL),
     (utilization.top_vehicles_by_utilization, utilization.TOP_VEHICLES_BY_UTILIZATION_SQL),
     (utilization.utilization_split_at_midnight, utilization.UTILIZATION_SPLIT_AT_MIDNIGHT_SQL),
     (utilization.history_stage_checkpoint, utilization.VEHICLE_HISTORY_SQL),
