@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from motorpool.operators import growth, sketches, trends
 from motorpool.operators.quality import quarantine_sales
 from motorpool.operators.utilization import revenue_per_rent_hour as per_rent_hour
-from motorpool.operators.versions import latest_version, merge_latest
+from motorpool.operators.versions import latest_version
 from motorpool.plans.schemas import GROWTH_SCHEMA
 from motorpool.session import fresh_folder, use_utc
 from motorpool.sources.files import (
-    publish_version, read_csv, read_current, read_parquet, save_stage, write_csv, write_parquet,
+    publish_version, read_csv, read_current, read_keyed, read_parquet, upsert_latest, write_csv,
+    write_parquet,
 )
 from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records
 
@@ -270,13 +271,13 @@ def sale_records_merge(spark: SparkSession, source_dir: str,
     use_utc(spark)
     sales = sale_records(spark, source_dir)
     edge = F.lit(cutoff).cast("timestamp")
-    root = fresh_folder(spark, "current-sales")
-    stored = save_stage(latest_version(sales.where(F.col("recorded_at") < edge), ["sale_id"],
-                                       "recorded_at"), f"{root}/before")
+    store = fresh_folder(spark, "current-sales")
+    upsert_latest(spark, store, sales.where(F.col("recorded_at") < edge), "sale_id",
+                  "recorded_at")
     batch = sales.where(F.col("recorded_at") >= edge)
-    merged = save_stage(merge_latest(stored, batch, ["sale_id"], "recorded_at"),
-                        f"{root}/merged")
-    return save_stage(merge_latest(merged, batch, ["sale_id"], "recorded_at"), f"{root}/remerged")
+    upsert_latest(spark, store, batch, "sale_id", "recorded_at")
+    upsert_latest(spark, store, batch, "sale_id", "recorded_at")
+    return read_keyed(spark, store, sales.columns)
 
 
 def refresh_revenue_report(spark: SparkSession, source_dir: str, store: str) -> DataFrame:

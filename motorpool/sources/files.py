@@ -13,8 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from motorpool.operators.versions import latest_version
+from motorpool.session import cut_lineage
+
 # CSV options that make a round trip lossless: a NULL is written as an empty unquoted
 # field, an empty string as "", surrounding spaces are kept, and timestamps keep
 # microseconds and their offset.
@@ -164,3 +168,31 @@ def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str =
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     return reader.load(target).select(*schema.fieldNames())
+
+
+def upsert_latest(spark: SparkSession, store: str, incoming: DataFrame, key: str,
+                  version_col: str, range_width: int = 1_000_000) -> None:
+    """Merge ``incoming`` into the table at ``store``: per ``key`` the greatest version wins.
+
+    The store is partitioned by ``key_range = floor(key / range_width)``; only the
+    ranges present in ``incoming`` are read, merged and replaced, so a batch of new
+    keys rewrites the recent ranges rather than the whole table. Merging the same
+    batch twice leaves the store unchanged.
+    """
+    columns = [c for c in incoming.columns if c != "key_range"]
+    batch = latest_version(incoming.select(*columns), [key], version_col).withColumn(
+        "key_range", F.floor(F.col(key) / F.lit(range_width)))
+    if path_exists(spark, store):
+        ranges = batch.select("key_range").distinct()
+        current = read_parquet(spark, store).join(F.broadcast(ranges), "key_range", "left_semi")
+        merged = cut_lineage(latest_version(current.select(*columns, "key_range")
+                                            .unionByName(batch), [key], version_col))
+    else:
+        merged = batch
+    write_parquet(merged.select(*columns, "key_range"), store, partition_by=["key_range"],
+                  only_touched_partitions=True)
+
+
+def read_keyed(spark: SparkSession, store: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of a store written by ``upsert_latest``, without its range column."""
+    return read_parquet(spark, store).select(*columns)

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators.versions import latest_version
-from motorpool.session import cut_lineage
-from motorpool.sources.files import path_exists, read_parquet, write_parquet
+from motorpool.sources.files import read_keyed, upsert_latest
 from motorpool.streaming.sources import run_to_end
 
 ID_RANGE = 1_000_000
@@ -24,32 +22,20 @@ def upsert_history(history_stream: DataFrame, store: str, checkpoint: str,
                    id_range: int = ID_RANGE) -> None:
     """Keep the latest version of every interval id in ``store``.
 
-    The store is partitioned by ranges of ids; a micro-batch rewrites only the
-    ranges it touches, merging by greatest ``updated_at`` (NULL oldest), so an
-    older version arriving late never replaces a newer one and a repeated batch
-    changes nothing.
+    Each micro-batch is merged by greatest ``updated_at`` (NULL oldest) into the
+    id-range partitions it touches, so an older version arriving late never
+    replaces a newer one and a repeated batch changes nothing.
     """
     spark = history_stream.sparkSession
-    columns = history_stream.columns
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        incoming = latest_version(batch, ["id"], "updated_at").withColumn(
-            "id_range", F.floor(F.col("id") / id_range))
-        if path_exists(spark, store):
-            ranges = incoming.select("id_range").distinct()
-            current = read_parquet(spark, store).join(F.broadcast(ranges), "id_range", "left_semi")
-            merged = latest_version(current.unionByName(incoming), ["id"], "updated_at")
-            merged = cut_lineage(merged)
-        else:
-            merged = incoming
-        write_parquet(merged.select(*columns, "id_range"), store, partition_by=["id_range"],
-                      only_touched_partitions=True)
+        upsert_latest(spark, store, batch, "id", "updated_at", id_range)
 
     run_to_end(history_stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_history_store(spark: SparkSession, store: str, columns) -> DataFrame:
-    return read_parquet(spark, store).select(*columns)
+    return read_keyed(spark, store, columns)
 
 
 def hourly_status_counts(history_stream: DataFrame, out: str, checkpoint: str,
