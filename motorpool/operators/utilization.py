@@ -70,6 +70,13 @@ def listed_vehicles(vehicles: DataFrame, statuses: Sequence[str] = LISTED_STATUS
     return vehicles.where(F.col("status").isin(list(statuses))).select(*columns)
 
 
+def small_listed_vehicles(vehicles: DataFrame, statuses: Sequence[str] = LISTED_STATUSES,
+                          columns: Sequence[str] = ("vehicle_id",)) -> DataFrame | None:
+    """The listed vehicles with a broadcast hint when proven small, else None."""
+    veh = listed_vehicles(vehicles, statuses, columns)
+    return F.broadcast(veh) if fits_broadcast(veh) else None
+
+
 def finish_utilization(sums: DataFrame, keys: Sequence[str] = REPORT_KEYS,
                        status_columns=STATUS_HOURS_COLUMNS, ratio_groups=RATIO_GROUPS,
                        decimals: int = 0) -> DataFrame:
@@ -139,14 +146,20 @@ def status_hours_long(history: DataFrame, vehicles: DataFrame,
                       statuses: Sequence[str] = LISTED_STATUSES) -> DataFrame:
     """Hours and row count per day, vehicle and history status exactly as written."""
     secs = whole_seconds_between("start_time", "end_time")
-    pre = (history.groupBy(day_of("created_at").alias("created_date"), "vehicle_id", "status")
-           .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("_rows")))
-    joined = pre.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
-    return (joined.groupBy("created_date", "vehicle_id", "status")
-            .agg(F.sum("_secs").alias("_secs"), F.sum("_rows").alias("rows"))
-            .select("created_date", "vehicle_id", "status",
-                    (F.coalesce(F.col("_secs"), F.lit(0)) / F.lit(float(SECONDS_PER_HOUR)))
-                    .alias("hours"), "rows"))
+    keys = [day_of("created_at").alias("created_date"), "vehicle_id", "status"]
+    small = small_listed_vehicles(vehicles, statuses)
+    if small is not None:
+        sums = (history.join(small, "vehicle_id").groupBy(*keys)
+                .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("rows")))
+    else:
+        pre = (history.groupBy(*keys)
+               .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("_rows")))
+        sums = (pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
+                .groupBy("created_date", "vehicle_id", "status")
+                .agg(F.sum("_secs").alias("_secs"), F.sum("_rows").alias("rows")))
+    return sums.select("created_date", "vehicle_id", "status",
+                       (F.coalesce(F.col("_secs"), F.lit(0)) / F.lit(float(SECONDS_PER_HOUR)))
+                       .alias("hours"), "rows")
 
 
 def _group_hours(prefix: str = "_g_", total_out: str = "total_hours") -> list[Column]:
@@ -171,15 +184,22 @@ def utilization_by_location_day(history: DataFrame, vehicles: DataFrame, locatio
     day = day_of("created_at")
     if period is not None:
         day = F.to_date(F.date_trunc(period, day))
-    pre = (history.groupBy(day.alias("created_date"), "vehicle_id", "location_id")
-           .agg(*group_second_sums(F.col("status"), secs)))
-    joined = (pre.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
-              .join(checked_broadcast(locations.select("location_id", "location_name")),
-                    "location_id", "left"))
+    loc = checked_broadcast(locations.select("location_id", "location_name"))
     sum_cols = ["_g_total"] + [f"_g_{n}" for n, _ in GROUP_COLUMNS]
-    agg = joined.groupBy("created_date", "location_name").agg(
-        *[F.sum(c).alias(c) for c in sum_cols],
-        F.countDistinct("vehicle_id").alias("vehicles"))
+    small = small_listed_vehicles(vehicles, statuses)
+    if small is not None:
+        rows = history.join(small, "vehicle_id").join(loc, "location_id", "left")
+        agg = rows.groupBy(day.alias("created_date"), "location_name").agg(
+            *group_second_sums(F.col("status"), secs),
+            F.countDistinct("vehicle_id").alias("vehicles"))
+    else:
+        pre = (history.groupBy(day.alias("created_date"), "vehicle_id", "location_id")
+               .agg(*group_second_sums(F.col("status"), secs)))
+        joined = (pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
+                  .join(loc, "location_id", "left"))
+        agg = joined.groupBy("created_date", "location_name").agg(
+            *[F.sum(c).alias(c) for c in sum_cols],
+            F.countDistinct("vehicle_id").alias("vehicles"))
     return agg.select(F.col("created_date").alias(period_col), "location_name", *_group_hours(),
                       "vehicles").select(
         period_col, "location_name", "total_hours", "rent_hours", "idle_hours",
@@ -188,10 +208,14 @@ def utilization_by_location_day(history: DataFrame, vehicles: DataFrame, locatio
 
 def _monthly_rent(history: DataFrame, vehicles: DataFrame, statuses: Sequence[str]) -> DataFrame:
     secs = whole_seconds_between("start_time", "end_time")
-    pre = (history.groupBy("vehicle_id", month_start("created_at").alias("month_start"))
-           .agg(F.sum(secs).alias("_total"),
-                F.sum(F.when(F.col("status").isin(list(RENT_STATUSES)), secs)).alias("_rent")))
-    joined = pre.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
+    keys = ["vehicle_id", month_start("created_at").alias("month_start")]
+    aggs = [F.sum(secs).alias("_total"),
+            F.sum(F.when(F.col("status").isin(list(RENT_STATUSES)), secs)).alias("_rent")]
+    small = small_listed_vehicles(vehicles, statuses)
+    if small is not None:
+        return history.join(small, "vehicle_id").groupBy(*keys).agg(*aggs)
+    pre = history.groupBy(*keys).agg(*aggs)
+    joined = pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
     return (joined.groupBy("vehicle_id", "month_start")
             .agg(F.sum("_total").alias("_total"), F.sum("_rent").alias("_rent")))
 
@@ -217,13 +241,17 @@ def top_vehicles_by_rent_hours(history: DataFrame, vehicles: DataFrame, k: int =
     ranking never gathers all its vehicles in one task.
     """
     secs = whole_seconds_between("start_time", "end_time")
-    rent = (history.where(F.col("status").isin(list(RENT_STATUSES)))
-            .where(F.col("created_at").isNotNull())
-            .groupBy(month_start("created_at").alias("month_start"), "vehicle_id")
-            .agg(F.sum(secs).alias("_rent")))
-    rent = rent.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
-    rent = (rent.groupBy("month_start", "vehicle_id").agg(F.sum("_rent").alias("_rent"))
-            .where(F.col("_rent").isNotNull()))
+    rented = (history.where(F.col("status").isin(list(RENT_STATUSES)))
+              .where(F.col("created_at").isNotNull()))
+    keys = [month_start("created_at").alias("month_start"), "vehicle_id"]
+    small = small_listed_vehicles(vehicles, statuses)
+    if small is not None:
+        rent = rented.join(small, "vehicle_id").groupBy(*keys).agg(F.sum(secs).alias("_rent"))
+    else:
+        rent = (rented.groupBy(*keys).agg(F.sum(secs).alias("_rent"))
+                .join(listed_vehicles(vehicles, statuses), "vehicle_id")
+                .groupBy("month_start", "vehicle_id").agg(F.sum("_rent").alias("_rent")))
+    rent = rent.where(F.col("_rent").isNotNull())
     w = Window.partitionBy("month_start").orderBy(F.col("_rent").desc(), F.col("vehicle_id").asc())
     return (rent.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("month_start", F.col("rank").cast("int").alias("rank"), "vehicle_id",
