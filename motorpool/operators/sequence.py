@@ -9,9 +9,10 @@ consecutive time that hold about ``rows_per_chunk`` rows each:
    number is at most ``rows / rows_per_chunk``; when it is within
    ``max_hot_keys`` they are broadcast, else joined by shuffle.
 2. The window runs per (key, chunk), so no task sorts more than about a chunk.
-3. A summary of each hot chunk (its last and first row, totals, last non-NULL
-   value) goes through a window per key over chunks - a handful of rows per key -
-   and is joined back to carry values across chunk borders.
+3. A summary of each hot chunk, read off its first and last windowed rows (last
+   and first values, totals, last non-NULL value), goes through a window per key
+   over chunks - a handful of rows per key - and is broadcast back to carry values
+   across chunk borders.
 
 Keys below the threshold form a single chunk and skip the border step.
 """
@@ -37,16 +38,21 @@ def _time_value(df: DataFrame, time_col: str) -> Column:
 
 def assign_chunks(df: DataFrame, key: str, time_col: str,
                   rows_per_chunk: int = ROWS_PER_CHUNK,
-                  max_hot_keys: int = MAX_HOT_KEYS) -> tuple[DataFrame, int | None]:
+                  max_hot_keys: int = MAX_HOT_KEYS,
+                  stats_from: DataFrame | None = None) -> tuple[DataFrame, int | None]:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
     Also returns an upper bound on the number of hot chunks, or None when the hot
-    keys were too many to collect.
+    keys were too many to collect. ``stats_from`` may name a cheaper table whose
+    rows per key and time range contain those of ``df`` (for example the raw table
+    ``df`` was reduced from); only the balance of chunks depends on it.
     """
     spark = df.sparkSession
     t = _time_value(df, time_col)
-    stats = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"),
-                                 F.max(t).alias("_t1"))
+    source = df if stats_from is None else stats_from
+    ts = _time_value(source, time_col)
+    stats = (source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"),
+                                     F.max(ts).alias("_t1"))
              .where(F.col("_n") > rows_per_chunk))
     hot_rows = stats.limit(max_hot_keys + 1).collect()
     if not hot_rows:
@@ -59,7 +65,8 @@ def assign_chunks(df: DataFrame, key: str, time_col: str,
     width = F.greatest(F.lit(1.0), F.ceil(
         (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double") / F.col("_n")
         * F.lit(float(rows_per_chunk))))
-    chunk = F.coalesce(F.floor((t - F.col("_t0")) / width), F.lit(0)).cast("long")
+    chunk = F.greatest(F.coalesce(F.floor((t - F.col("_t0")) / width), F.lit(0)),
+                       F.lit(0)).cast("long")
     out = (df.join(hot.select(key, "_t0", "_t1", "_n"), key, "left")
            .withColumn("_chunk", chunk)
            .withColumn("_hot", F.col("_t0").isNotNull())
@@ -71,7 +78,8 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
                  prev: Sequence[str] = (), following: Sequence[str] = (),
                  running: Sequence[str] = (), carry: Sequence[str] = (),
                  rows_per_chunk: int = ROWS_PER_CHUNK,
-                 max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                 max_hot_keys: int = MAX_HOT_KEYS,
+                 stats_from: DataFrame | None = None) -> DataFrame:
     """Per ``key`` in ``order`` (first column is the time; the whole order must be unique)
     add:
 
@@ -80,7 +88,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     * ``run_<c>``   - running total of ``c`` up to and including the row (NULL adds 0)
     * ``carry_<c>`` - the last non-NULL ``c`` up to and including the row
     """
-    chunked, bound = assign_chunks(df, key, order[0], rows_per_chunk, max_hot_keys)
+    chunked, bound = assign_chunks(df, key, order[0], rows_per_chunk, max_hot_keys, stats_from)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {"_is_first": F.row_number().over(w) == 1,
@@ -95,16 +103,21 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     if bound == 0:
         return scanned.drop(*[c for c in internal if c in scanned.columns])
 
-    position = F.struct(*order)
+    # Border summary from the windowed rows themselves (each chunk's first and last
+    # row), so the input is shuffled once and both branches read that shuffle.
+    edge = F.col("_is_last")
     aggs = []
     if prev:
-        aggs.append(F.max_by(F.struct(*prev), position).alias("_last_row"))
+        aggs.append(F.first(F.when(edge, F.struct(*prev)), ignorenulls=True).alias("_last_row"))
     if following:
-        aggs.append(F.min_by(F.struct(*following), position).alias("_first_row"))
-    aggs += [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_tot_{c}") for c in running]
-    aggs += [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(f"_lnn_{c}")
+        aggs.append(F.first(F.when(F.col("_is_first"), F.struct(*following)), ignorenulls=True)
+                    .alias("_first_row"))
+    aggs += [F.first(F.when(edge, F.col(f"run_{c}")), ignorenulls=True).alias(f"_tot_{c}")
+             for c in running]
+    aggs += [F.first(F.when(edge, F.col(f"carry_{c}")), ignorenulls=True).alias(f"_lnn_{c}")
              for c in carry]
-    summary = chunked.where(F.col("_hot")).groupBy(key, "_chunk").agg(*aggs)
+    summary = (scanned.where(F.col("_hot") & (F.col("_is_first") | F.col("_is_last")))
+               .groupBy(key, "_chunk").agg(*aggs))
     wc = Window.partitionBy(key).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     border = [key, "_chunk"]

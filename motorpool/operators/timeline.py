@@ -4,7 +4,9 @@ Rows are first reduced to the latest version of each interval id. Everything
 that depends on the order of a vehicle's intervals goes through
 ``ordered_scan``, so a vehicle with a large share of all rows is split across
 tasks; islands of consecutive intervals are numbered with running counts and
-then summarised with ordinary aggregations.
+then summarised with ordinary aggregations. Hot-vehicle statistics are taken
+from the raw history (a superset of the current intervals by vehicle and time),
+so the current-version reduction is computed once per scan.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ def _hours(micros: Column) -> Column:
 
 
 def status_islands(intervals: DataFrame, statuses: Sequence[str],
-                   rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int = ROWS_PER_CHUNK,
+                   stats_from: DataFrame | None = None) -> DataFrame:
     """Intervals whose status is in ``statuses``, each tagged with ``_island``.
 
     Consecutive matching intervals of a vehicle share an island number: the count
@@ -49,14 +52,14 @@ def status_islands(intervals: DataFrame, statuses: Sequence[str],
     flagged = intervals.withColumns({
         "_one": F.lit(1), "_in": F.col("status").isin(list(statuses)).cast("int")})
     scanned = ordered_scan(flagged, "vehicle_id", ORDER, running=["_one", "_in"],
-                           rows_per_chunk=rows_per_chunk)
+                           rows_per_chunk=rows_per_chunk, stats_from=stats_from)
     return (scanned.where(F.col("_in") == 1)
             .withColumn("_island", F.col("run__one") - F.col("run__in")))
 
 
 def rental_sessions(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Maximal runs of consecutive rented intervals per vehicle."""
-    rented = status_islands(closed_intervals(history), RENT_STATUSES, rows_per_chunk)
+    rented = status_islands(closed_intervals(history), RENT_STATUSES, rows_per_chunk, history)
     return (rented.groupBy("vehicle_id", "_island")
             .agg(F.min("start_time").alias("session_start"), F.max("end_time").alias("session_end"),
                  F.count(F.lit(1)).alias("intervals"),
@@ -67,7 +70,7 @@ def rental_sessions(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) ->
 
 def longest_idle_streak(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per vehicle, the run of consecutive yard intervals with the most hours."""
-    idle = status_islands(closed_intervals(history), IDLE_STATUSES, rows_per_chunk)
+    idle = status_islands(closed_intervals(history), IDLE_STATUSES, rows_per_chunk, history)
     streaks = (idle.groupBy("vehicle_id", "_island")
                .agg(F.min("start_time").alias("streak_start"),
                     F.count(F.lit(1)).alias("intervals"),
@@ -82,7 +85,8 @@ def longest_idle_streak(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK
 def timeline_gaps(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per vehicle: intervals, gaps over an hour and the longest unrecorded gap."""
     scanned = ordered_scan(closed_intervals(history), "vehicle_id", ORDER,
-                           following=["start_time"], rows_per_chunk=rows_per_chunk)
+                           following=["start_time"], rows_per_chunk=rows_per_chunk,
+                           stats_from=history)
     gap = micros_between("end_time", "next_start_time")
     positive = F.when(gap > 0, gap)
     return (scanned.groupBy("vehicle_id")
@@ -172,7 +176,7 @@ def transfer_moves(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) ->
     """Consecutive intervals of a vehicle at different locations, as (from, to) moves."""
     located = current_intervals(history).where(F.col("location_id").isNotNull())
     scanned = ordered_scan(located, "vehicle_id", ORDER, prev=["location_id"],
-                           rows_per_chunk=rows_per_chunk)
+                           rows_per_chunk=rows_per_chunk, stats_from=history)
     return (scanned.where(F.col("prev_location_id").isNotNull()
                           & (F.col("prev_location_id") != F.col("location_id")))
             .select("vehicle_id", F.col("prev_location_id").alias("from_location_id"),
