@@ -116,7 +116,19 @@ def read_report(spark: SparkSession, store: str) -> DataFrame:
 
 def recompute_days(received: DataFrame, vehicles_df: DataFrame, locations_df: DataFrame,
                    days: DataFrame) -> DataFrame:
-    """Report rows of ``days`` (a one-column table of created dates, NULL allowed)."""
+    """Report rows of ``days`` (a one-column table of created dates, NULL allowed).
+
+    The touched days' range is applied as a plain time filter as well, so the scan
+    can skip row groups outside it; the semi-join then keeps exactly those days.
+    """
+    span = days.agg(F.min("created_date").alias("lo"), F.max("created_date").alias("hi"),
+                    F.max(F.col("created_date").isNull().cast("int")).alias("nulls")).first()
+    if span is not None and span["lo"] is not None:
+        window = ((F.col("created_at") >= F.lit(span["lo"]).cast("timestamp"))
+                  & (F.col("created_at") < F.date_add(F.lit(span["hi"]), 1).cast("timestamp")))
+        if span["nulls"]:
+            window = window | F.col("created_at").isNull()
+        received = received.where(window)
     keyed = received.withColumn("_day", day_of("created_at"))
     chosen = keyed.join(F.broadcast(days.select(F.col("created_date").alias("_pick"))),
                         keyed["_day"].eqNullSafe(F.col("_pick")), "left_semi").drop("_day")
