@@ -78,6 +78,31 @@ FROM {previous}
 """
 
 
+# The same report as one statement with two common table expressions over ``{source}``.
+CTE_GROWTH_SQL = """
+WITH revenue_per_month AS (
+  SELECT CAST(trunc(sale_date, 'MM') AS DATE) AS month_only,
+         CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE) AS revenue_sum
+  FROM {source}
+  GROUP BY trunc(sale_date, 'MM')
+), revenue_previous AS (
+  SELECT month_only, revenue_sum,
+         LAG(revenue_sum, 1) OVER (ORDER BY month_only ASC NULLS FIRST) AS previous_month_revenue
+  FROM revenue_per_month
+)
+SELECT month_only, revenue_sum, previous_month_revenue,
+       try_divide(revenue_sum - previous_month_revenue, previous_month_revenue) * 100
+         AS growth_rate
+FROM revenue_previous
+"""
+
+
+def revenue_growth_cte(spark: SparkSession, sales: DataFrame, view_name: str) -> DataFrame:
+    """Growth as a single SQL statement over ``sales`` registered as ``view_name``."""
+    sales.createOrReplaceTempView(view_name)
+    return spark.sql(CTE_GROWTH_SQL.format(source=view_name))
+
+
 def revenue_growth_staged(spark: SparkSession, sales: DataFrame, prefix: str) -> DataFrame:
     """Growth as three SQL statements, each stage registered as a temp view.
 

@@ -155,3 +155,17 @@ def test_ddl_names(spark):
             for r in ddl.ddl_columns(df).orderBy("page_id", "position").collect()]
     assert cols == [(1, 0, "sale_id"), (1, 1, "sale_date"), (2, 0, "create"), (2, 1, "table"),
                     (2, 2, "lower"), (2, 3, "a_b"), (2, 4, "int"), (4, 0, "montant_ttc")]
+
+
+def test_fixed_title_rows(spark):
+    # Made-up page for the test: the second data row has only its first cell filled.
+    html = ("<table class='fleet-table'><tbody><tr><td>Vehicles</td></tr>"
+            "<tr><td>vehicle_id</td><td>status</td></tr><tr><td>1</td><td>YARD</td></tr>"
+            "<tr><td>2</td><td></td></tr><tr><td>Locations</td></tr>"
+            "<tr><td>location_id</td></tr><tr><td>5</td></tr></tbody></table>")
+    df = spark.createDataFrame([(1, "u", None, html)],
+                               "page_id bigint, url string, fetched_at timestamp, html string")
+    got = [(r.table_name, r.row_no, list(r.cells))
+           for r in pages.split_sections(df, title_rows=[0, 4]).orderBy("row_no").collect()]
+    assert got == [("Vehicles", 2, ["1", "YARD"]), ("Vehicles", 3, ["2", ""]),
+                   ("Locations", 6, ["5"])]

@@ -59,13 +59,15 @@ def test_growth_rules(spark, pairs, expected):
     assert got == expected
 
 
-def test_staged_sql_equals_dataframe_form(spark, tables_dir):
+def test_sql_forms_equal_dataframe_form(spark, tables_dir):
+    from motorpool.operators.growth import revenue_growth_cte
     from motorpool.sources.tables import sale_records
     use_utc(spark)
     sales = sale_records(spark, tables_dir)
     staged = revenue_growth_staged(spark, sales, "t_staged").toDF(
         "month_only", "revenue_sum", "previous_month_revenue", "growth_rate")
-    assert rows(staged) == rows(revenue_growth(sales))
+    single = revenue_growth_cte(spark, sales, "t_sales_cte")
+    assert rows(staged) == rows(revenue_growth(sales)) == rows(single)
 
 
 VEHICLE = [(2, "Ford Everest", "1Q9243", "ONRENT", 1, "2022-01-01 00:00:00", None, None)]
