@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import day_of, micros_between
-from motorpool.operators.joins import checked_broadcast
+from motorpool.operators.joins import checked_broadcast, fits_broadcast
 from motorpool.vocabulary import LISTED_STATUSES
 
 DAY_MICROS = 86_400_000_000
@@ -93,20 +93,33 @@ def history_quality_daily(history: DataFrame, vehicles: DataFrame, locations: Da
         "deleted_rows": F.col("deleted_at").isNotNull(),
         "late_rows": micros_between("start_time", "created_at") > F.lit(DAY_MICROS),
     }
+    known_v = known_ids(vehicles, "vehicle_id", "_kv")
+    known_l = known_ids(locations, "location_id", "_kl")
+    totals = ["total_rows"] + list(flags)
+    if fits_broadcast(known_v) and fits_broadcast(known_l):
+        # Small reference sets: flag each row by broadcast lookup, one aggregation.
+        rows = (history.join(F.broadcast(known_v), "vehicle_id", "left")
+                .join(F.broadcast(known_l), "location_id", "left"))
+        return rows.groupBy(day_of("created_at").alias("created_date")).agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            *[F.count(F.when(cond, F.lit(1))).alias(name)
+              for name, cond in list(flags.items())[:3]],
+            F.count(F.when(F.col("_kv").isNull(), F.lit(1))).alias("orphan_rows"),
+            F.count(F.when(F.col("_kl").isNull(), F.lit(1))).alias("unknown_location_rows"),
+            *[F.count(F.when(cond, F.lit(1))).alias(name)
+              for name, cond in list(flags.items())[3:]])
+    # Large reference sets: count per (day, vehicle, location) first, then join.
     counted = [F.count(F.lit(1)).alias("total_rows")] + [
         F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in flags.items()]
     pre = (history.groupBy(day_of("created_at").alias("created_date"), "vehicle_id", "location_id")
            .agg(*counted))
-    known_v = checked_broadcast(known_ids(vehicles, "vehicle_id", "_kv"))
-    known_l = checked_broadcast(known_ids(locations, "location_id", "_kl"))
     joined = pre.join(known_v, "vehicle_id", "left").join(known_l, "location_id", "left")
     out = joined.groupBy("created_date").agg(
-        F.sum("total_rows").alias("total_rows"),
-        *[F.sum(name).alias(name) for name in ("open_rows", "negative_rows", "over_24h_rows")],
+        *[F.sum(name).alias(name) for name in totals[:4]],
         F.sum(F.when(F.col("_kv").isNull(), F.col("total_rows")).otherwise(0)).alias("orphan_rows"),
         F.sum(F.when(F.col("_kl").isNull(), F.col("total_rows")).otherwise(0))
         .alias("unknown_location_rows"),
-        *[F.sum(name).alias(name) for name in ("unlisted_status_rows", "deleted_rows", "late_rows")])
+        *[F.sum(name).alias(name) for name in totals[4:]])
     return out
 
 
