@@ -152,12 +152,12 @@ def utilization_incremental_days(spark: SparkSession, source_dir: str,
     return read_report(spark, store)
 
 
-def utilization_backfill_range(spark: SparkSession, source_dir: str,
-                               from_date: str | None = None,
-                               to_date: str | None = None) -> DataFrame:
-    """Write report days in [from_date, to_date) in one job, replacing only those days.
+def backfill_days(spark: SparkSession, source_dir: str, store: str,
+                  from_date: str | None = None, to_date: str | None = None) -> DataFrame:
+    """Write report days in [from_date, to_date) to ``store`` in one job.
 
-    Without bounds the range covers every day of the history.
+    Only those day partitions are replaced; other days stay as they are. Without
+    bounds the range covers every day of the history. Returns the stored report.
     """
     use_utc(spark)
     hist = history(spark, source_dir)
@@ -169,11 +169,18 @@ def utilization_backfill_range(spark: SparkSession, source_dir: str,
         in_range = in_range & (day < F.lit(to_date).cast("date"))
     report = daily_utilization(hist.where(in_range), vehicles(spark, source_dir),
                                locations(spark, source_dir))
-    store = fresh_folder(spark, "utilization-backfill")
     replace_report_days(report, store)
     return read_report(spark, store)
 
 
+def utilization_backfill_range(spark: SparkSession, source_dir: str,
+                               from_date: str | None = None,
+                               to_date: str | None = None) -> DataFrame:
+    """Catch up a range of report days into a new store and return what it holds."""
+    return backfill_days(spark, source_dir, fresh_folder(spark, "utilization-backfill"),
+                         from_date, to_date)
+
+
 def utilization_with_stage(spark: SparkSession, source_dir: str, stage: str) -> DataFrame:
     """The report from the enriched stage at ``stage``, building the stage only if needed."""
     use_utc(spark)

@@ -196,3 +196,17 @@ def test_sample_is_repeatable_and_sized(spark, odd_dir, fraction):
     assert rows(a) == rows(b)
     sd = (n * fraction * (1 - fraction)) ** 0.5
     assert abs(k - n * fraction) <= 4 * sd
+
+
+def test_command_line_runs_are_repeatable(spark, odd_dir):
+    from motorpool import cli
+    store = os.path.join(_scratch(), "store")
+    first = cli.run(spark, ["refresh-utilization", "--tables", odd_dir, "--store", store])
+    again = cli.run(spark, ["refresh-utilization", "--tables", odd_dir, "--store", store])
+    assert first == again == _report(spark, odd_dir).count()
+    days = os.path.join(_scratch(), "days")
+    n = cli.run(spark, ["backfill-utilization", "--tables", odd_dir, "--store", days,
+                        "--from", "2024-01-01", "--to", "2024-02-01"])
+    only = _report(spark, odd_dir).where(
+        (F.col("created_date") >= "2024-01-01") & (F.col("created_date") < "2024-02-01"))
+    assert n == only.count()
