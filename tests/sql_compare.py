@@ -63,11 +63,11 @@ def rows_of_pandas(pdf, cols):
 def assert_same(spark_df, pdf):
     cols, left = rows_of_spark(spark_df)
     missing = [c for c in cols if c not in pdf.columns]
-    assert not missing, f"oracle lacks columns {missing}"
+    assert not missing, f"reference SQL lacks columns {missing}"
     right = rows_of_pandas(pdf, cols)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs oracle {len(right)}"
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs DuckDB {len(right)}"
     left.sort(key=_key)
     right.sort(key=_key)
     for i, (a, b) in enumerate(zip(left, right)):
         if not all(_close(x, y) for x, y in zip(a, b)):
-            raise AssertionError(f"row {i} differs:\n spark  {a}\n oracle {b}")
+            raise AssertionError(f"row {i} differs:\n spark  {a}\n duckdb {b}")
