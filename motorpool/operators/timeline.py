@@ -190,13 +190,16 @@ def transfer_edges(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) ->
             .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("vehicle_id").alias("vehicles")))
 
 
-def status_snapshot_daily(history: DataFrame) -> DataFrame:
+def status_snapshot_daily(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Vehicles per status at each UTC midnight of the history span.
 
     Each current interval is expanded into the midnights it covers (start at or
     before, end after or open), bounded by the span; per vehicle and midnight the
-    latest-starting covering interval wins. The expansion is a generate without a
-    shuffle, and the choice is a partial/final max aggregation.
+    latest-starting covering interval wins. An open interval is outranked at every
+    midnight from the start of the vehicle's next open interval on (that one covers
+    all later midnights and starts later), so its expansion stops there: open
+    intervals of a vehicle expand to at most one span in total. The expansion is a
+    generate without a shuffle, and the choice is a partial/final max aggregation.
     """
     cur = current_intervals(history)
     span = cur.agg(F.min(F.to_date("start_time")).alias("lo"),
@@ -204,17 +207,23 @@ def status_snapshot_daily(history: DataFrame) -> DataFrame:
     if span is None or span["lo"] is None:
         return cur.sparkSession.createDataFrame([], "day date, status string, vehicles bigint")
     hi = F.lit(span["hi"])
+    opened = ordered_scan(cur.where(F.col("end_time").isNull()), "vehicle_id", ORDER,
+                          following=["start_time"], rows_per_chunk=rows_per_chunk,
+                          stats_from=history)
+    open_until = F.coalesce(F.to_date(F.col("next_start_time") - F.expr("INTERVAL 1 MICROSECOND")),
+                            hi)
+    columns = ["vehicle_id", "id", "status", "start_time"]
+    bounded = (cur.where(F.col("end_time").isNotNull())
+               .select(*columns, F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
+                       .alias("_until"))
+               .unionByName(opened.select(*columns, open_until.alias("_until"))))
     start_day = F.to_date("start_time")
     first = F.when(F.col("start_time") == F.to_timestamp(start_day), start_day) \
         .otherwise(F.date_add(start_day, 1))
-    last_open = F.when(F.col("end_time").isNull(), hi).otherwise(
-        F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")))
-    last = F.least(last_open, hi)
-    covered = cur.select("vehicle_id", "id", "status", "start_time",
-                         first.alias("_first"), last.alias("_last")).where(
+    covered = bounded.select(*columns, first.alias("_first"),
+                             F.least(F.col("_until"), hi).alias("_last")).where(
         F.col("_first") <= F.col("_last"))
-    days = covered.select("vehicle_id", "id", "status", "start_time",
-                          F.explode(F.sequence("_first", "_last")).alias("day"))
+    days = covered.select(*columns, F.explode(F.sequence("_first", "_last")).alias("day"))
     pick = F.max(F.struct("start_time", "id", "status")).alias("_m")
     per_vehicle = days.groupBy("day", "vehicle_id").agg(pick)
     return (per_vehicle.groupBy("day", F.col("_m.status").alias("status"))

@@ -211,3 +211,21 @@ def test_activity_outliers_and_fetches(spark):
     assert rows(activity.latest_fetch(pages)) == rows(spark.createDataFrame(
         [("u", 3, T(2024, 1, 2), 3), ("v", 4, T(2024, 1, 1), 1)],
         "url string, page_id bigint, fetched_at timestamp, fetch_count bigint"))
+
+
+def test_snapshot_with_several_open_intervals(spark):
+    use_utc(spark)
+    h = history_frame(spark, [
+        _h(1, 1, "YARD", "2024-01-01 06:00:00", None),
+        _h(2, 1, "ONRENT", "2024-01-03 06:00:00", None),
+        _h(3, 1, "CLEANING", "2024-01-04 12:00:00", "2024-01-06 12:00:00"),
+        _h(4, 1, "TRANSIT", "2024-01-07 00:00:00", "2024-01-07 00:00:00"),  # never covers
+        _h(5, 2, "PENDING", "2024-01-02 00:00:00", None)])
+    snap = sorted((str(r.day), r.status, r.vehicles)
+                  for r in timeline.status_snapshot_daily(h, rows_per_chunk=1).collect())
+    assert snap == [("2024-01-02", "PENDING", 1), ("2024-01-02", "YARD", 1),
+                    ("2024-01-03", "PENDING", 1), ("2024-01-03", "YARD", 1),
+                    ("2024-01-04", "ONRENT", 1), ("2024-01-04", "PENDING", 1),
+                    ("2024-01-05", "CLEANING", 1), ("2024-01-05", "PENDING", 1),
+                    ("2024-01-06", "CLEANING", 1), ("2024-01-06", "PENDING", 1),
+                    ("2024-01-07", "ONRENT", 1), ("2024-01-07", "PENDING", 1)]
