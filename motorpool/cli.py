@@ -52,6 +52,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Entry point for spark-submit."""
     spark = SparkSession.builder.appName("motorpool").getOrCreate()
     rows = run(spark, sys.argv[1:] if argv is None else argv)
     print(f"{rows} rows")

@@ -10,6 +10,7 @@ SECONDS_PER_HOUR = 3600
 
 
 def col_(c) -> Column:
+    """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

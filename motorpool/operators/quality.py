@@ -21,6 +21,7 @@ DAY_MICROS = 86_400_000_000
 
 
 def known_ids(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct non-NULL ids of a reference table with a marker column."""
     return df.where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
 
 
@@ -30,6 +31,7 @@ def strip_space(c: Column) -> Column:
 
 
 def unlisted(status: Column, statuses: Sequence[str] = LISTED_STATUSES) -> Column:
+    """True when the status is NULL or not exactly a listed status."""
     return status.isNull() | ~status.isin(list(statuses))
 
 
@@ -51,6 +53,7 @@ def split_by_rules(df: DataFrame, rules: Sequence[tuple[str, Column]],
 
 
 def history_rules(known_vehicle: Column, statuses: Sequence[str] = LISTED_STATUSES):
+    """Quarantine rules for history rows, in the order they are checked."""
     return [
         ("no_vehicle", known_vehicle.isNull()),
         ("bad_status", unlisted(F.col("status"), statuses)),

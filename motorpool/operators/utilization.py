@@ -54,6 +54,7 @@ def status_second_sums(status: Column, seconds: Column,
 
 def group_second_sums(status: Column, seconds: Column, groups=GROUP_COLUMNS,
                       total: str = "_g_total") -> list[Column]:
+    """Sum of all seconds and of the seconds of each status group, as aggregates."""
     aggs = [F.sum(seconds).alias(total)]
     for name, members in groups:
         aggs.append(F.sum(F.when(status.isin(list(members)), seconds)).alias(f"_g_{name}"))

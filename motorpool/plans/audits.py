@@ -170,6 +170,7 @@ def history_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def history_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History ids delivered more than once: copies, versions and status changes."""
     use_utc(spark)
     return duplicate_ids(history(spark, source_dir), "id", "status")
 
@@ -186,42 +187,50 @@ def history_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def history_quality_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily counts of open, negative, overlong, orphaned, unlisted, deleted and late rows."""
     use_utc(spark)
     return quality.history_quality_daily(history(spark, source_dir), vehicles(spark, source_dir),
                                          locations(spark, source_dir))
 
 
 def orphan_history_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History vehicle ids with no vehicle row, with row counts and time range."""
     use_utc(spark)
     return quality.orphan_vehicles(history(spark, source_dir), vehicles(spark, source_dir))
 
 
 def unmatched_history_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """History location ids (NULL included) that match no location."""
     use_utc(spark)
     return quality.unmatched_locations(history(spark, source_dir), locations(spark, source_dir))
 
 
 def status_vocabulary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status spelling per table, checked against the listed vocabulary."""
     use_utc(spark)
     return quality.status_vocabulary(vehicles(spark, source_dir), history(spark, source_dir))
 
 
 def plate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License plates shared by several vehicles once case, spaces and hyphens are ignored."""
     use_utc(spark)
     return quality.plate_conflicts(vehicles(spark, source_dir))
 
 
 def heavy_hitter_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vehicles with the most history rows and their share, to expose skew."""
     use_utc(spark)
     return sketches.heavy_hitters(history(spark, source_dir), "vehicle_id", 10)
 
 
 def approx_distinct_vehicles_per_location_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct vehicles per location and start day."""
     use_utc(spark)
     return sketches.approx_distinct_per_location_day(history(spark, source_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of interval hours per status."""
     use_utc(spark)
     return sketches.approx_duration_quantiles(history(spark, source_dir))
 
@@ -237,20 +246,24 @@ def history_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
 
 
 def location_daily_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct vehicles and rows per location and start day."""
     use_utc(spark)
     return activity.location_daily_vehicles(history(spark, source_dir))
 
 
 def vehicle_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last activity and active days of each vehicle."""
     use_utc(spark)
     return activity.activity_span(history(spark, source_dir))
 
 
 def utilization_outlier_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle days more than three deviations from the vehicle's mean day."""
     use_utc(spark)
     return activity.outlier_days(history(spark, source_dir))
 
 
 def page_latest_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest stored fetch of each page address and its number of fetches."""
     use_utc(spark)
     return activity.latest_fetch(fleet_pages(spark, source_dir))

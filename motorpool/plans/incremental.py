@@ -81,6 +81,7 @@ def apply_sales_batch(spark: SparkSession, store: str, batch: DataFrame, batch_i
 
 
 def read_growth_report(spark: SparkSession, store: str) -> DataFrame:
+    """The stored growth report of an incremental store."""
     path = f"{store}/report"
     if not path_exists(spark, path):
         return spark.createDataFrame([], GROWTH_SCHEMA)
@@ -111,6 +112,7 @@ def replace_report_days(report: DataFrame, store: str) -> None:
 
 
 def read_report(spark: SparkSession, store: str) -> DataFrame:
+    """The stored daily report with its declared schema and column order."""
     return read_parquet(spark, store, UTILIZATION_SCHEMA, REPORT_COLUMNS)
 
 

@@ -189,11 +189,13 @@ def revenue_growth_staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_growth_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month growth computed separately for each selling location."""
     use_utc(spark)
     return growth.revenue_growth(sale_records(spark, source_dir), by=["location_id"])
 
 
 def revenue_growth_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month growth for each rented vehicle (sales without a vehicle left out)."""
     use_utc(spark)
     sales = sale_records(spark, source_dir).where(F.col("vehicle_id").isNotNull())
     return growth.revenue_growth(sales, by=["vehicle_id"])
@@ -206,31 +208,37 @@ def revenue_share_by_location_month(spark: SparkSession, source_dir: str) -> Dat
 
 
 def revenue_moving_average_3m(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue over every calendar month with its three-month trailing mean."""
     use_utc(spark)
     return trends.trailing_average(sale_records(spark, source_dir), months=3)
 
 
 def revenue_running_total_ytd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with its running total inside each calendar year."""
     use_utc(spark)
     return trends.running_total_by_year(sale_records(spark, source_dir))
 
 
 def revenue_trend_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Straight-line monthly revenue trend and its next three months."""
     use_utc(spark)
     return trends.linear_forecast(sale_records(spark, source_dir), horizon=3)
 
 
 def revenue_per_rent_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per rented hour for each vehicle."""
     use_utc(spark)
     return per_rent_hour(sale_records(spark, source_dir), history(spark, source_dir))
 
 
 def approx_monthly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of sale revenue per month."""
     use_utc(spark)
     return sketches.approx_revenue_quantiles(sale_records(spark, source_dir))
 
 
 def sale_records_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of each sale: the delivery with the latest recorded_at."""
     use_utc(spark)
     return latest_version(sale_records(spark, source_dir), ["sale_id"], "recorded_at")
 

@@ -156,46 +156,55 @@ SELECT day, status, COUNT(*) AS vehicles FROM pick WHERE rn = 1 GROUP BY day, st
 
 
 def rental_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consecutive rented intervals of each vehicle merged into sessions."""
     use_utc(spark)
     return timeline.rental_sessions(history(spark, source_dir))
 
 
 def longest_idle_streak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vehicle's longest run of consecutive yard intervals."""
     use_utc(spark)
     return timeline.longest_idle_streak(history(spark, source_dir))
 
 
 def vehicle_timeline_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unrecorded time between consecutive intervals of each vehicle."""
     use_utc(spark)
     return timeline.timeline_gaps(history(spark, source_dir))
 
 
 def overlapping_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlapping interval pairs per vehicle and their summed overlap."""
     use_utc(spark)
     return timeline.overlapping_intervals(history(spark, source_dir))
 
 
 def vehicle_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vehicle's status and location from its latest-starting live interval."""
     use_utc(spark)
     return timeline.latest_status(history(spark, source_dir))
 
 
 def vehicle_status_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rented vehicle's status as of the end of each sale day."""
     use_utc(spark)
     return timeline.status_at_sale(sale_records(spark, source_dir), history(spark, source_dir))
 
 
 def location_transfer_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle moves between locations counted per (from, to) pair."""
     use_utc(spark)
     return timeline.transfer_edges(history(spark, source_dir))
 
 
 def location_transfer_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of locations connected by vehicle moves."""
     use_utc(spark)
     return network.connected_groups(timeline.transfer_edges(history(spark, source_dir)))
 
 
 def fleet_status_snapshot_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles per status at every midnight of the history span."""
     use_utc(spark)
     return timeline.status_snapshot_daily(history(spark, source_dir))
 

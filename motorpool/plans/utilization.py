@@ -236,11 +236,13 @@ def fleet_history_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_hours_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours and rows per day, vehicle and history status exactly as written."""
     use_utc(spark)
     return util.status_hours_long(history(spark, source_dir), vehicles(spark, source_dir))
 
 
 def utilization_by_location_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily hours by status group per location name."""
     use_utc(spark)
     return util.utilization_by_location_day(history(spark, source_dir),
                                             vehicles(spark, source_dir),
@@ -257,18 +259,21 @@ def utilization_weekly_by_location(spark: SparkSession, source_dir: str) -> Data
 
 
 def utilization_monthly_by_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly total and rented hours per vehicle with the rent share."""
     use_utc(spark)
     return util.utilization_monthly_by_vehicle(history(spark, source_dir),
                                                vehicles(spark, source_dir))
 
 
 def top_vehicles_by_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vehicles with the most rented hours in each month."""
     use_utc(spark)
     return util.top_vehicles_by_rent_hours(history(spark, source_dir),
                                            vehicles(spark, source_dir))
 
 
 def utilization_split_at_midnight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar-day hours per vehicle and status group, intervals cut at midnight."""
     use_utc(spark)
     return util.utilization_split_at_midnight(history(spark, source_dir),
                                               vehicles(spark, source_dir))

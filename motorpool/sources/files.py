@@ -87,6 +87,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -153,6 +154,7 @@ def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version of a store, or None."""
     versions = _versions(spark, root)
     if not versions:
         return None

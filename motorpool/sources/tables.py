@@ -45,6 +45,7 @@ SCHEMAS = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

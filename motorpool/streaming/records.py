@@ -35,6 +35,7 @@ def upsert_history(history_stream: DataFrame, store: str, checkpoint: str,
 
 
 def read_history_store(spark: SparkSession, store: str, columns) -> DataFrame:
+    """The current-history store written by ``upsert_history``."""
     return read_keyed(spark, store, columns)
 
 

@@ -78,6 +78,7 @@ def maintain_utilization(history_stream: DataFrame, vehicles: DataFrame, locatio
 
 
 def utilization_report_from_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The daily report from the stored second totals."""
     return finish_utilization(read_parquet(spark, store).drop("report_month")).select(
         *REPORT_COLUMNS)
 
@@ -95,6 +96,7 @@ def maintain_monthly_revenue(sales_stream: DataFrame, store: str, checkpoint: st
 
 
 def growth_report_from_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Monthly growth from the stored exact monthly sums."""
     sums = read_parquet(spark, store).select(
         "month_only", F.col("revenue_sum").cast("double").alias("revenue_sum"))
     return growth_from_totals(sums)
