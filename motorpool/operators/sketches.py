@@ -30,13 +30,14 @@ def approx_distinct_per_location_day(history: DataFrame, rsd: float = 0.01) -> D
             .agg(F.approx_count_distinct("vehicle_id", rsd).alias("approx_vehicles")))
 
 
-def approx_duration_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of interval hours per history status."""
+def approx_duration_quantiles(history: DataFrame, accuracy: int = 10_000,
+                              by: Sequence[str] = ("status",)) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of interval hours per ``by`` group."""
     dur = hours_between("start_time", "end_time")
-    rows = history.select("status", dur.alias("_h")).where(F.col("_h").isNotNull())
+    rows = history.select(*by, dur.alias("_h")).where(F.col("_h").isNotNull())
     q = F.percentile_approx("_h", [0.5, 0.9, 0.99], accuracy)
-    return (rows.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+    return (rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select(*by, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
 

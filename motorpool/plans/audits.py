@@ -235,6 +235,13 @@ def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     return sketches.approx_duration_quantiles(history(spark, source_dir))
 
 
+def vehicle_status_dwell_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate dwell-time quantiles per status and interval location, to spot slow sites."""
+    use_utc(spark)
+    return sketches.approx_duration_quantiles(history(spark, source_dir),
+                                              by=("status", "location_id"))
+
+
 def history_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of history rows keyed by file name and row position."""

@@ -56,6 +56,22 @@ def test_duration_quantiles_rank_error(spark, tables_dir):
             assert _rank_ok(values, est, q), (status, q)
 
 
+def test_dwell_quantiles_per_location_rank_error(spark, tables_dir):
+    use_utc(spark)
+    h = history(spark, tables_dir)
+    got = {(r.status, r.location_id): r for r in sketches.approx_duration_quantiles(
+        h, by=("status", "location_id")).collect()}
+    groups = {}
+    for r in h.select("status", "location_id",
+                      hours_between("start_time", "end_time").alias("d")).collect():
+        if r.d is not None:
+            groups.setdefault((r.status, r.location_id), []).append(r.d)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        assert got[key].n == len(values)
+        assert _rank_ok(values, got[key].p50, 0.5) and _rank_ok(values, got[key].p90, 0.9)
+
+
 def test_revenue_quantiles_rank_error(spark, tables_dir):
     use_utc(spark)
     s = sale_records(spark, tables_dir)
