@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.functions.numbers import format_columns, percent_shares, round_columns
+from motorpool.functions.numbers import (
+    exact_money_sum, format_columns, percent_shares, round_columns,
+)
 from motorpool.functions.timing import (
     MICROS_PER_HOUR, SECONDS_PER_HOUR, day_of, month_start, whole_seconds_between,
 )
@@ -293,8 +295,6 @@ def revenue_per_rent_hour(sales: DataFrame, history: DataFrame) -> DataFrame:
     Both sides are aggregated to one row per vehicle and month before the full
     outer join, so the join never sees raw rows.
     """
-    from motorpool.functions.numbers import exact_money_sum
-
     s = (sales.where(F.col("vehicle_id").isNotNull() & F.col("sale_date").isNotNull()
                      & F.col("revenue").isNotNull())
          .groupBy("vehicle_id", month_start("sale_date").alias("month_start"))
