@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.operators import activity, quality, sketches
-from motorpool.operators.versions import duplicate_ids, latest_version
+from motorpool.operators.versions import duplicate_ids
 from motorpool.session import fresh_folder, use_utc
-from motorpool.sources.files import read_parquet, write_parquet
+from motorpool.sources.files import read_keyed, read_parquet, upsert_latest, write_parquet
 from motorpool.sources.tables import fleet_pages, history, locations, vehicles
 
 _LISTED = ("'YARD','ONRENT','REPLACEMENT','DRIVE_CAR','CLEANING','RELOCATION','TRANSIT',"
@@ -161,12 +161,12 @@ FROM fleet_pages GROUP BY url
 
 
 def history_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current version of each history interval, stored as the current-history table."""
+    """Current version of each history interval, upserted by id into a stored table."""
     use_utc(spark)
-    current = latest_version(history(spark, source_dir), ["id"], "updated_at")
-    out = fresh_folder(spark, "current-history")
-    write_parquet(current, out)
-    return read_parquet(spark, out, current.schema, current.columns)
+    rows = history(spark, source_dir)
+    store = fresh_folder(spark, "current-history")
+    upsert_latest(spark, store, rows, "id", "updated_at")
+    return read_keyed(spark, store, rows.columns)
 
 
 def history_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
