@@ -123,7 +123,9 @@ def test_sections_follow_titles(spark):
             "Locations</td></tr></tbody></table> --><table class=\"fleet-table\"><tbody>"
             "<tr><td>Locations</td></tr><tr><td>location_id</td><td>latitude</td></tr>"
             "<tr><td>x1</td><td>1.5</td></tr></tbody></table><table class='nav'><tbody><tr>"
-            "<td>Locations</td></tr></tbody></table>")
+            "<td>Locations</td></tr></tbody></table><table data-class='fleet-table'><tbody>"
+            "<tr><td>Vehicles</td></tr><tr><td>vehicle_id</td></tr><tr><td>3</td></tr>"
+            "</tbody></table>")
     df = spark.createDataFrame([(1, "u", None, html)],
                                "page_id bigint, url string, fetched_at timestamp, html string")
     sections = pages.split_sections(df)
