@@ -3,7 +3,8 @@
 * ``write_csv`` / ``read_csv`` keep NULLs, empty strings, full double precision and
   microsecond timestamps through a round trip.
 * ``save_stage`` writes an intermediate table; ``stage_is_complete`` tells a
-  committed stage (Spark's ``_SUCCESS`` marker) from one a stopped job left behind.
+  committed stage (Spark's ``_SUCCESS`` marker) from one a stopped job left behind,
+  and ``load_or_build_stage`` reuses a committed attempt or writes a new one.
 * ``publish_version`` / ``read_current`` give an atomic report replace: each run
   writes a new version folder and readers take the newest committed one.
 """
@@ -104,17 +105,19 @@ def save_stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def load_or_build_stage(spark: SparkSession, path: str, build, fmt: str = "parquet") -> DataFrame:
-    """Reuse a committed stage at ``path``; otherwise build it with ``build()`` and save it.
+    """Reuse the committed stage under ``path``; otherwise build it with ``build()``.
 
-    A stage a stopped job left without its commit marker is rebuilt, never read.
+    Each attempt is written as a numbered version under ``path``; an attempt that a
+    stopped job left without its commit marker is ignored (and left in place), and
+    the next attempt is written beside it.
     """
-    if stage_is_complete(spark, path):
-        df = build()
-        return spark.read.schema(df.schema).format(fmt).load(path)
-    return save_stage(build(), path, fmt)
+    df = build()
+    if current_version(spark, path) is None:
+        publish_version(df, path, fmt)
+    return read_current(spark, path, df.schema, fmt)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -126,7 +129,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
                 number = int(name.split("=", 1)[1])
             except ValueError:
                 continue
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if not committed_only or fs.exists(status.getPath().suffix("/_SUCCESS")):
                 found.append(number)
     return sorted(found)
 
@@ -139,7 +142,8 @@ def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
     reader never sees a half-written report. Earlier versions stay in place.
     """
     spark = df.sparkSession
-    existing = _versions(spark, root)
+    # Number past every version folder, including one a failed run left uncommitted.
+    existing = _versions(spark, root, committed_only=False)
     number = (existing[-1] + 1) if existing else 1
     target = f"{root.rstrip('/')}/version={number:010d}"
     if partition_by:

@@ -63,16 +63,21 @@ def test_stage_round_trip_and_commit_marker(spark, odd_dir):
 
 
 def test_resume_ignores_an_unfinished_stage(spark, odd_dir):
+    from motorpool.sources.files import current_version
     use_utc(spark)
     stage = os.path.join(_scratch(), "enriched")
-    os.makedirs(stage)
+    partial = os.path.join(stage, "version=0000000001")
+    os.makedirs(partial)
     # A stopped run left a file but no commit marker.
-    with open(os.path.join(stage, "part-00000.parquet"), "wb") as f:
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as f:
         f.write(b"unfinished")
     got = incremental.utilization_with_stage(spark, odd_dir, stage)
-    assert stage_is_complete(spark, stage)
     assert rows(got) == rows(_report(spark, odd_dir))
+    committed = current_version(spark, stage)
+    assert committed is not None and stage_is_complete(spark, committed)
+    assert os.path.exists(os.path.join(partial, "part-00000.parquet"))
     again = incremental.utilization_with_stage(spark, odd_dir, stage)
+    assert current_version(spark, stage) == committed
     assert rows(again) == rows(got)
 
 
@@ -85,6 +90,21 @@ def test_versioned_refresh_holds_only_the_last_run(spark, odd_dir):
     assert rows(read_current(spark, store, report.schema)) == rows(report)
 
 
+def test_refresh_after_a_failed_run(spark, odd_dir):
+    use_utc(spark)
+    store = os.path.join(_scratch(), "store")
+    report = revenue_growth(sale_records(spark, odd_dir))
+    publish_version(report, store)
+    # A run that died while writing leaves a version folder without its commit marker.
+    broken = os.path.join(store, "version=0000000002")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.parquet"), "wb") as f:
+        f.write(b"partial")
+    assert rows(read_current(spark, store, report.schema)) == rows(report)
+    publish_version(report, store)
+    assert rows(read_current(spark, store, report.schema)) == rows(report)
+
+
 def test_incremental_growth_equals_full(spark, odd_dir):
     use_utc(spark)
     sales = sale_records(spark, odd_dir)
