@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import MICROS_PER_HOUR, micros_between
 from motorpool.operators.sequence import ROWS_PER_CHUNK, ordered_scan
+from motorpool.operators.utilization import GROUP_COLUMNS
 from motorpool.operators.versions import latest_version
 from motorpool.vocabulary import IDLE_STATUSES, RENT_STATUSES
 
@@ -228,3 +229,22 @@ def status_snapshot_daily(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHU
     per_vehicle = days.groupBy("day", "vehicle_id").agg(pick)
     return (per_vehicle.groupBy("day", F.col("_m.status").alias("status"))
             .agg(F.count(F.lit(1)).alias("vehicles")))
+
+
+def availability_daily(snapshot: DataFrame, groups=None) -> DataFrame:
+    """Per midnight: vehicles in each status group and their share of all vehicles seen.
+
+    Works on the per-status snapshot (one row per day and status), so the share is
+    a window over a handful of rows per day. Statuses outside the groups count as
+    ``other``.
+    """
+    groups = groups or GROUP_COLUMNS
+    group = None
+    for name, members in groups:
+        cond = F.col("status").isin(list(members))
+        group = F.when(cond, F.lit(name)) if group is None else group.when(cond, F.lit(name))
+    per_group = (snapshot.groupBy("day", group.otherwise(F.lit("other")).alias("status_group"))
+                 .agg(F.sum("vehicles").alias("vehicles")))
+    total = F.sum("vehicles").over(Window.partitionBy("day"))
+    return per_group.select("day", "status_group", "vehicles",
+                            (F.col("vehicles") / total).alias("share"))

@@ -155,6 +155,25 @@ SELECT day, status, COUNT(*) AS vehicles FROM pick WHERE rn = 1 GROUP BY day, st
 """
 
 
+# Vehicles per status group at every midnight and their share of the day's vehicles.
+FLEET_AVAILABILITY_DAILY_SQL = f"""
+WITH snap AS ({FLEET_STATUS_SNAPSHOT_DAILY_SQL}), grouped AS (
+  SELECT day,
+         CASE WHEN status IN ('ONRENT', 'REPLACEMENT', 'OVERDUE') THEN 'rent'
+              WHEN status IN ('YARD') THEN 'idle'
+              WHEN status IN ('CLEANING', 'RELOCATION', 'TRANSIT', 'PANELSHOP', 'MAINTENANCE',
+                              'PENDING') THEN 'ops'
+              WHEN status IN ('DRIVE_CAR') THEN 'drive'
+              ELSE 'other' END AS status_group,
+         SUM(vehicles) AS vehicles
+  FROM snap GROUP BY 1, 2
+)
+SELECT day, status_group, CAST(vehicles AS BIGINT) AS vehicles,
+       vehicles / SUM(vehicles) OVER (PARTITION BY day) AS share
+FROM grouped
+"""
+
+
 def rental_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive rented intervals of each vehicle merged into sessions."""
     use_utc(spark)
@@ -214,3 +233,9 @@ def vehicle_utilization_clusters(spark: SparkSession, source_dir: str, k: int =
     use_utc(spark)
     mix = clusters.monthly_mix(history(spark, source_dir), vehicles(spark, source_dir))
     return clusters.cluster_vehicles(mix, k=k)
+
+
+def fleet_availability_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles per status group at every midnight and their share of that day's vehicles."""
+    use_utc(spark)
+    return timeline.availability_daily(timeline.status_snapshot_daily(history(spark, source_dir)))

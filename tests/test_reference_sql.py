@@ -57,6 +57,7 @@ PAIRS = [
     (timeline.location_transfer_edges, timeline.LOCATION_TRANSFER_EDGES_SQL),
     (timeline.location_transfer_components, timeline.LOCATION_TRANSFER_COMPONENTS_SQL),
     (timeline.fleet_status_snapshot_daily, timeline.FLEET_STATUS_SNAPSHOT_DAILY_SQL),
+    (timeline.fleet_availability_daily, timeline.FLEET_AVAILABILITY_DAILY_SQL),
     (pages.page_pre_text, pages.PAGE_PRE_TEXT_SQL),
     (pages.ddl_table_names, pages.DDL_TABLE_NAMES_SQL),
     (pages.ddl_column_names, pages.DDL_COLUMN_NAMES_SQL),
