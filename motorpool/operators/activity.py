@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import SECONDS_PER_HOUR, day_of, whole_seconds_between
+from motorpool.operators.sequence import ordered_scan
 
 
 def activity_span(history: DataFrame) -> DataFrame:
@@ -49,3 +50,18 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return (pages.groupBy("url").agg(pick, F.count(F.lit(1)).alias("fetch_count"))
             .select("url", F.col("_m.page_id").alias("page_id"),
                     F.col("_m.fetched_at").alias("fetched_at"), "fetch_count"))
+
+
+def refetch_changes(pages: DataFrame) -> DataFrame:
+    """Every re-fetch of a page address compared with the previous fetch of that address.
+
+    Fetches of a url are ordered by time (then page id) with the chunked ordered
+    scan, so an address fetched very often is still split across tasks. Pages are
+    compared by a 64-bit hash of their html, which keeps the scan narrow.
+    """
+    keyed = pages.select("url", "page_id", "fetched_at", F.xxhash64("html").alias("_h"))
+    scanned = ordered_scan(keyed, "url", ["fetched_at", "page_id"], prev=["page_id", "_h"])
+    return (scanned.where(F.col("prev_page_id").isNotNull())
+            .select("url", "page_id", "fetched_at",
+                    F.col("prev_page_id").alias("previous_page_id"),
+                    (F.col("_h") != F.col("prev__h")).alias("changed")))

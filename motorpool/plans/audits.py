@@ -160,6 +160,17 @@ FROM fleet_pages GROUP BY url
 """
 
 
+# Each re-fetch of a page address with whether its html differs from the previous fetch.
+PAGE_REFETCH_CHANGES_SQL = """
+SELECT url, page_id, fetched_at, previous_page_id, html <> previous_html AS changed
+FROM (SELECT url, page_id, fetched_at, html,
+             LAG(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous_page_id,
+             LAG(html) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous_html
+      FROM fleet_pages)
+WHERE previous_page_id IS NOT NULL
+"""
+
+
 def history_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of each history interval, upserted by id into a stored table."""
     use_utc(spark)
@@ -274,3 +285,9 @@ def page_latest_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest stored fetch of each page address and its number of fetches."""
     use_utc(spark)
     return activity.latest_fetch(fleet_pages(spark, source_dir))
+
+
+def page_refetch_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every re-fetch of a page address and whether its html changed since the last fetch."""
+    use_utc(spark)
+    return activity.refetch_changes(fleet_pages(spark, source_dir))

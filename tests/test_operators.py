@@ -229,3 +229,15 @@ def test_snapshot_with_several_open_intervals(spark):
                     ("2024-01-05", "CLEANING", 1), ("2024-01-05", "PENDING", 1),
                     ("2024-01-06", "CLEANING", 1), ("2024-01-06", "PENDING", 1),
                     ("2024-01-07", "ONRENT", 1), ("2024-01-07", "PENDING", 1)]
+
+
+
+def test_refetch_changes(spark):
+    # Made-up fetches for the test: one address fetched three times, one once.
+    pages = spark.createDataFrame(
+        [(1, "u", T(2024, 1, 1), "<p>a</p>"), (2, "u", T(2024, 1, 2), "<p>a</p>"),
+         (3, "u", T(2024, 1, 3), "<p>b</p>"), (4, "v", T(2024, 1, 1), "<p>a</p>")],
+        "page_id bigint, url string, fetched_at timestamp, html string")
+    got = sorted((r.url, r.page_id, r.previous_page_id, r.changed)
+                 for r in activity.refetch_changes(pages).collect())
+    assert got == [("u", 2, 1, False), ("u", 3, 2, True)]

@@ -48,6 +48,7 @@ PAIRS = [
     (audits.vehicle_activity_span, audits.VEHICLE_ACTIVITY_SPAN_SQL),
     (audits.utilization_outlier_days, audits.UTILIZATION_OUTLIER_DAYS_SQL),
     (audits.page_latest_fetch, audits.PAGE_LATEST_FETCH_SQL),
+    (audits.page_refetch_changes, audits.PAGE_REFETCH_CHANGES_SQL),
     (timeline.rental_sessions, timeline.RENTAL_SESSIONS_SQL),
     (timeline.longest_idle_streak, timeline.LONGEST_IDLE_STREAK_SQL),
     (timeline.vehicle_timeline_gaps, timeline.VEHICLE_TIMELINE_GAPS_SQL),
