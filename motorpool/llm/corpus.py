@@ -1,4 +1,4 @@
-"""What the corpus operators share: reading tables, staging results, Arrow text as bytes."""
+"""What the corpus operators share: reading tables, Arrow text as bytes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.session import fresh_folder
 from motorpool.sources.tables import table_path
 
 #: ASCII white space, as a character class for regular expressions.
@@ -27,17 +26,6 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    The copy cuts the lineage, survives lost executors, and tells Spark its size, so
-    that a join with a small table becomes a broadcast without any hint.
-    """
-    folder = fresh_folder(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them to Python text."""
     return column.cast(pa.binary()).to_pylist()

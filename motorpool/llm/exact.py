@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import BLANK, corpus_table, stored
+from motorpool.llm.corpus import BLANK, corpus_table
+from motorpool.session import stored
 
 PREFIX_CHARS = 256
 

@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table, stored, utf8
+from motorpool.llm.corpus import corpus_table, utf8
 from motorpool.llm.tokens import encoder
+from motorpool.session import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
