@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorpool.sources.tables import table_path
 
@@ -26,6 +27,14 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def row_key() -> Column:
+    """What tells rows of (doc_id, text) apart, also where doc_id is null or repeats.
+
+    Rows that share it are equal, so results joined by it are right for each of them.
+    """
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them to Python text."""
     return column.cast(pa.binary()).to_pylist()
