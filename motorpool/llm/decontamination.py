@@ -68,7 +68,10 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 
     worded = docs.select(row_key().alias("row"), words_of(F.col("text")).alias("words"))
     found = worded.select("row", F.size("words").alias("n_words"), F.explode(shingles(F.col("words"), lengths)).alias("s"))
-    found = found.select("row", "n_words", "s.pos", "s.shingle").join(each.select("shingle").distinct(), "shingle")
+    found = found.select("row", "n_words", "s.pos", "s.shingle", F.xxhash64("s.shingle").alias("hash"))
+    # Eight bytes a shingle let Spark broadcast a large benchmark; equal hashes are then compared as text.
+    hashes = stored(each.select(F.xxhash64("shingle").alias("hash")).distinct(), "benchmark-hashes")
+    found = found.join(hashes, "hash").drop("hash").join(each.select("shingle").distinct(), "shingle")
     seen = stored(found.distinct(), "benchmark-shingles-seen")
 
     counts = seen.groupBy("shingle").agg(F.count("*").alias("n"))
