@@ -106,16 +106,22 @@ def personal_data(docs: DataFrame, context_chars: int = CONTEXT_CHARS, disclosur
 
 
 def revealing_terms(docs: DataFrame, base: DataFrame, kinds: list[str], spans: DataFrame, disclosure: float, least_texts: int) -> DataFrame:
-    """(entity, term) pairs at or above the disclosure threshold, by counts of different texts."""
+    """(entity, term) pairs at or above the disclosure threshold, by counts of different texts.
+
+    A term stands in at least as many texts as it has near any entity. Pairs that this
+    smaller count already rules out, as with all common words, are left out before the
+    rest are counted over the whole corpus.
+    """
+    near = spans.select("term", "row.text_hash").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
     together = spans.select("entity", "term", "row.text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts)
-    together = stored(together, "terms-with-personal-data")
     entities = base.select("row.text_hash", F.explode(F.flatten(F.array(*[F.transform(k, lambda s: s["found"]) for k in kinds]))).alias("entity"))
     entities = entities.distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
+    texts = base.select("row.text_hash").distinct().count()
+    told = F.log(texts * F.col("both") / (F.col("term_texts") * F.col("entity_texts"))) / F.log(texts / F.col("entity_texts"))
+    possible = stored(together.join(entities, "entity").join(near, "term").where(told >= disclosure).drop("term_texts"), "possibly-revealing-terms")
     words = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split(F.lower(F.col("text")), r"\P{L}+", -1))).alias("term"))
-    words = words.join(together.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
-    texts = docs.select(F.xxhash64("text").alias("text_hash")).distinct().agg(F.count("*").alias("texts"))
-    told = F.log(F.col("texts") * F.col("both") / (F.col("term_texts") * F.col("entity_texts"))) / F.log(F.col("texts") / F.col("entity_texts"))
-    return together.join(entities, "entity").join(words, "term").crossJoin(F.broadcast(texts)).where(told >= disclosure).select("entity", "term")
+    words = words.join(possible.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
+    return possible.join(words, "term").where(told >= disclosure).select("entity", "term")
 
 
 def redacted(text: Column, spans: Column) -> Column:
