@@ -56,7 +56,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     all counted, items that share an item_id as one; a null item_id counts as an empty
     one. Rows that repeat a doc_id are each returned with their own counts.
 
-    Returns doc_id, n_words, n_hit (words inside an occurrence of a window) and items
+    Returns doc_id, text_hash, n_words, n_hit (words inside an occurrence of a window) and items
     (sorted item ids, as strings).
     """
     half = (window_words + 1) // 2
@@ -93,10 +93,16 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     matched = hits.select("row", "window").distinct().join(named, "window").groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     all_rows = docs.select(row_key().alias("row"), F.size(words_of(F.col("text"))).alias("n_words"))
     result = all_rows.join(covered.join(matched, "row"), "row", "left")
-    return result.select("row.doc_id", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return result.select("row.*", F.col("n_words").cast("long"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                          F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no window of an item."""
+    hit = stored(contamination(docs, items, window_words).where("n_hit > 0").select(F.struct("doc_id", "text_hash").alias("row")), "contaminated")
+    return docs.withColumn("row", row_key()).join(hit, "row", "left_anti").select(*docs.columns)
+
+
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its words in benchmark windows and a digest of the items they are from."""
     found = contamination(corpus_table(spark, tables, "documents"), corpus_table(spark, tables, "benchmark"))

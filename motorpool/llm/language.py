@@ -153,6 +153,16 @@ def remainder(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def with_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with ``lang`` as predicted from the text.
+
+    Learns from the rows that have a lang. Texts without a letter go, and all texts go if no
+    row has a lang.
+    """
+    marked = docs.withColumn("lang", predict(fit(docs), F.col("text"))["lang"])
+    return marked.where(F.col("lang") != UNDETERMINED)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds."""
     docs = corpus_table(spark, tables, "documents").withColumn("held_out", F.coalesce(remainder("doc_id", 4) == 2, F.lit(False)))

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.llm.corpus import corpus_table, utf8
+from motorpool.llm.shingles import shingle_digests
 from motorpool.operators.network import components
 from motorpool.session import stored
 
@@ -41,14 +41,7 @@ def simhash(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     words = (text or b"").lower().split()
     if not words:
         return 0
-    joined, digest = b" ".join(words), xxhash.xxh64_digest
-    if len(words) <= shingle_words:
-        hashes = digest(joined, 42)
-    else:
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        starts = (ends - np.fromiter(map(len, words), np.int64, len(words)) - 1).tolist()
-        hashes = b"".join([digest(joined[a:b], 42) for a, b in zip(starts, (ends[shingle_words - 1:] - 1).tolist())])
-    rows = np.frombuffer(hashes, np.uint8).reshape(-1, 8)
+    rows = np.frombuffer(shingle_digests(words, shingle_words), np.uint8).reshape(-1, 8)
     ones = sum(np.unpackbits(rows[i:i + 4096], axis=1).sum(axis=0, dtype=np.int64) for i in range(0, len(rows), 4096))
     return int.from_bytes(np.packbits(2 * ones > len(rows)).tobytes(), "big")
 
@@ -183,6 +176,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return prints.join(named, "code").select("doc_id", F.col("code").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose doc_id names their component.
+
+    That leaves one document of each component. Rows that share its doc_id all stay, and so
+    do rows with a null doc_id whose fingerprint no other row has.
+    """
+    found = near_duplicates(docs, shingle_words, max_distance)
+    others = stored(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint").distinct(), "near-duplicates")
+    marked = docs.select(F.struct(*docs.columns).alias("own"), F.col("doc_id").cast("long").alias("id"), fingerprint(F.col("text"), shingle_words).alias("code"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("code") == F.col("fingerprint"))
+    return marked.join(others, same, "left_anti").select(*[F.col("own")[c].alias(c) for c in docs.columns])
+
+
 def document_components(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near duplicates."""
     found = near_duplicates(corpus_table(spark, tables, "documents"))
