@@ -15,10 +15,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words for which lower-casing and the split below equal the tokenizer's own steps:
 #: printable ASCII and the accented Latin letters that have one code point.
-PLAIN = re.compile(r"[\x21-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+PLAIN = re.compile(r"[\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+")
 #: Entries kept at most; a full memory is emptied, which costs time and changes no result.
-MOST_WORDS, MOST_PIECES = 600_000, 300_000
+MOST_WORDS, MOST_PIECES = 1_200_000, 600_000
 
 
 class WordEncoder:
@@ -27,8 +27,10 @@ class WordEncoder:
     def __init__(self, file: str):
         self.whole = Tokenizer.from_file(file)
         self.parts = Tokenizer(self.whole.model)
-        self.parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.parts.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        special = [re.escape(t.content) for t in self.whole.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)")
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -36,30 +38,34 @@ class WordEncoder:
         """Ids of a UTF-8 text. Bytes split at ASCII white space only, as is needed here:
         Python also splits str at control characters that the tokenizer keeps."""
         words = (text or b"").split()
-        known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self.learn({w for w in words if w not in known}, set(words))
-            return b"".join([self.words[w] for w in words])
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            new = {word for word, known in zip(words, ids) if known is None}
+            if len(self.words) + len(new) > MOST_WORDS:
+                self.words, new = {}, set(words)
+            self.learn(list(new))
+            ids = map(self.words.__getitem__, words)
+        return b"".join(ids)
 
-    def learn(self, new: set[bytes], needed: set[bytes]) -> None:
-        if len(self.words) + len(new) > MOST_WORDS:
-            self.words, new = {}, needed
+    def learn(self, new: list[bytes]) -> None:
+        texts = b" ".join(new).decode()
+        if not PLAIN.fullmatch(texts) or self.special.search(texts):
+            plain = []
+            for word in new:
+                text = word.decode()
+                if PLAIN.fullmatch(text) and not self.special.search(text):
+                    plain.append(word)
+                else:
+                    self.words[word] = packed(self.whole.encode(text, add_special_tokens=False).ids)
+            new, texts = plain, b" ".join(plain).decode()
         if len(self.pieces) > MOST_PIECES:
             self.pieces = {}
-        split: dict[bytes, list[str]] = {}
-        for word in new:
-            text = word.decode()
-            if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
-                split[word] = PIECE.findall(text.lower())
-            else:
-                self.words[word] = packed(self.whole.encode(text, add_special_tokens=False).ids)
-        unseen = list({p for pieces in split.values() for p in pieces if p not in self.pieces})
-        for piece, found in zip(unseen, self.parts.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.pieces[piece] = packed(found.ids)
-        for word, pieces in split.items():
-            self.words[word] = b"".join([self.pieces[p] for p in pieces])
+        split, pieces = [PIECE.findall(text) for text in texts.lower().split()], self.pieces
+        unseen = list({piece for some in split for piece in some if piece not in pieces})
+        found = self.parts.encode(" ".join(unseen), add_special_tokens=False)
+        ids, ends = packed(found.ids), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(unseen) + 1)) * 4
+        pieces.update(zip(unseen, [ids[start:end] for start, end in zip(ends.tolist(), ends[1:].tolist())]))
+        self.words.update(zip(new, [b"".join([pieces[piece] for piece in some]) for some in split]))
 
 
 def packed(ids: list[int]) -> bytes:
