@@ -55,67 +55,35 @@ def revenue_growth(sales: DataFrame, by: Sequence[str] = (), date_col: str = "sa
     return growth_from_totals(monthly_totals(sales, date_col, value_col, by), by)
 
 
-# The same report as chained SQL statements over named relations. ``{source}``,
-# ``{monthly}`` and ``{previous}`` are replaced with run-time view names.
-STAGED_MONTHLY_SQL = """
-SELECT CAST(trunc(sale_date, 'MM') AS DATE) AS month,
-       CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE) AS total_revenue
-FROM {source}
-GROUP BY trunc(sale_date, 'MM')
-"""
-
-STAGED_PREVIOUS_SQL = """
-SELECT month, total_revenue,
-       LAG(total_revenue, 1) OVER (ORDER BY month ASC NULLS FIRST) AS previous_month_revenue
-FROM {monthly}
-"""
-
-STAGED_GROWTH_SQL = """
-SELECT month, total_revenue, previous_month_revenue,
-       try_divide(total_revenue - previous_month_revenue, previous_month_revenue) * 100
-         AS growth_rate
-FROM {previous}
-"""
-
-
-# The same report as one statement with two common table expressions over ``{source}``.
-CTE_GROWTH_SQL = """
-WITH revenue_per_month AS (
+# Growth as one statement over a named relation: the window takes the previous month
+# straight from the monthly sums.
+SINGLE_STATEMENT_SQL = """
+SELECT *, 100 * try_divide(revenue_sum - previous_month_revenue, previous_month_revenue) AS growth_rate
+FROM (
   SELECT CAST(trunc(sale_date, 'MM') AS DATE) AS month_only,
-         CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE) AS revenue_sum
-  FROM {source}
-  GROUP BY trunc(sale_date, 'MM')
-), revenue_previous AS (
-  SELECT month_only, revenue_sum,
-         LAG(revenue_sum, 1) OVER (ORDER BY month_only ASC NULLS FIRST) AS previous_month_revenue
-  FROM revenue_per_month
-)
-SELECT month_only, revenue_sum, previous_month_revenue,
-       try_divide(revenue_sum - previous_month_revenue, previous_month_revenue) * 100
-         AS growth_rate
-FROM revenue_previous
+         CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE) AS revenue_sum,
+         lag(CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)) OVER (ORDER BY trunc(sale_date, 'MM') NULLS FIRST)
+           AS previous_month_revenue
+  FROM {relation}
+  GROUP BY trunc(sale_date, 'MM'))
 """
 
 
-def revenue_growth_cte(spark: SparkSession, sales: DataFrame, view_name: str) -> DataFrame:
-    """Growth as a single SQL statement over ``sales`` registered as ``view_name``."""
-    sales.createOrReplaceTempView(view_name)
-    return spark.sql(CTE_GROWTH_SQL.format(source=view_name))
+def revenue_growth_single_statement(spark: SparkSession, sales: DataFrame, relation: str) -> DataFrame:
+    """Growth as a single SQL statement over ``sales``, registered under the name ``relation``."""
+    sales.createOrReplaceTempView(relation)
+    return spark.sql(SINGLE_STATEMENT_SQL.format(relation=f"`{relation}`"))
 
 
 def revenue_growth_staged(spark: SparkSession, sales: DataFrame, prefix: str) -> DataFrame:
-    """Growth as three SQL statements, each stage registered as a temp view.
+    """Growth in steps that SQL users can query: each step reads the view of the one before.
 
-    The views are named ``{prefix}_sales``, ``{prefix}_monthly`` and
-    ``{prefix}_previous``; the result uses the staged names ``month`` and
-    ``total_revenue``.
+    The views are ``{prefix}_monthly`` (month, total_revenue) and ``{prefix}_previous``,
+    which adds previous_month_revenue.
     """
-    names = {"source": f"{prefix}_sales", "monthly": f"{prefix}_monthly",
-             "previous": f"{prefix}_previous"}
-    sales.createOrReplaceTempView(names["source"])
-    spark.sql(STAGED_MONTHLY_SQL.format(**names)).createOrReplaceTempView(names["monthly"])
-    spark.sql(STAGED_PREVIOUS_SQL.format(**names)).createOrReplaceTempView(names["previous"])
-    return spark.sql(STAGED_GROWTH_SQL.format(**names))
+    monthly_totals(sales, month_col="month", total_col="total_revenue").createOrReplaceTempView(f"{prefix}_monthly")
+    previous_value(spark.table(f"{prefix}_monthly"), "total_revenue", "month").createOrReplaceTempView(f"{prefix}_previous")
+    return spark.table(f"{prefix}_previous").withColumn("growth_rate", percent_change("total_revenue", "previous_month_revenue"))
 
 
 def revenue_share(sales: DataFrame, by: Sequence[str] = ("location_id",),

@@ -303,3 +303,7 @@ def revenue_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_revenue_report(spark, source_dir, store)
 
 
+def revenue_growth_single_query(spark: SparkSession, source_dir: str, relation: str = "Sales") -> DataFrame:
+    """The growth report as one SQL statement over the sales, registered as ``relation``."""
+    use_utc(spark)
+    return growth.revenue_growth_single_statement(spark, sale_records(spark, source_dir), relation)

@@ -29,9 +29,3 @@ def tables_dir():
 def odd_dir():
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def rows(df, order=None):
-    """Collected rows as plain tuples, sorted for comparison."""
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))

@@ -5,8 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import rows
-from frames import history_frame, vehicles_frame
+from frames import history_frame, rows, vehicles_frame
 from motorpool.functions.timing import hours_between
 from motorpool.operators import clusters, sketches
 from motorpool.operators.utilization import daily_utilization, utilization_from_enriched

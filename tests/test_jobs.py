@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from motorpool.operators.growth import revenue_growth
 from motorpool.operators.quality import quarantine_history, quarantine_sales
 from motorpool.operators.sketches import bernoulli_sample, synthetic_sales

@@ -3,8 +3,7 @@
 import datetime as dt
 
 
-from conftest import rows
-from frames import history_frame, locations_frame, sales_frame, vehicles_frame
+from frames import history_frame, locations_frame, rows, sales_frame, vehicles_frame
 from motorpool.operators import activity, network, quality, sketches, timeline, trends
 from motorpool.operators.utilization import (
     top_vehicles_by_rent_hours, utilization_split_at_midnight,

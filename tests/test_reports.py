@@ -4,8 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
-from frames import history_frame, locations_frame, sales_frame, vehicles_frame
+from frames import history_frame, locations_frame, rows, sales_frame, vehicles_frame
 from motorpool.operators.growth import revenue_growth, revenue_growth_staged
 from motorpool.operators.utilization import daily_utilization
 from motorpool.session import use_utc
@@ -60,13 +59,13 @@ def test_growth_rules(spark, pairs, expected):
 
 
 def test_sql_forms_equal_dataframe_form(spark, tables_dir):
-    from motorpool.operators.growth import revenue_growth_cte
+    from motorpool.operators.growth import revenue_growth_single_statement
     from motorpool.sources.tables import sale_records
     use_utc(spark)
     sales = sale_records(spark, tables_dir)
     staged = revenue_growth_staged(spark, sales, "t_staged").toDF(
         "month_only", "revenue_sum", "previous_month_revenue", "growth_rate")
-    single = revenue_growth_cte(spark, sales, "t_sales_cte")
+    single = revenue_growth_single_statement(spark, sales, "t_sales_cte")
     assert rows(staged) == rows(revenue_growth(sales)) == rows(single)
 
 

@@ -4,7 +4,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frames import rows
 from motorpool.operators.sequence import ordered_scan
 
 

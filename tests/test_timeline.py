@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows
+from frames import rows
 from motorpool.operators import timeline
 from motorpool.session import use_utc
 from motorpool.sources.tables import history, sale_records
