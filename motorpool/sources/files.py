@@ -26,7 +26,6 @@ from motorpool.session import cut_lineage
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -36,6 +35,10 @@ CSV_OPTIONS = {
 }
 
 
+# When read, a missing field takes a value that no text has, so that "" stays an empty string.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\ue000", "emptyValue": ""}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write ``df`` as CSV, replacing earlier output at ``path``."""
     opts = dict(CSV_OPTIONS, header=str(header).lower())
@@ -45,7 +48,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = True) -> DataFrame:
     """Read CSV written by ``write_csv``; with a schema nothing is inferred."""
-    opts = dict(CSV_OPTIONS, header=str(header).lower(), mode="FAILFAST")
+    opts = dict(CSV_READ_OPTIONS, header=str(header).lower(), mode="FAILFAST")
     reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
@@ -93,6 +96,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stage_is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -111,10 +120,12 @@ def load_or_build_stage(spark: SparkSession, path: str, build, fmt: str = "parqu
     stopped job left without its commit marker is ignored (and left in place), and
     the next attempt is written beside it.
     """
-    df = build()
-    if current_version(spark, path) is None:
+    done = current_version(spark, path)
+    if done is None:
+        df = build()
         publish_version(df, path, fmt)
-    return read_current(spark, path, df.schema, fmt)
+        return read_current(spark, path, df.schema, fmt)
+    return spark.read.format(fmt).load(done)
 
 
 def _versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
@@ -172,7 +183,7 @@ def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str =
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.load(target).select(*schema.fieldNames())
 
 
