@@ -23,7 +23,7 @@ from motorpool.operators.enrich import enrich_history
 from motorpool.operators.growth import growth_from_totals
 from motorpool.operators.utilization import daily_utilization, utilization_from_enriched
 from motorpool.plans.schemas import GROWTH_SCHEMA, UTILIZATION_SCHEMA
-from motorpool.session import fresh_folder, use_utc
+from motorpool.session import cut_lineage, fresh_folder, use_utc
 from motorpool.sources.files import (
     load_or_build_stage, path_exists, read_parquet, write_parquet,
 )
@@ -106,8 +106,22 @@ def arrival_time():
     return F.greatest(F.col("created_at"), F.col("updated_at"))
 
 
-def replace_report_days(report: DataFrame, store: str) -> None:
-    """Replace the day partitions present in ``report``; other days stay as they are."""
+def replace_report_days(report: DataFrame, store: str, days: DataFrame | None = None) -> None:
+    """Replace the day partitions present in ``report``; other days stay as they are.
+
+    ``days`` (created_date) may name all days that were recomputed. If the store holds one
+    of them that now has no rows, the store is written anew without it.
+    """
+    spark = report.sparkSession
+    if days is not None and path_exists(spark, store):
+        report, held = cut_lineage(report), read_report(spark, store)
+        same = lambda other: F.col("h.created_date").eqNullSafe(F.col(f"{other}.created_date"))
+        emptied = (held.select("created_date").distinct().alias("h").join(days.alias("d"), same("d"), "left_semi")
+                   .join(report.select("created_date").distinct().alias("r"), same("r"), "left_anti"))
+        if not emptied.isEmpty():
+            others = held.alias("h").join(days.alias("d"), same("d"), "left_anti")
+            write_parquet(cut_lineage(others.unionByName(report)), store, partition_by=["created_date"])
+            return
     write_parquet(report, store, partition_by=["created_date"], only_touched_partitions=True)
 
 
@@ -150,7 +164,7 @@ def utilization_incremental_days(spark: SparkSession, source_dir: str,
         received_cond = received_cond | cond
         batch = hist.where(cond)
         days = batch.select(day_of("created_at").alias("created_date")).distinct()
-        replace_report_days(recompute_days(hist.where(received_cond), veh, loc, days), store)
+        replace_report_days(recompute_days(hist.where(received_cond), veh, loc, days), store, days)
     return read_report(spark, store)
 
 
@@ -162,16 +176,18 @@ def backfill_days(spark: SparkSession, source_dir: str, store: str,
     bounds the range covers every day of the history. Returns the stored report.
     """
     use_utc(spark)
-    hist = history(spark, source_dir)
-    day = day_of("created_at")
-    in_range = day.isNotNull()
+    hist = history(spark, source_dir).withColumn("created_date", day_of("created_at"))
+    in_range = F.col("created_date").isNotNull()
     if from_date is not None:
-        in_range = in_range & (day >= F.lit(from_date).cast("date"))
+        in_range = in_range & (F.col("created_date") >= F.lit(from_date).cast("date"))
     if to_date is not None:
-        in_range = in_range & (day < F.lit(to_date).cast("date"))
-    report = daily_utilization(hist.where(in_range), vehicles(spark, source_dir),
-                               locations(spark, source_dir))
-    replace_report_days(report, store)
+        in_range = in_range & (F.col("created_date") < F.lit(to_date).cast("date"))
+    chosen = hist.where(in_range)
+    days = chosen.select("created_date")
+    if path_exists(spark, store):
+        days = days.unionByName(read_report(spark, store).where(in_range).select("created_date"))
+    report = daily_utilization(chosen.drop("created_date"), vehicles(spark, source_dir), locations(spark, source_dir))
+    replace_report_days(report, store, days.distinct())
     return read_report(spark, store)
 
 
