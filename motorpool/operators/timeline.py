@@ -123,13 +123,15 @@ def overlapping_intervals(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHU
     open_after = F.col("run__delta")
     open_before = open_after - F.col("_delta")
     segment = F.coalesce(micros_between("_t", "next__t"), F.lit(0))
-    pair_time = (open_after * (open_after - 1) / 2).cast("long") * segment
+    # Many open intervals over a long time exceed 64 bits.
+    pairs = (open_after.cast("decimal(18,0)") * (open_after - 1).cast("decimal(18,0)") / 2).cast("decimal(19,0)")
+    pair_time = (pairs * segment.cast("decimal(18,0)")).cast("decimal(38,0)")
     per_vehicle = scanned.groupBy("vehicle_id").agg(
         F.sum(F.when(F.col("_counts") == 1, open_before).otherwise(0)).alias("overlapping_pairs"),
         F.sum(pair_time).alias("_us"))
     return (per_vehicle.where(F.col("overlapping_pairs") > 0)
             .select("vehicle_id", F.col("overlapping_pairs").cast("long"),
-                    _hours(F.col("_us")).alias("overlap_hours")))
+                    _hours(F.col("_us").cast("double")).alias("overlap_hours")))
 
 
 def latest_status(history: DataFrame) -> DataFrame:

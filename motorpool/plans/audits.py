@@ -255,12 +255,19 @@ def vehicle_status_dwell_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 def history_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of history rows keyed by file name and row position."""
+    """A repeatable Bernoulli sample of history rows.
+
+    A row is drawn by its values and, among equal rows, its number, so the sample does not
+    depend on how the table is stored.
+    """
     use_utc(spark)
     rows = history(spark, source_dir)
     cols = rows.columns
-    identity = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-    return sketches.bernoulli_sample(rows, fraction, seed, identity).select(*cols)
+    copies = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # Each column with its null mark: a hash skips nulls, which would let values change places.
+    identity = [part for c in cols for part in (F.col(c).isNull(), F.col(c))] + [F.col("_copy")]
+    return sketches.bernoulli_sample(numbered, fraction, seed, identity).select(*cols)
 
 
 def location_daily_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
