@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import month_start, whole_seconds_between
-from motorpool.operators.joins import checked_broadcast
 from motorpool.operators.utilization import listed_vehicles
 from motorpool.vocabulary import IDLE_STATUSES, LISTED_STATUSES, OPS_STATUSES, RENT_STATUSES
 
@@ -37,7 +36,7 @@ def monthly_mix(history: DataFrame, vehicles: DataFrame,
                       F.sum(F.when(F.col("status").isin(list(IDLE_STATUSES)), secs)).alias("_i"),
                       F.sum(F.when(F.col("status").isin(list(OPS_STATUSES)), secs)).alias("_o"))
                  .where(F.col("_t") > 0))
-    per_month = per_month.join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id")
+    per_month = per_month.join(listed_vehicles(vehicles, statuses), "vehicle_id")
     return (per_month.groupBy("vehicle_id")
             .agg(F.count(F.lit(1)).alias("months"), F.avg(_share("_r")).alias("rent_share"),
                  F.avg(_share("_i")).alias("idle_share"), F.avg(_share("_o")).alias("ops_share")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from motorpool.operators.cleaning import qualify_columns, trim_column_names
-from motorpool.operators.joins import checked_broadcast
 
 AUDIT = ("created_at", "updated_at", "deleted_at")
 
@@ -30,6 +29,5 @@ def enrich_history(history: DataFrame, vehicles: DataFrame, locations: DataFrame
     h = qualify_columns(trim_column_names(history), "vehicle_history",
                         ("status", "start_time", "end_time") + AUDIT, {"id": "history_id"})
     loc = qualify_columns(trim_column_names(locations), "location", AUDIT)
-    joined = (h.join(checked_broadcast(v), "vehicle_id", "left")
-              .join(checked_broadcast(loc), "location_id", "left"))
+    joined = h.join(v, "vehicle_id", "left").join(loc, "location_id", "left")
     return joined.select(*ENRICHED_COLUMNS)

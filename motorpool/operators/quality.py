@@ -1,9 +1,8 @@
 """Data-quality checks: quarantine splits, daily quality counts and reference audits.
 
-Checks against the vehicle and location tables use their id sets, broadcast
-when their size is proven small. Where the check only needs counts, history is
-pre-aggregated by the join keys first so that the join sees one row per
-(day, vehicle, location) instead of one per interval.
+Checks against the vehicle and location tables join their id sets alone, which Spark
+broadcasts while they are small. Audits of missing references sum history by the join
+key first, so that the join sees one row for each key.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import day_of, micros_between
-from motorpool.operators.joins import checked_broadcast, fits_broadcast
 from motorpool.vocabulary import LISTED_STATUSES
 
 DAY_MICROS = 86_400_000_000
@@ -66,7 +64,7 @@ def quarantine_history(history: DataFrame, vehicles: DataFrame,
                        statuses: Sequence[str] = LISTED_STATUSES):
     """Split history into valid rows and rows with the first rule each breaks."""
     cols = history.columns
-    known = checked_broadcast(known_ids(vehicles, "vehicle_id", "_known_vehicle"))
+    known = known_ids(vehicles, "vehicle_id", "_known_vehicle")
     flagged = history.join(known, "vehicle_id", "left")
     return split_by_rules(flagged, history_rules(F.col("_known_vehicle"), statuses), cols)
 
@@ -98,32 +96,13 @@ def history_quality_daily(history: DataFrame, vehicles: DataFrame, locations: Da
     }
     known_v = known_ids(vehicles, "vehicle_id", "_kv")
     known_l = known_ids(locations, "location_id", "_kl")
-    totals = ["total_rows"] + list(flags)
-    if fits_broadcast(known_v) and fits_broadcast(known_l):
-        # Small reference sets: flag each row by broadcast lookup, one aggregation.
-        rows = (history.join(F.broadcast(known_v), "vehicle_id", "left")
-                .join(F.broadcast(known_l), "location_id", "left"))
-        return rows.groupBy(day_of("created_at").alias("created_date")).agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            *[F.count(F.when(cond, F.lit(1))).alias(name)
-              for name, cond in list(flags.items())[:3]],
-            F.count(F.when(F.col("_kv").isNull(), F.lit(1))).alias("orphan_rows"),
-            F.count(F.when(F.col("_kl").isNull(), F.lit(1))).alias("unknown_location_rows"),
-            *[F.count(F.when(cond, F.lit(1))).alias(name)
-              for name, cond in list(flags.items())[3:]])
-    # Large reference sets: count per (day, vehicle, location) first, then join.
-    counted = [F.count(F.lit(1)).alias("total_rows")] + [
-        F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in flags.items()]
-    pre = (history.groupBy(day_of("created_at").alias("created_date"), "vehicle_id", "location_id")
-           .agg(*counted))
-    joined = pre.join(known_v, "vehicle_id", "left").join(known_l, "location_id", "left")
-    out = joined.groupBy("created_date").agg(
-        *[F.sum(name).alias(name) for name in totals[:4]],
-        F.sum(F.when(F.col("_kv").isNull(), F.col("total_rows")).otherwise(0)).alias("orphan_rows"),
-        F.sum(F.when(F.col("_kl").isNull(), F.col("total_rows")).otherwise(0))
-        .alias("unknown_location_rows"),
-        *[F.sum(name).alias(name) for name in totals[4:]])
-    return out
+    rows = history.join(known_v, "vehicle_id", "left").join(known_l, "location_id", "left")
+    counted = [F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in flags.items()]
+    return rows.groupBy(day_of("created_at").alias("created_date")).agg(
+        F.count(F.lit(1)).alias("total_rows"), *counted[:3],
+        F.count(F.when(F.col("_kv").isNull(), F.lit(1))).alias("orphan_rows"),
+        F.count(F.when(F.col("_kl").isNull(), F.lit(1))).alias("unknown_location_rows"),
+        *counted[3:])
 
 
 def orphan_vehicles(history: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -131,14 +110,13 @@ def orphan_vehicles(history: DataFrame, vehicles: DataFrame) -> DataFrame:
     pre = history.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"))
-    return pre.join(checked_broadcast(vehicles.select("vehicle_id")), "vehicle_id", "left_anti")
+    return pre.join(vehicles.select("vehicle_id"), "vehicle_id", "left_anti")
 
 
 def unmatched_locations(history: DataFrame, locations: DataFrame) -> DataFrame:
     """History location ids (NULL included) that match no location row."""
     pairs = history.groupBy("location_id", "vehicle_id").agg(F.count(F.lit(1)).alias("_n"))
-    missing = pairs.join(checked_broadcast(locations.select("location_id")), "location_id",
-                         "left_anti")
+    missing = pairs.join(locations.select("location_id"), "location_id", "left_anti")
     return missing.groupBy("location_id").agg(F.sum("_n").alias("row_count"),
                                               F.count("vehicle_id").alias("vehicle_count"))
 

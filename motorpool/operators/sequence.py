@@ -5,14 +5,14 @@ does not hold when one vehicle carries a large share of the history. Here the
 rows of each *hot* key (more than ``rows_per_chunk`` rows) are cut into chunks of
 consecutive time that hold about ``rows_per_chunk`` rows each:
 
-1. One aggregation finds the hot keys with their row count and time range. Their
-   number is at most ``rows / rows_per_chunk``; when it is within
-   ``max_hot_keys`` they are broadcast, else joined by shuffle.
+1. One aggregation finds the hot keys. Their rows are counted per hour, and the running
+   count tells at which hour each chunk starts, so one stray timestamp does not stretch
+   a chunk. An hour is never cut.
 2. The window runs per (key, chunk), so no task sorts more than about a chunk.
 3. A summary of each hot chunk, read off its first and last windowed rows (last
    and first values, totals, last non-NULL value), goes through a window per key
-   over chunks - a handful of rows per key - and is broadcast back to carry values
-   across chunk borders.
+   over chunks - a handful of rows per key - and is joined back, on the partitioning the
+   window left, to carry values across chunk borders.
 
 Keys below the threshold form a single chunk and skip the border step.
 """
@@ -25,60 +25,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from motorpool.session import stored
+
 ROWS_PER_CHUNK = 200_000
-MAX_HOT_KEYS = 200_000
-MAX_BORDER_ROWS = 2_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
-def _time_value(df: DataFrame, time_col: str) -> Column:
+def _time_bucket(df: DataFrame, time_col: str) -> Column:
+    """The hour of a timestamp, counted from 1970; other types are their own bucket."""
     if isinstance(df.schema[time_col].dataType, TimestampType):
-        return F.unix_micros(F.col(time_col))
+        return F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_HOUR)).cast("long")
     return F.col(time_col).cast("long")
 
 
 def assign_chunks(df: DataFrame, key: str, time_col: str,
                   rows_per_chunk: int = ROWS_PER_CHUNK,
-                  max_hot_keys: int = MAX_HOT_KEYS,
-                  stats_from: DataFrame | None = None) -> tuple[DataFrame, int | None]:
+                  stats_from: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
-    Also returns an upper bound on the number of hot chunks, or None when the hot
-    keys were too many to collect. ``stats_from`` may name a cheaper table whose
-    rows per key and time range contain those of ``df`` (for example the raw table
-    ``df`` was reduced from); only the balance of chunks depends on it.
+    Also returns whether any key was split. ``stats_from`` may name a cheaper table whose
+    rows per key and time contain those of ``df`` (for example the raw table ``df`` was
+    reduced from); only the balance of chunks depends on it.
     """
-    spark = df.sparkSession
-    t = _time_value(df, time_col)
     source = df if stats_from is None else stats_from
-    ts = _time_value(source, time_col)
-    stats = (source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"),
-                                     F.max(ts).alias("_t1"))
-             .where(F.col("_n") > rows_per_chunk))
-    hot_rows = stats.limit(max_hot_keys + 1).collect()
-    if not hot_rows:
-        return df.withColumns({"_chunk": F.lit(0).cast("long"), "_hot": F.lit(False)}), 0
-    if len(hot_rows) <= max_hot_keys:
-        hot = F.broadcast(spark.createDataFrame(hot_rows, stats.schema))
-        bound = sum(r["_n"] // rows_per_chunk + 2 for r in hot_rows)
-    else:
-        hot, bound = stats, None
-    width = F.greatest(F.lit(1.0), F.ceil(
-        (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double") / F.col("_n")
-        * F.lit(float(rows_per_chunk))))
-    chunk = F.greatest(F.coalesce(F.floor((t - F.col("_t0")) / width), F.lit(0)),
-                       F.lit(0)).cast("long")
-    out = (df.join(hot.select(key, "_t0", "_t1", "_n"), key, "left")
-           .withColumn("_chunk", chunk)
-           .withColumn("_hot", F.col("_t0").isNotNull())
-           .drop("_t0", "_t1", "_n"))
-    return out, bound
+    hot = stored(source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                 .where(F.col("_n") > rows_per_chunk).select(key), "hot-keys")
+    if hot.isEmpty():
+        return df.withColumns({"_chunk": F.lit(0).cast("long"), "_hot": F.lit(False)}), False
+    counts = (source.select(key, _time_bucket(source, time_col).alias("_bucket")).join(hot, key)
+              .groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n")))
+    before = (Window.partitionBy(key).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    cuts = (counts.withColumn("_chunk", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                                / F.lit(rows_per_chunk)))
+            .groupBy(key, "_chunk").agg(F.min("_bucket").alias("_start"))
+            .groupBy(key).agg(F.collect_list("_start").alias("_starts")))
+    bucket = _time_bucket(df, time_col)
+    begun = F.size(F.filter("_starts", lambda start: start <= bucket))
+    out = (df.join(stored(cuts, "chunk-starts"), key, "left")
+           .withColumn("_hot", F.col("_starts").isNotNull())
+           .withColumn("_chunk", F.when(F.col("_hot"), begun).otherwise(0).cast("long"))
+           .drop("_starts"))
+    return out, True
 
 
 def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
                  prev: Sequence[str] = (), following: Sequence[str] = (),
                  running: Sequence[str] = (), carry: Sequence[str] = (),
                  rows_per_chunk: int = ROWS_PER_CHUNK,
-                 max_hot_keys: int = MAX_HOT_KEYS,
                  stats_from: DataFrame | None = None) -> DataFrame:
     """Per ``key`` in ``order`` (first column is the time; the whole order must be unique)
     add:
@@ -88,7 +82,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     * ``run_<c>``   - running total of ``c`` up to and including the row (NULL adds 0)
     * ``carry_<c>`` - the last non-NULL ``c`` up to and including the row
     """
-    chunked, bound = assign_chunks(df, key, order[0], rows_per_chunk, max_hot_keys, stats_from)
+    chunked, split = assign_chunks(df, key, order[0], rows_per_chunk, stats_from)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {"_is_first": F.row_number().over(w) == 1,
@@ -100,7 +94,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     scanned = chunked.withColumns(cols)
     internal = ["_chunk", "_hot", "_is_first", "_is_last", "_prev_row", "_next_row"]
     internal += [f"_off_{c}" for c in running] + [f"_cin_{c}" for c in carry]
-    if bound == 0:
+    if not split:
         return scanned.drop(*[c for c in internal if c in scanned.columns])
 
     # Border summary from the windowed rows themselves (each chunk's first and last
@@ -129,10 +123,6 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     border += [F.last(f"_lnn_{c}", ignorenulls=True).over(before).alias(f"_cin_{c}")
                for c in carry]
     borders = summary.select(*border)
-    # One row per hot chunk: broadcast on the bound from the hot-key statistics.
-    if bound is not None and bound <= MAX_BORDER_ROWS:
-        borders = F.broadcast(borders)
-
     joined = scanned.join(borders, [key, "_chunk"], "left")
     fixed = {}
     fixed.update({f"prev_{c}": F.when(F.col("_is_first") & F.col("_hot"), F.col("_prev_row")[c])

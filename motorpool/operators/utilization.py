@@ -4,11 +4,9 @@ Durations are whole epoch seconds (``end - start`` after flooring each bound to
 its second) and are summed as integers, so totals are exact and independent of
 how rows are partitioned; hours are derived once at the end.
 
-Scale: dimensions are joined by broadcast only when a bounded count proves them
-small. Otherwise history is first pre-aggregated per day, vehicle and interval
-location (partial + final hash aggregation, which absorbs hot vehicles and hub
-locations), and only that much smaller table is joined by shuffle and
-re-aggregated by the report's name keys.
+Scale: each report joins the few vehicle and location columns it needs and then
+aggregates once. Spark broadcasts these tables while they are small by bytes; beyond
+that it shuffles both sides and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from motorpool.functions.numbers import (
 from motorpool.functions.timing import (
     MICROS_PER_HOUR, SECONDS_PER_HOUR, day_of, month_start, whole_seconds_between,
 )
-from motorpool.operators.joins import checked_broadcast, fits_broadcast
 from motorpool.vocabulary import (
     DRIVE_STATUSES, IDLE_STATUSES, LISTED_STATUSES, OPS_STATUSES, RATIO_GROUPS,
     RENT_STATUSES, REPORT_COLUMNS, REPORT_KEYS, STATUS_HOURS_COLUMNS,
@@ -73,13 +70,6 @@ def listed_vehicles(vehicles: DataFrame, statuses: Sequence[str] = LISTED_STATUS
     return vehicles.where(F.col("status").isin(list(statuses))).select(*columns)
 
 
-def small_listed_vehicles(vehicles: DataFrame, statuses: Sequence[str] = LISTED_STATUSES,
-                          columns: Sequence[str] = ("vehicle_id",)) -> DataFrame | None:
-    """The listed vehicles with a broadcast hint when proven small, else None."""
-    veh = listed_vehicles(vehicles, statuses, columns)
-    return F.broadcast(veh) if fits_broadcast(veh) else None
-
-
 def finish_utilization(sums: DataFrame, keys: Sequence[str] = REPORT_KEYS,
                        status_columns=STATUS_HOURS_COLUMNS, ratio_groups=RATIO_GROUPS,
                        decimals: int = 0) -> DataFrame:
@@ -109,28 +99,14 @@ def daily_utilization(history: DataFrame, vehicles: DataFrame, locations: DataFr
     location name. Only vehicles whose current status is listed take part, so
     history without a vehicle drops out; repeated, deleted, overlapping and
     negative intervals all count.
-
-    When the listed vehicles and the locations are proven small they are broadcast
-    and joined row by row, leaving one aggregation shuffle. Otherwise history is
-    first summed per (day, vehicle, location) so that the shuffle join sees one row
-    per group, then summed again by the report's name keys.
     """
     secs = whole_seconds_between("start_time", "end_time")
     veh = listed_vehicles(vehicles, statuses, ("vehicle_id", "vehicle_name", "license_plate_number"))
-    loc = checked_broadcast(locations.select("location_id", "location_name"))
-    if fits_broadcast(veh):
-        rows = (history.join(F.broadcast(veh), "vehicle_id").join(loc, "location_id", "left")
-                .select(day_of("created_at").alias("created_date"), "vehicle_id", "vehicle_name",
-                        "license_plate_number", "location_name", "status", secs.alias("_secs")))
-        sums = rows.groupBy(*REPORT_KEYS).agg(*status_second_sums(F.col("status"), F.col("_secs")))
-        return finish_utilization(sums)
-    pre = (history
-           .select(day_of("created_at").alias("created_date"), "vehicle_id", "location_id",
-                   "status", secs.alias("_secs"))
-           .groupBy("created_date", "vehicle_id", "location_id")
-           .agg(*status_second_sums(F.col("status"), F.col("_secs"))))
-    joined = pre.join(veh, "vehicle_id").join(loc, "location_id", "left")
-    sums = joined.groupBy(*REPORT_KEYS).agg(*[F.sum(c).alias(c) for c in _second_columns()])
+    loc = locations.select("location_id", "location_name")
+    rows = (history.join(veh, "vehicle_id").join(loc, "location_id", "left")
+            .select(day_of("created_at").alias("created_date"), "vehicle_id", "vehicle_name",
+                    "license_plate_number", "location_name", "status", secs.alias("_secs")))
+    sums = rows.groupBy(*REPORT_KEYS).agg(*status_second_sums(F.col("status"), F.col("_secs")))
     return finish_utilization(sums)
 
 
@@ -150,16 +126,8 @@ def status_hours_long(history: DataFrame, vehicles: DataFrame,
     """Hours and row count per day, vehicle and history status exactly as written."""
     secs = whole_seconds_between("start_time", "end_time")
     keys = [day_of("created_at").alias("created_date"), "vehicle_id", "status"]
-    small = small_listed_vehicles(vehicles, statuses)
-    if small is not None:
-        sums = (history.join(small, "vehicle_id").groupBy(*keys)
-                .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("rows")))
-    else:
-        pre = (history.groupBy(*keys)
-               .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("_rows")))
-        sums = (pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
-                .groupBy("created_date", "vehicle_id", "status")
-                .agg(F.sum("_secs").alias("_secs"), F.sum("_rows").alias("rows")))
+    sums = (history.join(listed_vehicles(vehicles, statuses), "vehicle_id").groupBy(*keys)
+            .agg(F.sum(secs).alias("_secs"), F.count(F.lit(1)).alias("rows")))
     return sums.select("created_date", "vehicle_id", "status",
                        (F.coalesce(F.col("_secs"), F.lit(0)) / F.lit(float(SECONDS_PER_HOUR)))
                        .alias("hours"), "rows")
@@ -187,22 +155,11 @@ def utilization_by_location_day(history: DataFrame, vehicles: DataFrame, locatio
     day = day_of("created_at")
     if period is not None:
         day = F.to_date(F.date_trunc(period, day))
-    loc = checked_broadcast(locations.select("location_id", "location_name"))
-    sum_cols = ["_g_total"] + [f"_g_{n}" for n, _ in GROUP_COLUMNS]
-    small = small_listed_vehicles(vehicles, statuses)
-    if small is not None:
-        rows = history.join(small, "vehicle_id").join(loc, "location_id", "left")
-        agg = rows.groupBy(day.alias("created_date"), "location_name").agg(
-            *group_second_sums(F.col("status"), secs),
-            F.countDistinct("vehicle_id").alias("vehicles"))
-    else:
-        pre = (history.groupBy(day.alias("created_date"), "vehicle_id", "location_id")
-               .agg(*group_second_sums(F.col("status"), secs)))
-        joined = (pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
-                  .join(loc, "location_id", "left"))
-        agg = joined.groupBy("created_date", "location_name").agg(
-            *[F.sum(c).alias(c) for c in sum_cols],
-            F.countDistinct("vehicle_id").alias("vehicles"))
+    rows = (history.join(listed_vehicles(vehicles, statuses), "vehicle_id")
+            .join(locations.select("location_id", "location_name"), "location_id", "left"))
+    agg = rows.groupBy(day.alias("created_date"), "location_name").agg(
+        *group_second_sums(F.col("status"), secs),
+        F.countDistinct("vehicle_id").alias("vehicles"))
     return agg.select(F.col("created_date").alias(period_col), "location_name", *_group_hours(),
                       "vehicles").select(
         period_col, "location_name", "total_hours", "rent_hours", "idle_hours",
@@ -214,13 +171,7 @@ def _monthly_rent(history: DataFrame, vehicles: DataFrame, statuses: Sequence[st
     keys = ["vehicle_id", month_start("created_at").alias("month_start")]
     aggs = [F.sum(secs).alias("_total"),
             F.sum(F.when(F.col("status").isin(list(RENT_STATUSES)), secs)).alias("_rent")]
-    small = small_listed_vehicles(vehicles, statuses)
-    if small is not None:
-        return history.join(small, "vehicle_id").groupBy(*keys).agg(*aggs)
-    pre = history.groupBy(*keys).agg(*aggs)
-    joined = pre.join(listed_vehicles(vehicles, statuses), "vehicle_id")
-    return (joined.groupBy("vehicle_id", "month_start")
-            .agg(F.sum("_total").alias("_total"), F.sum("_rent").alias("_rent")))
+    return history.join(listed_vehicles(vehicles, statuses), "vehicle_id").groupBy(*keys).agg(*aggs)
 
 
 def utilization_monthly_by_vehicle(history: DataFrame, vehicles: DataFrame,
@@ -247,13 +198,8 @@ def top_vehicles_by_rent_hours(history: DataFrame, vehicles: DataFrame, k: int =
     rented = (history.where(F.col("status").isin(list(RENT_STATUSES)))
               .where(F.col("created_at").isNotNull()))
     keys = [month_start("created_at").alias("month_start"), "vehicle_id"]
-    small = small_listed_vehicles(vehicles, statuses)
-    if small is not None:
-        rent = rented.join(small, "vehicle_id").groupBy(*keys).agg(F.sum(secs).alias("_rent"))
-    else:
-        rent = (rented.groupBy(*keys).agg(F.sum(secs).alias("_rent"))
-                .join(listed_vehicles(vehicles, statuses), "vehicle_id")
-                .groupBy("month_start", "vehicle_id").agg(F.sum("_rent").alias("_rent")))
+    rent = (rented.join(listed_vehicles(vehicles, statuses), "vehicle_id").groupBy(*keys)
+            .agg(F.sum(secs).alias("_rent")))
     rent = rent.where(F.col("_rent").isNotNull())
     w = Window.partitionBy("month_start").orderBy(F.col("_rent").desc(), F.col("vehicle_id").asc())
     return (rent.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -269,7 +215,7 @@ def utilization_split_at_midnight(history: DataFrame, vehicles: DataFrame,
     shuffle) with its exact overlap in microseconds, then summed per day.
     """
     valid = (history.where(F.col("end_time").isNotNull() & (F.col("end_time") > F.col("start_time")))
-             .join(checked_broadcast(listed_vehicles(vehicles, statuses)), "vehicle_id"))
+             .join(listed_vehicles(vehicles, statuses), "vehicle_id"))
     last_day = F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
     days = valid.select(
         "vehicle_id", "status", "start_time", "end_time",

@@ -20,9 +20,9 @@ def streaming_daily_utilization(spark: SparkSession, source_dir: str) -> DataFra
     root = fresh_folder(spark, "stream-utilization")
     for _ in range(2):  # the second start resumes from the checkpoint
         reports.maintain_utilization(table_stream(spark, source_dir, "vehicle_history"),
-                                     vehicles(spark, source_dir), locations(spark, source_dir),
                                      f"{root}/totals", f"{root}/checkpoint")
-    return reports.utilization_report_from_totals(spark, f"{root}/totals")
+    return reports.utilization_report_from_totals(
+        spark, f"{root}/totals", vehicles(spark, source_dir), locations(spark, source_dir))
 
 
 def streaming_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

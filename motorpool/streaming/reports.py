@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from motorpool.functions.numbers import MONEY_SUM_TYPE
 from motorpool.functions.timing import day_of, month_start, whole_seconds_between
 from motorpool.operators.growth import growth_from_totals
-from motorpool.operators.joins import checked_broadcast
 from motorpool.operators.utilization import (
     finish_utilization, listed_vehicles, status_second_sums,
 )
@@ -26,6 +25,8 @@ from motorpool.sources.files import path_exists, read_parquet, write_parquet
 from motorpool.streaming.sources import run_to_end
 from motorpool.vocabulary import REPORT_COLUMNS, REPORT_KEYS
 
+TOTALS_KEYS = ("created_date", "vehicle_id", "location_id")
+
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -52,35 +53,34 @@ def upsert_totals(spark: SparkSession, changed: DataFrame, store: str, keys,
                   only_touched_partitions=bool(partition_col))
 
 
-def utilization_totals_stream(history_stream: DataFrame, vehicles: DataFrame,
-                              locations: DataFrame) -> DataFrame:
-    """Running second totals per report key over a history stream."""
-    veh = checked_broadcast(listed_vehicles(
-        vehicles, columns=("vehicle_id", "vehicle_name", "license_plate_number")))
-    loc = checked_broadcast(locations.select("location_id", "location_name"))
-    rows = (history_stream.join(veh, "vehicle_id").join(loc, "location_id", "left")
-            .withColumn("created_date", day_of("created_at")))
-    secs = whole_seconds_between("start_time", "end_time")
-    return rows.groupBy(*REPORT_KEYS).agg(*status_second_sums(F.col("status"), secs))
-
+def maintain_utilization(history_stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Run the utilization stream over all available files, updating the stored totals.
 
-def maintain_utilization(history_stream: DataFrame, vehicles: DataFrame, locations: DataFrame,
-                         store: str, checkpoint: str) -> None:
-    """Run the utilization stream over all available files, updating the stored totals."""
+    Totals are kept by day, vehicle id and location id, for all vehicles, so that they stay
+    right when a vehicle's status or a name changes later.
+    """
     spark = history_stream.sparkSession
-    totals = utilization_totals_stream(history_stream, vehicles, locations)
+    secs = whole_seconds_between("start_time", "end_time")
+    totals = (history_stream.groupBy(day_of("created_at").alias("created_date"), *TOTALS_KEYS[1:])
+              .agg(*status_second_sums(F.col("status"), secs)))
 
     def apply(batch: DataFrame, _epoch: int) -> None:
         monthly = batch.withColumn("report_month", F.trunc("created_date", "month"))
-        upsert_totals(spark, monthly, store, REPORT_KEYS, "report_month")
+        upsert_totals(spark, monthly, store, TOTALS_KEYS, "report_month")
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
-def utilization_report_from_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The daily report from the stored second totals."""
-    return finish_utilization(read_parquet(spark, store).drop("report_month")).select(
-        *REPORT_COLUMNS)
+def utilization_report_from_totals(spark: SparkSession, store: str, vehicles: DataFrame,
+                                   locations: DataFrame) -> DataFrame:
+    """The daily report from the stored second totals and the vehicles as they are now."""
+    totals = read_parquet(spark, store).drop("report_month")
+    veh = listed_vehicles(vehicles, columns=("vehicle_id", "vehicle_name", "license_plate_number"))
+    named = totals.join(veh, "vehicle_id").join(locations.select("location_id", "location_name"),
+                                                "location_id", "left")
+    sums = named.groupBy(*REPORT_KEYS).agg(
+        *[F.sum(c).alias(c) for c in totals.columns if c not in TOTALS_KEYS])
+    return finish_utilization(sums).select(*REPORT_COLUMNS)
 
 
 def maintain_monthly_revenue(sales_stream: DataFrame, store: str, checkpoint: str) -> None:

@@ -1,4 +1,4 @@
-"""Small helpers: batch splits, checked broadcasts, parse spreading, version numbering."""
+"""Small helpers: batch splits, parse spreading, version numbering."""
 
 import datetime as dt
 import os
@@ -6,7 +6,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from motorpool.operators.joins import checked_broadcast, fits_broadcast
 from motorpool.plans.incremental import _batches
 from motorpool.sources.files import current_version, publish_version
 from motorpool.sources.pages import spread_for_parsing
@@ -28,15 +27,6 @@ def test_batches_cover_every_row_once(spark):
     assert sorted(r.id for r in df.where(first).collect()) == [0, 1]  # NULL arrives first
 
 
-def test_broadcast_only_within_the_bound(spark):
-    small = spark.range(10)
-    assert fits_broadcast(small, 10) and not fits_broadcast(small, 9)
-    hinted = checked_broadcast(small, 10).join(spark.range(100), "id")
-    plain = checked_broadcast(small, 9).join(spark.range(100), "id")
-    assert "ResolvedHint (strategy=broadcast)" in hinted._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in plain._jdf.queryExecution().analyzed().toString()
-
-
 def test_parse_spreading_leaves_split_tables_alone(spark):
     many = spark.range(0, 1000, 1, 32).withColumn("html", F.lit("<p>x</p>"))
     assert spread_for_parsing(many).rdd.getNumPartitions() == 32

@@ -141,14 +141,16 @@ def test_streaming_utilization_restarts_without_loss(spark, odd_dir):
     use_utc(spark)
     src, root = _scratch(), _scratch()
     parts = _split_table(odd_dir, "vehicle_history", 3, _scratch())
-    args = (vehicles(spark, odd_dir), locations(spark, odd_dir), f"{root}/totals",
-            f"{root}/cp")
+    args = (f"{root}/totals", f"{root}/cp")
     for part in parts:  # each file lands, then the query is restarted
         os.link(part, os.path.join(src, os.path.basename(part)))
         reports.maintain_utilization(table_stream(spark, src, "vehicle_history"), *args)
     reports.maintain_utilization(table_stream(spark, src, "vehicle_history"), *args)
-    got = reports.utilization_report_from_totals(spark, f"{root}/totals")
+    veh, loc = vehicles(spark, odd_dir), locations(spark, odd_dir)
+    got = reports.utilization_report_from_totals(spark, f"{root}/totals", veh, loc)
     assert rows(got) == rows(_report(spark, odd_dir))
+    sold = veh.withColumn("status", F.lit("SOLD"))  # the report follows the vehicles as they are now
+    assert reports.utilization_report_from_totals(spark, f"{root}/totals", sold, loc).isEmpty()
 
 
 def test_streaming_revenue_and_dedup_restart(spark, odd_dir):

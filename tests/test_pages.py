@@ -159,6 +159,17 @@ def test_ddl_names(spark):
                     (2, 2, "lower"), (2, 3, "a_b"), (2, 4, "int"), (4, 0, "montant_ttc")]
 
 
+def test_table_schema(spark):
+    # Made-up schema statements for the test.
+    texts = [(1, "create table\n sales (Id int primary key, Paid decimal (10, 2) not null,\n x, "
+                 "check (x in (1, 2)), Unique(Id), day Date)"),
+             (2, "CREATE TABLE cut (a INT, b DECIMAL(3"), (3, None), (4, "no statement"), (5, "")]
+    found = ddl.table_schema(spark.createDataFrame(texts, "page_id bigint, text string"))
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [
+        (1, 0, "sales", "Id", "INT"), (1, 1, "sales", "Paid", "DECIMAL(10,2)"),
+        (1, 2, "sales", "x", None), (1, 3, "sales", "day", "DATE")]
+
+
 def test_fixed_title_rows(spark):
     # Made-up page for the test: the second data row has only its first cell filled.
     html = ("<table class='fleet-table'><tbody><tr><td>Vehicles</td></tr>"

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from frames import rows
-from motorpool.operators.sequence import ordered_scan
+from motorpool.operators.sequence import assign_chunks, ordered_scan
 
 
 def _events(spark, n=400, seed=3):
@@ -45,11 +45,9 @@ def test_scan_without_hot_keys_equals_single_window(spark):
     assert rows(got) == rows(_brute(df))
 
 
-def test_chunks_bound_rows_per_window(spark):
-    from motorpool.operators.sequence import assign_chunks
-
+def test_chunks_stay_near_their_size_despite_a_stray_time(spark):
     df = _events(spark, n=500, seed=5)
-    chunked, bound = assign_chunks(df, "k", "t", rows_per_chunk=20)
+    stray = spark.createDataFrame([(1, dt.datetime(1970, 1, 1), 500, 3)], df.schema)
+    chunked, split = assign_chunks(df.unionByName(stray), "k", "t", rows_per_chunk=20)
     biggest = chunked.groupBy("k", "_chunk").count().agg(F.max("count")).first()[0]
-    assert biggest < 80
-    assert bound is not None and bound >= chunked.where("_hot").select("k", "_chunk").distinct().count()
+    assert split and biggest <= 40
