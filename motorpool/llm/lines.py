@@ -83,9 +83,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         "row", "l.*", F.struct(F.coalesce("row.doc_id", F.lit(LAST)).alias("doc"), F.col("l.line").alias("line")).alias("place"))
     lines = stored(lines, "line-hashes")
     firsts = stored(lines.groupBy("same").agg(F.min(F.struct("place", "row", "halves")).alias("f")).select("same", "f.*"), "different-lines")
-    half = firsts.select("same", "place", "row", F.explode(F.array_distinct("halves")).alias("half"))
+    half = firsts.select("same", F.explode(F.array_distinct("halves")).alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    suspects = half.join(shared, "half").select("same", "place", "row").distinct()
+    suspects = firsts.select("same", "place", "row").join(half.join(shared, "half").select("same").distinct(), "same")
     asked = stored(suspects.groupBy("row").agg(F.collect_list(F.struct("same", "place")).alias("lines")), "lines-that-share-a-half")
 
     @F.arrow_udf("array<struct<words: string, variants: array<bigint>>>")
