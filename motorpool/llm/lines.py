@@ -82,7 +82,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     lines = rows.select("row", F.explode(hashed("text")).alias("l")).select(
         "row", "l.*", F.struct(F.coalesce("row.doc_id", F.lit(LAST)).alias("doc"), F.col("l.line").alias("line")).alias("place"))
     lines = stored(lines, "line-hashes")
-    firsts = stored(lines.groupBy("same").agg(F.min(F.struct("place", "row", "halves")).alias("f")).select("same", "f.*"), "different-lines")
+    firsts = stored(lines.groupBy("same").agg(F.min(F.struct("place", "row", "halves")).alias("f"), F.count("*").alias("n")).select("same", "f.*", "n"), "different-lines")
     half = firsts.select("same", F.explode(F.array_distinct("halves")).alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = firsts.select("same", "place", "row").join(half.join(shared, "half").select("same").distinct(), "same")
@@ -108,9 +108,10 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     def verified(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([a_word_apart(x.split(" "), y.split(" ")) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    late = pairs.where(verified("words", "other_words")).select("same", F.lit(True).alias("late"))
-    known = firsts.select("same", F.col("place").alias("first")).join(late, "same", "left")
-    gone = lines.select("row", "same", "place", "line").join(known, "same").where((F.col("place") > F.col("first")) | F.col("late"))
+    # A line with an earlier neighbour goes wherever it stands, others go after their first place.
+    late = pairs.where(verified("words", "other_words")).select("same", F.lit(None).cast(firsts.schema["place"].dataType).alias("first"))
+    known = firsts.where("n > 1").select("same", F.col("place").alias("first")).unionByName(late)
+    gone = lines.select("row", "same", "place", "line").join(known, "same").where(F.col("first").isNull() | (F.col("place") > F.col("first")))
     return gone.groupBy("row").agg(F.collect_set("line").alias("removed"))
 
 
@@ -120,12 +121,13 @@ def earliest_neighbours(emits: DataFrame) -> DataFrame:
     Matches are at the same place, or of a whole line with a shortened one. They are minima
     over all lines with a hash, so no pairs are made however many share it.
     """
-    line = F.struct("place", "same")
-    by_place = emits.groupBy("hash", "at").agg(F.min(line).alias("first"), F.count("*").alias("n"))
-    by_hash = by_place.groupBy("hash").agg(F.sum("n").alias("n"), F.collect_list(F.when(F.col("at") == 0, F.col("first"))).alias("whole"),
-                                           F.min(F.when(F.col("at") > 0, F.col("first"))).alias("shortened")).where("n > 1").drop("n")
-    met = emits.join(by_hash, "hash").join(by_place.drop("n"), ["hash", "at"])
-    best = F.when(F.col("at") == 0, F.col("shortened")).otherwise(F.least("first", F.get("whole", F.lit(0))))
+    line, whole = F.struct("place", "same"), F.col("at") == 0
+    by_hash = emits.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.when(whole, line)).alias("whole"),
+                                        F.min(F.when(~whole, line)).alias("shortened")).where("n > 1").drop("n")
+    shared = stored(emits.join(by_hash, "hash"), "shared-variants")
+    by_place = shared.groupBy("hash", "at").agg(F.min(line).alias("first"))
+    met = shared.join(by_place, ["hash", "at"])
+    best = F.when(F.col("at") == 0, F.col("shortened")).otherwise(F.least("first", "whole"))
     met = met.select("same", "place", best.alias("best")).where(F.col("best.place") < F.col("place"))
     return met.groupBy("same").agg(F.min("best").alias("best")).select("same", F.col("best.same").alias("other"))
 
