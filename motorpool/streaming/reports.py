@@ -2,9 +2,9 @@
 
 The aggregation state holds exact running sums per report key (integer seconds,
 decimal money). In update mode each micro-batch emits the new totals of the keys
-it changed; ``foreachBatch`` writes them over the stored totals, rewriting only
-the month partitions that hold an affected report day. Writing totals rather than increments makes a
-re-executed batch harmless.
+it changed; ``foreachBatch`` merges them into the stored totals. Utilization rewrites
+only the months that hold an affected day; the few revenue totals are written as a new
+version. Writing totals rather than increments makes a re-executed batch harmless.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from motorpool.functions.numbers import MONEY_SUM_TYPE
 from motorpool.functions.timing import day_of, month_start, whole_seconds_between
@@ -21,7 +22,9 @@ from motorpool.operators.utilization import (
     finish_utilization, listed_vehicles, status_second_sums,
 )
 from motorpool.session import cut_lineage
-from motorpool.sources.files import path_exists, read_parquet, write_parquet
+from motorpool.sources.files import (
+    path_exists, publish_version, read_current, read_parquet, write_parquet,
+)
 from motorpool.streaming.sources import run_to_end
 from motorpool.vocabulary import REPORT_COLUMNS, REPORT_KEYS
 
@@ -33,24 +36,21 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
 
 
 def upsert_totals(spark: SparkSession, changed: DataFrame, store: str, keys,
-                  partition_col: str | None) -> None:
+                  partition_col: str) -> None:
     """Overwrite the stored totals of ``changed`` keys, leaving other keys as they are.
 
-    With ``partition_col`` only the partitions the change touches are rewritten.
+    Only the partitions the change touches are rewritten.
     """
     if path_exists(spark, store):
         existing = read_parquet(spark, store, changed.schema, changed.columns)
-        if partition_col:
-            parts = changed.select(partition_col).distinct()
-            existing = existing.join(F.broadcast(parts),
-                                     _null_safe_keys(existing, parts, [partition_col]),
-                                     "left_semi")
+        parts = changed.select(partition_col).distinct()
+        existing = existing.join(F.broadcast(parts),
+                                 _null_safe_keys(existing, parts, [partition_col]), "left_semi")
         kept = existing.join(changed, _null_safe_keys(existing, changed, keys), "left_anti")
         merged = cut_lineage(kept.unionByName(changed))
     else:
         merged = changed
-    write_parquet(merged, store, partition_by=[partition_col] if partition_col else (),
-                  only_touched_partitions=bool(partition_col))
+    write_parquet(merged, store, partition_by=[partition_col], only_touched_partitions=True)
 
 
 def maintain_utilization(history_stream: DataFrame, store: str, checkpoint: str) -> None:
@@ -90,13 +90,17 @@ def maintain_monthly_revenue(sales_stream: DataFrame, store: str, checkpoint: st
               .agg(F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue_sum")))
 
     def apply(batch: DataFrame, _epoch: int) -> None:
-        upsert_totals(spark, batch, store, ["month_only"], None)
+        # A new version beside the last one: a stop during the write leaves that in use.
+        stored = read_current(spark, store, batch.schema)
+        kept = stored.join(batch, _null_safe_keys(stored, batch, ["month_only"]), "left_anti")
+        publish_version(kept.unionByName(batch), store)
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
 def growth_report_from_totals(spark: SparkSession, store: str) -> DataFrame:
     """Monthly growth from the stored exact monthly sums."""
-    sums = read_parquet(spark, store).select(
+    schema = StructType().add("month_only", "date").add("revenue_sum", MONEY_SUM_TYPE)
+    sums = read_current(spark, store, schema).select(
         "month_only", F.col("revenue_sum").cast("double").alias("revenue_sum"))
     return growth_from_totals(sums)
