@@ -1,4 +1,7 @@
-"""Lines that repeat earlier lines but for one word, by a deletion-neighbourhood join.
+"""Lines that repeat earlier lines, exactly or but for one word.
+
+Exact repeats of any length meet by a hash of their words. Those but for a word are found by
+a deletion-neighbourhood join of the longer lines.
 
 Two lines are a word apart if leaving out a word at the same place of both makes them
 equal, or leaving one out of the longer makes it the other. So each line emits itself and
@@ -63,7 +66,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     A line goes if an earlier line, of any document, has the same words or is one word
     apart from it. Earlier is a smaller doc_id, then a smaller line number; null comes
     last, and rows that share a doc_id take nothing from each other's same lines. Lines of
-    fewer than ``least_words`` words always stay, as a word is much of them.
+    fewer than ``least_words`` words go only if they have the same words, as one word is
+    much of them. Blank lines stay.
     """
 
     @F.arrow_udf("array<struct<line: int, same: bigint, halves: array<bigint>>>")
@@ -73,8 +77,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             found = []
             for i, line in enumerate((text or b"").split(b"\n")):
                 words = line.split()
-                if len(words) >= least_words:
-                    found.append({"line": i, "same": signed(xxhash.xxh64_intdigest(b" ".join(words))), "halves": halves(words)})
+                if words:
+                    found.append({"line": i, "same": signed(xxhash.xxh64_intdigest(b" ".join(words))), "halves": halves(words) if len(words) >= least_words else []})
             out.append(found)
         return pa.array(out, pa.list_(pa.struct([("line", pa.int32()), ("same", pa.int64()), ("halves", pa.list_(pa.int64()))])))
 

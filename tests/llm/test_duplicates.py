@@ -109,14 +109,14 @@ def test_repeated_passages(documents, crowded):
 
 
 def test_repeated_lines(documents):
-    rows = texts()
+    rows = texts() + [(300 + i, f"All rights reserved.\n\n版权所有，保留一切权利。\nw{i} x") for i in range(3)]
     order = lambda i: 1 << 62 if i is None else i
     every = [(order(i), k, line.split()) for i, t in rows for k, line in enumerate((t or "").encode().split(b"\n"))]
-    every = [x for x in every if len(x[2]) >= 10]
-    goes = lambda i, k, w: any(x[:2] < (order(i), k) and (x[2] == w or lines.a_word_apart(x[2], w)) for x in every)
+    near = lambda a, b: min(len(a), len(b)) >= 10 and lines.a_word_apart(a, b)
+    goes = lambda i, k, w: w and any(x[:2] < (order(i), k) and (x[2] == w or near(x[2], w)) for x in every)
     want = []
     for i, t in rows:
-        kept = [line for k, line in enumerate((t or "").split("\n")) if len(line.encode().split()) < 10 or not goes(i, k, line.encode().split())]
+        kept = [line for k, line in enumerate((t or "").split("\n")) if not goes(i, k, line.encode().split())]
         want.append((i, None if t is None else "\n".join(kept)))
     found = lines.deduplicate_lines(documents(rows))
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=str) == sorted(want, key=str)
