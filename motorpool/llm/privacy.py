@@ -1,19 +1,21 @@
 """Personal data in texts, and terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Each of these is a
-protected entity. A term near it is information about it: the corpus tells how much, as
-the pointwise mutual information of term and entity, in parts of the information that the
-entity itself carries. A term at 1 occurs only with the entity and names it as well as
-the entity does. Terms above the disclosure threshold are reported next to the entity,
+protected entity. A term in the same text is information about it: the corpus tells how
+much, as the pointwise mutual information of term and entity, in parts of the information
+that the entity itself carries. A term at 1 occurs only with the entity and names it as well
+as the entity does. Terms above the disclosure threshold are reported wherever they stand,
 to be removed, while entities are generalised to their kind.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table, row_key
+from motorpool.llm.corpus import corpus_table
 from motorpool.session import stored
 
 #: Patterns in the order in which kinds are listed. They find the leftmost matches, written
@@ -26,19 +28,19 @@ PATTERNS = {
 }
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}{4,}"
-CONTEXT_CHARS, DISCLOSURE, LEAST_TEXTS = 80, 0.9, 3
+DISCLOSURE, LEAST_TEXTS = 0.9, 3
 SPANS = "array<struct<start: int, end: int, found: string>>"
 
 
-def located(text: Column, pattern: str, found: Column) -> Column:
-    """Array of (start, end, found) for ``found``, all matches of ``pattern`` in ``text``, in characters."""
+def located(text: Column, pattern: str, found: Column, wanted: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
+    """Array of (start, end, found) for the wanted of ``found``, all matches of ``pattern`` in ``text``, in characters."""
     both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("found"))
-        return F.struct(end.alias("at"), F.when(part["match"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+        return F.struct(end.alias("at"), F.when(part["match"].isNull() | ~wanted(part["match"]), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
     none = F.array().cast(SPANS)
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
@@ -68,60 +70,77 @@ def listed(kind: str) -> Column:
     return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def personal_data(docs: DataFrame, context_chars: int = CONTEXT_CHARS, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """Spans of personal data in each row of ``docs`` (doc_id, text), and of terms that reveal it.
 
-    A term is a word of four letters or more within ``context_chars`` characters of an
-    entity. It is reported if it stands there in ``least_texts`` different texts at least
-    and its disclosure, counted over all different texts, reaches the threshold. Null and
-    empty texts have no spans. Rows that repeat a doc_id are each returned.
+    A term is a word of four letters or more. It is reported in every text, outside the
+    entities there, if it shares ``least_texts`` different texts at least with an entity and
+    its disclosure, counted over all different texts, reaches the threshold. Null and empty
+    texts have no spans. Rows that repeat a doc_id are each returned.
 
     Returns doc_id, text_hash and for each kind, and for ``term``, an array of (start, end,
     found), in characters, the end exclusive.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    kinds = list(PATTERNS)
-    matches = docs.select(row_key().alias("row"), text.alias("text"), *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"{k}_found") for k, p in PATTERNS.items()])
-    placed = matches.select("row", "text", *[spans_of(k).alias(k) for k in kinds])
-    around = lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"),
-        F.regexp_replace(F.substring(F.col("text"), F.greatest(s["start"] - context_chars, F.lit(0)) + 1, F.least(s["start"], F.lit(context_chars))), r"^\S+", "").alias("before"),
-        F.regexp_replace(F.substring(F.col("text"), s["end"] + 1, F.lit(context_chars)), r"\S+$", "").alias("after"))
-    base = stored(placed.select("row", *[F.transform(k, around).alias(k) for k in kinds]), "personal-data")
-
-    near = base.select("row", F.flatten(F.array(*kinds)).alias("all")).where(F.size("all") > 0).select("row", "all", F.explode("all").alias("s"))
-    sides = near.select("row", "all", F.col("s.found").alias("entity"), F.explode(F.array(
-        F.struct((F.col("s.start") - F.length("s.before")).alias("from"), F.col("s.before").alias("words")),
-        F.struct(F.col("s.end").alias("from"), F.col("s.after").alias("words")))).alias("side"))
-    sides = sides.select("row", "all", "entity", "side.from", "side.words", F.regexp_extract_all("side.words", F.lit(TERM), F.lit(0)).alias("terms"))
-    spans = sides.select("row", "all", "entity", "from", F.explode(located(F.col("words"), TERM, F.col("terms"))).alias("t"))
-    spans = spans.select("row", "all", "entity", (F.col("from") + F.col("t.start")).alias("start"), (F.col("from") + F.col("t.end")).alias("end"), F.col("t.found").alias("found"))
-    spans = stored(spans.where(~F.exists("all", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))).select(
-        "row", "entity", "start", "end", "found", F.lower("found").alias("term")), "terms-near-personal-data")
-
-    revealing = revealing_terms(docs, base, kinds, spans, disclosure, least_texts)
-    terms = spans.join(revealing, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end", "found"))).alias("term"))
-    bare = [F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"))).alias(k) for k in kinds]
-    return base.join(terms, "row", "left").select("row.doc_id", "row.text_hash", *bare, F.coalesce("term", F.array().cast(SPANS)).alias("term"))
-
-
-def revealing_terms(docs: DataFrame, base: DataFrame, kinds: list[str], spans: DataFrame, disclosure: float, least_texts: int) -> DataFrame:
-    """(entity, term) pairs at or above the disclosure threshold, by counts of different texts.
-
-    A term stands in at least as many texts as it has near any entity. Pairs that this
-    smaller count already rules out, as with all common words, are left out before the
-    rest are counted over the whole corpus.
+    terms = revealing_terms(docs, disclosure, least_texts).groupBy("text_hash").agg(F.collect_list("term").alias("revealing"))
+    rows = with_entities(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(stored(terms, "revealing-terms"), "text_hash", "left"))
+    words = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
+    found = located(F.col("text"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
+    apart = F.filter(found, lambda t: ~F.exists(F.flatten(F.array(*PATTERNS)), lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    return rows.select("doc_id", "text_hash", *PATTERNS, F.when(F.col("revealing").isNull(), F.array().cast(SPANS)).otherwise(apart).alias("term"))
+
+
+def with_entities(docs: DataFrame) -> DataFrame:
+    """``docs`` with an array of spans for each kind of personal data, and null texts as empty ones."""
+    own = [c for c in docs.columns if c != "text"]
+    texts = docs.select(*own, F.coalesce("text", F.lit("")).alias("text"))
+    matches = texts.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(f"{k}_found") for k, p in PATTERNS.items()])
+    return matches.select(*own, "text", *[spans_of(k).alias(k) for k in PATTERNS])
+
+
+def terms_of(texts: DataFrame) -> DataFrame:
+    """(text_hash, term): the different terms of each text, some of them repeated."""
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
+    return texts.select("text_hash", F.explode(words).alias("term")).select("text_hash", F.lower("term").alias("term"))
+
+
+def alike(rows: DataFrame, item: str) -> DataFrame:
+    """(item, texts, n): a hash of the set of texts that hold each item, and how many they are."""
+    return rows.groupBy(item).agg(F.bit_xor("text_hash").alias("texts"), F.count("*").alias("n"))
+
+
+def revealing_terms(docs: DataFrame, disclosure: float, least_texts: int) -> DataFrame:
+    """(text_hash, term): terms at or above the disclosure threshold for an entity, in all texts that hold them.
+
+    With an entity in a share p of the texts, a term reaches the threshold if at least
+    p ^ (1 - disclosure) of its own texts hold the entity. So each term has a largest number
+    of texts, and those that exceed it among texts with personal data alone, as all common
+    words do, are left out before the rest are counted over the whole corpus.
+
+    Entities that stand in the same texts have the same terms, and terms that do have the
+    same entities. They are compared once for all, so long lists of either make few pairs.
     """
-    near = spans.select("term", "row.text_hash").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
-    together = spans.select("entity", "term", "row.text_hash").distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts)
-    entities = base.select("row.text_hash", F.explode(F.flatten(F.array(*[F.transform(k, lambda s: s["found"]) for k in kinds]))).alias("entity"))
-    entities = entities.distinct().groupBy("entity").agg(F.count("*").alias("entity_texts"))
-    texts = base.select("row.text_hash").distinct().count()
-    told = F.log(texts * F.col("both") / (F.col("term_texts") * F.col("entity_texts"))) / F.log(texts / F.col("entity_texts"))
-    possible = stored(together.join(entities, "entity").join(near, "term").where(told >= disclosure).drop("term_texts"), "possibly-revealing-terms")
-    words = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.split(F.lower(F.col("text")), r"\P{L}+", -1))).alias("term"))
-    words = words.join(possible.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("term_texts"))
-    return possible.join(words, "term").where(told >= disclosure).select("entity", "term")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    n_texts = texts.select("text_hash").distinct().count()
+    entities = F.array_distinct(F.flatten(F.array(*[F.transform(k, lambda s: s["found"]) for k in PATTERNS])))
+    holders = with_entities(texts).select("text_hash", "text", entities.alias("entities")).where(F.size("entities") > 0)
+    holders = stored(holders.dropDuplicates(["text_hash"]), "texts-with-personal-data")
+
+    entity = holders.select("text_hash", F.explode("entities").alias("entity"))
+    entity = entity.join(alike(entity, "entity").where(F.col("n") < n_texts), "entity").select("text_hash", F.col("texts").alias("entity_texts"), F.col("n").alias("n_entity")).distinct()
+    term = stored(terms_of(holders).distinct(), "terms-beside-personal-data")
+    terms = stored(alike(term, "term"), "texts-of-terms")
+    term = term.join(terms, "term").select("text_hash", "texts", "n").distinct()
+
+    share = F.col("n_entity") / n_texts
+    most = lambda both: both * F.pow(share, F.lit(disclosure - 1))
+    pairs = term.join(entity, "text_hash").where(F.col("n") <= most(F.least("n", "n_entity")))
+    pairs = pairs.groupBy("texts", "n", "entity_texts", "n_entity").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts)
+    limits = pairs.groupBy("texts", "n").agg(F.max(most(F.col("both"))).alias("most")).where("n <= most")
+    possible = stored(terms.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
+
+    places = stored(terms_of(texts).join(possible, "term").distinct(), "places-of-terms")
+    rare = places.groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
+    return places.join(rare, "term").select("text_hash", "term")
 
 
 def redacted(text: Column, spans: Column) -> Column:

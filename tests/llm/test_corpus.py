@@ -75,6 +75,14 @@ def test_personal_data_and_revealing_terms(documents):
     assert len(found) == len(rows) and not found[70].email and privacy.personal_data(documents([])).collect() == []
 
 
+def test_terms_are_found_anywhere(documents):
+    # Invented addresses and names.
+    rows = [(i, f"plain words {i}") for i in range(2000)]
+    rows += [(3000 + i, f"Quibbler {'plain words ' * 20} {i} q@mail.example.org") for i in range(4)] + [(3010, "plain words of quibbler"), (3011, "plain words of quibblers")]
+    found = {r.doc_id: [(s.start, s.found) for s in r.term] for r in privacy.personal_data(documents(rows)).collect() if r.term}
+    assert found == {3000 + i: [(0, "Quibbler")] for i in range(4)} | {3010: [(15, "quibbler")]}
+
+
 def test_redaction(documents):
     spans = F.array(F.struct(F.lit(2).alias("start"), F.lit(5).alias("end"), F.lit("[IP]").alias("label")))
     assert documents([(1, "é 123 x")]).select(privacy.redacted(F.col("text"), spans)).first()[0] == "é [IP] x"
