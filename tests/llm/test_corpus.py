@@ -83,6 +83,14 @@ def test_terms_are_found_anywhere(documents):
     assert found == {3000 + i: [(0, "Quibbler")] for i in range(4)} | {3010: [(15, "quibbler")]}
 
 
+def test_terms_at_the_ends_and_without_spaces(documents):
+    # Invented addresses and names.
+    rows = [(i, f"plain name and mail {i}") for i in range(2000)]
+    rows += [(3000 + i, f"Quibbler: {i} q@mail.example.org {i} Snorkack") for i in range(4)] + [(3010 + i, f"name=Wibbleton;mail=w@mail.example.org;{i}") for i in range(4)]
+    found = {r.doc_id: {s.found for s in r.term} for r in privacy.personal_data(documents(rows)).collect() if r.term}
+    assert found == {3000 + i: {"Quibbler", "Snorkack"} for i in range(4)} | {3010 + i: {"Wibbleton"} for i in range(4)}
+
+
 def test_redaction(documents):
     spans = F.array(F.struct(F.lit(2).alias("start"), F.lit(5).alias("end"), F.lit("[IP]").alias("label")))
     assert documents([(1, "é 123 x")]).select(privacy.redacted(F.col("text"), spans)).first()[0] == "é [IP] x"
