@@ -28,7 +28,7 @@ PATTERNS = {
 }
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"\p{L}{4,}"
-DISCLOSURE, LEAST_TEXTS = 0.9, 3
+DISCLOSURE = 0.9
 SPANS = "array<struct<start: int, end: int, found: string>>"
 
 
@@ -70,18 +70,17 @@ def listed(kind: str) -> Column:
     return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
-def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Spans of personal data in each row of ``docs`` (doc_id, text), and of terms that reveal it.
 
     A term is a word of four letters or more. It is reported in every text, outside the
-    entities there, if it shares ``least_texts`` different texts at least with an entity and
-    its disclosure, counted over all different texts, reaches the threshold. Null and empty
-    texts have no spans. Rows that repeat a doc_id are each returned.
+    entities there, if its disclosure of any entity, counted over all different texts, reaches
+    the threshold. An entity may occur in a single text. Null and empty texts have no spans. Rows that repeat a doc_id are each returned.
 
     Returns doc_id, text_hash and for each kind, and for ``term``, an array of (start, end,
     found), in characters, the end exclusive.
     """
-    terms = revealing_terms(docs, disclosure, least_texts).groupBy("text_hash").agg(F.collect_list("term").alias("revealing"))
+    terms = revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.collect_list("term").alias("revealing"))
     rows = with_entities(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(stored(terms, "revealing-terms"), "text_hash", "left"))
     words = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
     found = located(F.col("text"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
@@ -108,12 +107,14 @@ def alike(rows: DataFrame, item: str) -> DataFrame:
     return rows.groupBy(item).agg(F.bit_xor("text_hash").alias("texts"), F.count("*").alias("n"))
 
 
-def revealing_terms(docs: DataFrame, disclosure: float, least_texts: int) -> DataFrame:
+def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     """(text_hash, term): terms at or above the disclosure threshold for an entity, in all texts that hold them.
 
     With an entity in a share p of the texts, a term reaches the threshold if at least
-    p ^ (1 - disclosure) of its own texts hold the entity. So each term has a largest number
-    of texts, and those that exceed it among texts with personal data alone, as all common
+    p ^ (1 - disclosure) of its own texts hold the entity. That share is smoothed, as if the
+    term stood in one text more that holds the entity with probability p: few texts are weak
+    evidence, weighed against the size of the corpus. So each term has a largest number of
+    texts, and those that exceed it among texts with personal data alone, as all common
     words do, are left out before the rest are counted over the whole corpus.
 
     Entities that stand in the same texts have the same terms, and terms that do have the
@@ -132,9 +133,9 @@ def revealing_terms(docs: DataFrame, disclosure: float, least_texts: int) -> Dat
     term = term.join(terms, "term").select("text_hash", "texts", "n").distinct()
 
     share = F.col("n_entity") / n_texts
-    most = lambda both: both * F.pow(share, F.lit(disclosure - 1))
+    most = lambda both: (both + share) * F.pow(share, F.lit(disclosure - 1)) - 1
     pairs = term.join(entity, "text_hash").where(F.col("n") <= most(F.least("n", "n_entity")))
-    pairs = pairs.groupBy("texts", "n", "entity_texts", "n_entity").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts)
+    pairs = pairs.groupBy("texts", "n", "entity_texts", "n_entity").agg(F.count("*").alias("both"))
     limits = pairs.groupBy("texts", "n").agg(F.max(most(F.col("both"))).alias("most")).where("n <= most")
     possible = stored(terms.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
 

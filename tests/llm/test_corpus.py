@@ -91,6 +91,13 @@ def test_terms_at_the_ends_and_without_spaces(documents):
     assert found == {3000 + i: {"Quibbler", "Snorkack"} for i in range(4)} | {3010 + i: {"Wibbleton"} for i in range(4)}
 
 
+def test_terms_of_an_entity_that_occurs_once(documents):
+    # An invented address and name.
+    rows = [(i, f"plain words {i}") for i in range(2000)] + [(3000, "plain words of Quibbler, once@mail.example.org")]
+    found = {r.doc_id: [s.found for s in r.term] for r in privacy.personal_data(documents(rows)).collect() if r.term}
+    assert found == {3000: ["Quibbler"]}
+
+
 def test_redaction(documents):
     spans = F.array(F.struct(F.lit(2).alias("start"), F.lit(5).alias("end"), F.lit("[IP]").alias("label")))
     assert documents([(1, "é 123 x")]).select(privacy.redacted(F.col("text"), spans)).first()[0] == "é [IP] x"
