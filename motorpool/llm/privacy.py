@@ -78,14 +78,17 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     the threshold. An entity may occur in a single text. Null and empty texts have no spans. Rows that repeat a doc_id are each returned.
 
     Returns doc_id, text_hash and for each kind, and for ``term``, an array of (start, end,
-    found), in characters, the end exclusive.
+    found), in characters, the end exclusive; then ``redacted``, the text with all of these
+    replaced by labels such as [EMAIL], null for a null text.
     """
     terms = revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.collect_list("term").alias("revealing"))
-    rows = with_entities(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(stored(terms, "revealing-terms"), "text_hash", "left"))
+    rows = with_entities(docs.select("doc_id", "text", F.col("text").isNull().alias("no_text"), F.xxhash64("text").alias("text_hash")).join(stored(terms, "revealing-terms"), "text_hash", "left"))
     words = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
     found = located(F.col("text"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
     apart = F.filter(found, lambda t: ~F.exists(F.flatten(F.array(*PATTERNS)), lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
-    return rows.select("doc_id", "text_hash", *PATTERNS, F.when(F.col("revealing").isNull(), F.array().cast(SPANS)).otherwise(apart).alias("term"))
+    spans = rows.select("doc_id", "text_hash", "text", "no_text", *PATTERNS, F.when(F.col("revealing").isNull(), F.array().cast(SPANS)).otherwise(apart).alias("term"))
+    clean = F.when(~F.col("no_text"), redacted(F.col("text"), merged([*PATTERNS, "term"])))
+    return spans.select("doc_id", "text_hash", *PATTERNS, "term", clean.alias("redacted"))
 
 
 def with_entities(docs: DataFrame) -> DataFrame:
@@ -144,6 +147,21 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     return places.join(rare, "term").select("text_hash", "term")
 
 
+def merged(kinds: list[str]) -> Column:
+    """Array of (start, end, label), sorted and apart, that covers the spans in the kinds' columns.
+
+    Spans that overlap become one, with the label of the first.
+    """
+    labelled = lambda kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("label")))
+
+    def step(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["label"].alias("label"))
+        return F.when(last["end"] > s["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
+
+    return F.aggregate(F.array_sort(F.concat(*[labelled(k) for k in kinds])), F.array().cast("array<struct<start: int, end: int, label: string>>"), step)
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each of ``spans`` - (start, end, label), sorted, apart - replaced by its label."""
     step = lambda done, s: F.struct(s["end"].alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), s["label"]).alias("text"))

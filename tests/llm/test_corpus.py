@@ -103,6 +103,13 @@ def test_redaction(documents):
     assert documents([(1, "é 123 x")]).select(privacy.redacted(F.col("text"), spans)).first()[0] == "é [IP] x"
 
 
+def test_texts_are_redacted_by_what_is_found(documents):
+    # Invented addresses, numbers and a name.
+    rows = [(i, f"plain words {i}") for i in range(2000)] + [(3000, None), (3001, ""), (3002, "é a@10.0.0.1, +49 (30) 1234-567 plain"), (3003, "Quibbler: words of q@mail.example.org")]
+    found = {r.doc_id: r.redacted for r in privacy.personal_data(documents(rows)).collect()}
+    assert found == dict(rows) | {3002: "é [EMAIL], [PHONE] plain", 3003: "[TERM]: words of [EMAIL]"}
+
+
 def test_languages_are_told_apart(documents):
     pick = random.Random(3)
     tongue = {"aa": "kato miru sena".split(), "bb": "grolf üst wrenk".split(), "cc": "çeli ooba ñandi".split()}
