@@ -100,7 +100,8 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 def without_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no window of an item."""
     hit = stored(contamination(docs, items, window_words).where("n_hit > 0").select(F.struct("doc_id", "text_hash").alias("row")), "contaminated")
-    return docs.withColumn("row", row_key()).join(hit, "row", "left_anti").select(*docs.columns)
+    marked = docs.select(F.struct(*docs.columns).alias("own"), row_key().alias("row"))
+    return marked.join(hit, "row", "left_anti").select("own.*")
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,8 @@ BUCKETS = 1 << 16
 #: Bounds of the training sample and of the landmarks in it, for each language.
 TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 400, 50
 BATCH = 64
+#: Letters that share one presence row; more would fill its buckets and look like any language.
+PIECE_LETTERS = 4096
 
 
 @cache
@@ -38,11 +40,18 @@ def lower_letters() -> np.ndarray:
     return table
 
 
-def mark_ngrams(text: str | None, row: np.ndarray) -> bool:
-    """Set ``row`` to 1 at the bucket of each n-gram of the text; False if it has no letter."""
-    codes = lower_letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
-    if not (codes != 32).any():
-        return False
+def letters(text: str | None) -> np.ndarray:
+    """The text's lower-case letters as code points, 32 for whatever is no letter."""
+    return lower_letters()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
+
+
+def pieces(codes: np.ndarray) -> list[np.ndarray]:
+    """``codes`` cut into equal pieces of about ``PIECE_LETTERS``; those without a letter are left out."""
+    return [piece for piece in np.array_split(codes, max(1, round(len(codes) / PIECE_LETTERS))) if (piece != 32).any()]
+
+
+def mark_ngrams(codes: np.ndarray, row: np.ndarray) -> None:
+    """Set ``row`` to 1 at the bucket of each n-gram of a piece of text."""
     codes = np.concatenate([[32], codes, [32]]).astype(np.uint32)
     grams = np.zeros(len(codes), np.uint32)
     for n in range(1, max(LENGTHS) + 1):
@@ -52,7 +61,6 @@ def mark_ngrams(text: str | None, row: np.ndarray) -> bool:
         if n in LENGTHS:
             mixed = (grams ^ (grams >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             row[mixed >> np.uint32(16)] = 1
-    return True
 
 
 @dataclass
@@ -63,23 +71,27 @@ class LanguageModel:
     weights: np.ndarray
 
     def scores(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
-        for at in range(0, len(texts), BATCH):
-            some = texts[at:at + BATCH]
+        """Language and score of each text, by the mean over its pieces."""
+        rows = [(i, piece) for i, text in enumerate(texts) for piece in pieces(letters(text))]
+        sums, parts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for at in range(0, len(rows), BATCH) if self.languages else ():
+            some = rows[at:at + BATCH]
             present = np.zeros((len(some), BUCKETS), np.float32)
-            lettered = [mark_ngrams(text, present[i]) for i, text in enumerate(some)]
-            if not self.languages:
-                yield from [(UNDETERMINED, 0.0)] * len(some)
-                continue
-            values = present @ self.weights / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-            for known, row in zip(lettered, values):
-                best = int(np.argmax(row))
-                yield (self.languages[best], float(np.clip((row[best] + 1) / 2, 0, 1))) if known else (UNDETERMINED, 0.0)
+            for row, (_, piece) in zip(present, some):
+                mark_ngrams(piece, row)
+            of = [i for i, _ in some]
+            np.add.at(sums, of, present @ self.weights / np.sqrt(present.sum(axis=1, keepdims=True)))
+            np.add.at(parts, of, 1)
+        for row, n in zip(sums, parts):
+            best = int(np.argmax(row)) if n else -1
+            yield (self.languages[best], float(np.clip((row[best] / n + 1) / 2, 0, 1))) if n else (UNDETERMINED, 0.0)
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np.ndarray]]:
     """About ``per_language`` rows of each language, as packed n-gram presence.
 
-    Rows are drawn by a hash of their id and text. A row takes 8 KB however long its text.
+    Rows are drawn by a hash of their id and text. A row takes 8 KB however long its text: it
+    holds the n-grams of the text's middle piece.
     """
     counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -91,8 +103,10 @@ def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, n
     def presence(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
-            row = np.zeros(BUCKETS, np.uint8)
-            out.append(np.packbits(row).tobytes() if mark_ngrams(text, row) else None)
+            row, parts = np.zeros(BUCKETS, np.uint8), pieces(letters(text))
+            if parts:
+                mark_ngrams(parts[len(parts) // 2], row)
+            out.append(np.packbits(row).tobytes() if parts else None)
         return pa.array(out, pa.binary())
 
     drawn = labelled.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), presence("text").alias("bits"))
@@ -145,7 +159,7 @@ def predict(model: LanguageModel, text: Column) -> Column:
         found = list(shared.value.scores(texts.to_pylist()))
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
-    return languages(text)
+    return languages.asNondeterministic()(text)  # else a filter on the result would classify each text again
 
 
 def remainder(doc_id: str, folds: int) -> Column:
@@ -153,14 +167,17 @@ def remainder(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
+def with_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` whose text has a language, with ``lang`` as predicted from the text.
 
-    Learns from the rows that have a lang. Texts without a letter go, and all texts go if no
-    row has a lang.
+    Learns from the rows of ``labelled`` (doc_id, text, lang), by default ``docs`` itself, that
+    have a lang. Texts that are null or without a letter go. If no row has a lang, all others
+    stay, as undetermined. Rows that repeat stay as they are, and so do other columns.
     """
-    marked = docs.withColumn("lang", predict(fit(docs), F.col("text"))["lang"])
-    return marked.where(F.col("lang") != UNDETERMINED)
+    model = fit(docs if labelled is None else labelled)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(UNDETERMINED))
+    return docs.withColumn("lang", predict(model, F.col("text"))["lang"]).where(F.col("lang") != UNDETERMINED)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

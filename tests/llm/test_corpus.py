@@ -133,3 +133,22 @@ def test_quality_is_learned(spark, documents):
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in found if 100 <= r.doc_id < 160)
     assert len(found) == 162 and all(0 <= r.score <= 1 for r in found)
     assert {r.score for r in quality.classify(documents(rows), labels.where("label = 1")).collect()} == {1.0}
+
+
+def test_texts_are_classified_once_and_kept_without_labels(documents):
+    docs = documents([(1, "kato miru"), (2, "grolf wrenk"), (3, None), (4, "12")])
+    kept = language.with_languages(docs)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    unlabelled = language.with_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert sorted((r.doc_id, r.lang) for r in unlabelled.collect()) == [(1, "und"), (2, "und")]
+
+
+def test_long_texts_keep_their_language(documents):
+    pick = random.Random(5)
+    word = lambda letters: "".join(pick.choice(letters) for _ in range(pick.randrange(3, 9)))
+    said = lambda lang, n: " ".join(word({"aa": "abcdefghijklm", "bb": "klmnopqrstuvwxyz"}[lang]) for _ in range(n))
+    rows = [(i, said("ab"[i % 2] * 2, 30)) for i in range(80)]
+    docs = documents(rows).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa").otherwise("bb"))
+    long = documents([(0, said("aa", 100_000)), (1, said("bb", 100_000))])
+    found = long.select("doc_id", language.predict(language.fit(docs), F.col("text")).alias("p")).collect()
+    assert {r.doc_id: r.p.lang for r in found} == {0: "aa", 1: "bb"} and all(r.p.score > 0.6 for r in found)

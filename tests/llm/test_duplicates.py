@@ -85,6 +85,7 @@ def test_contamination(documents, spark):
     found = decontamination.contamination(documents(rows), table, window_words=6).drop("text_hash")
     assert sorted(((r[0], r[1], r[2], list(r[3])) for r in found.collect()), key=str) == sorted(want, key=str)
     clean = decontamination.without_contaminated(documents(rows), table, 6)
+    assert {r.row for r in clean.collect()} == {"x"}
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(x[0]) for x in want if not x[2])
     assert decontamination.contamination(documents([]), table).collect() == []
     assert {r.n_hit for r in decontamination.contamination(documents(rows), table.limit(0)).collect()} == {0}
