@@ -16,16 +16,16 @@ the leaves of one more tree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from hashlib import sha256
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table
-from motorpool.llm.decontamination import LOWER, UPPER
 from motorpool.session import stored
 
 FAN_OUT, LEVELS = 8, 4
@@ -230,16 +230,14 @@ def manifest(rows: DataFrame) -> DataFrame:
                         "folded_root", (F.col("folded_root") == F.lit(root)).alias("verified"))
 
 
-def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document as a leaf of its language's tree, with proofs that show changed texts.
+def document_manifest(docs: DataFrame, received: Mapping[str, str] | None = None) -> DataFrame:
+    """The manifest of documents, with a tree for each lang, checked against rows as received.
 
-    To show that the proofs tell changes, a third of the documents, chosen by their ids, are
-    checked with their text in lower case.
+    ``docs`` needs the columns doc_id, source, lang, n_chars and text, which make up a leaf.
+    ``received`` maps some of them to further columns of ``docs`` that hold what another copy of the
+    dataset has there. A row of that copy is verified if it leads to the same root.
     """
-    docs = corpus_table(spark, tables, "documents")
-    fields = {name: F.col(name) for name in ROW_FIELDS}
-    changed = fields | {"text": F.translate("text", UPPER, LOWER)}
-    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    rows = docs.select(F.col("lang").alias("group"), "doc_id", leaf_digest(*fields.values()).alias("digest"),
-                       F.when(tampered, leaf_digest(*changed.values())).alias("claim"))
-    return manifest(rows).drop("group")
+    own = [F.col(name) for name in ROW_FIELDS]
+    other = [F.col((received or {}).get(name, name)) for name in ROW_FIELDS]
+    same = reduce(and_, [a.eqNullSafe(b) for a, b in zip(own, other)])
+    return manifest(docs.select(F.col("lang").alias("group"), "doc_id", leaf_digest(*own).alias("digest"), F.when(~same, leaf_digest(*other)).alias("claim")))
