@@ -27,24 +27,48 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-TERM = r"\p{L}{4,}"
+#: Scripts that put no space between words; they are cut into runs of two letters.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TERM = rf"[{UNSPACED}]{{1,2}}|[\p{{L}}&&[^{UNSPACED}]]+"
 DISCLOSURE = 0.9
+#: Common words that are told from possible terms where texts are read: 1 MB of hashes at most.
+COMMON_WORDS = 1 << 17
 SPANS = "array<struct<start: int, end: int, found: string>>"
+BLOCK = 128
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once although functions over arrays refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of integers from 0 up, all values so far combined, such as their sum.
+
+    Works in blocks, so that the time hardly grows faster than the array.
+    """
+    def within(every: Column, b: Column, start: Column) -> Column:
+        last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), start)
+        return F.aggregate(F.slice(every, b * BLOCK + 1, F.lit(BLOCK)), F.array().cast("array<int>"), lambda done, v: F.concat(done, F.array(combine(last(done), v))))
+
+    def all_blocks(every: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor(F.size(every) / BLOCK).cast("int"))
+        whole = F.transform(blocks, lambda b: F.aggregate(F.slice(every, b * BLOCK + 1, F.lit(BLOCK)), F.lit(0), lambda done, v: combine(done, v)))
+        starts = F.aggregate(whole, F.array(F.lit(0)), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
+        return computed_once(starts, lambda before: F.flatten(F.transform(blocks, lambda b: within(every, b, F.get(before, b)))))
+
+    return computed_once(values, all_blocks)
 
 
 def located(text: Column, pattern: str, found: Column, wanted: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
     """Array of (start, end, found) for the wanted of ``found``, all matches of ``pattern`` in ``text``, in characters."""
-    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("found"))
-        return F.struct(end.alias("at"), F.when(part["match"].isNull() | ~wanted(part["match"]), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def spans(both: Column) -> Column:
+        ends = running(F.transform(both, lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))), lambda a, b: a + b)
+        placed = F.zip_with(both, ends, lambda part, end: F.struct((end - F.length(part["match"])).alias("start"), end.alias("end"), part["match"].alias("found")))
+        return F.filter(placed, lambda span: span["found"].isNotNull() & wanted(span["found"]))
 
-    none = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(both, start, step, lambda done: done["spans"])).otherwise(none)
+    both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
+    return F.when(F.size(found) > 0, computed_once(both, spans)).otherwise(F.array().cast(SPANS))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -73,20 +97,32 @@ def listed(kind: str) -> Column:
 def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Spans of personal data in each row of ``docs`` (doc_id, text), and of terms that reveal it.
 
-    A term is a word of four letters or more. It is reported in every text, outside the
-    entities there, if its disclosure of any entity, counted over all different texts, reaches
-    the threshold. An entity may occur in a single text. Null and empty texts have no spans. Rows that repeat a doc_id are each returned.
+    A term is a word, or two letters in a row in a script without spaces. It is reported in every
+    text, outside the entities there, if its disclosure of any entity, counted over all different
+    texts, reaches the threshold. An entity may occur in a single text. Null and empty texts have
+    no spans. Rows that repeat a doc_id are each returned.
 
     Returns doc_id, text_hash and for each kind, and for ``term``, an array of (start, end,
     found), in characters, the end exclusive; then ``redacted``, the text with all of these
     replaced by labels such as [EMAIL], null for a null text.
     """
-    terms = revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.collect_list("term").alias("revealing"))
-    rows = with_entities(docs.select("doc_id", "text", F.col("text").isNull().alias("no_text"), F.xxhash64("text").alias("text_hash")).join(stored(terms, "revealing-terms"), "text_hash", "left"))
-    words = F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
-    found = located(F.col("text"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
-    apart = F.filter(found, lambda t: ~F.exists(F.flatten(F.array(*PATTERNS)), lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
-    spans = rows.select("doc_id", "text_hash", "text", "no_text", *PATTERNS, F.when(F.col("revealing").isNull(), F.array().cast(SPANS)).otherwise(apart).alias("term"))
+    terms = stored(revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.collect_list("term").alias("revealing")), "revealing-terms")
+    holding = stored(terms.select("text_hash"), "texts-with-terms")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    # Few texts hold a term. Only these meet the lists of terms, so others stay where they are read.
+    some = texts.join(holding, "text_hash", "left_semi").join(terms, "text_hash")
+    others = texts.join(holding, "text_hash", "left_anti").withColumn("revealing", F.lit(None).cast("array<string>"))
+    return spans_and_text(others).unionByName(spans_and_text(some))
+
+
+def spans_and_text(texts: DataFrame) -> DataFrame:
+    """The result rows for texts with their lists of ``revealing`` terms, null for none."""
+    rows = with_entities(texts.withColumn("no_text", F.col("text").isNull()))
+    blank = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.repeat(F.lit(" "), s["end"] - s["start"]).alias("label"))
+    rows = rows.withColumn("others", F.when(F.col("revealing").isNotNull(), redacted(F.col("text"), F.transform(merged([*PATTERNS]), blank))))
+    words = F.regexp_extract_all("others", F.lit(TERM), F.lit(0))
+    found = located(F.col("others"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
+    spans = rows.select("doc_id", "text_hash", "text", "no_text", *PATTERNS, F.coalesce(found, F.array().cast(SPANS)).alias("term"))
     clean = F.when(~F.col("no_text"), redacted(F.col("text"), merged([*PATTERNS, "term"])))
     return spans.select("doc_id", "text_hash", *PATTERNS, "term", clean.alias("redacted"))
 
@@ -118,7 +154,8 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     term stood in one text more that holds the entity with probability p: few texts are weak
     evidence, weighed against the size of the corpus. So each term has a largest number of
     texts, and those that exceed it among texts with personal data alone, as all common
-    words do, are left out before the rest are counted over the whole corpus.
+    words do, are left out before the rest are counted over the whole corpus. The most frequent
+    of them are dropped where texts are read, so that few words are shuffled.
 
     Entities that stand in the same texts have the same terms, and terms that do have the
     same entities. They are compared once for all, so long lists of either make few pairs.
@@ -142,7 +179,10 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     limits = pairs.groupBy("texts", "n").agg(F.max(most(F.col("both"))).alias("most")).where("n <= most")
     possible = stored(terms.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
 
-    places = stored(terms_of(texts).join(possible, "term").distinct(), "places-of-terms")
+    common = terms.join(possible, "term", "left_anti").orderBy(F.desc("n"), "term").limit(COMMON_WORDS)
+    common = stored(common.select(F.xxhash64("term").alias("word")), "common-words")
+    words = terms_of(texts).withColumn("word", F.xxhash64("term")).join(F.broadcast(common), "word", "left_anti")
+    places = stored(words.select("text_hash", "term").join(possible, "term").distinct(), "places-of-terms")
     rare = places.groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
     return places.join(rare, "term").select("text_hash", "term")
 
@@ -154,19 +194,30 @@ def merged(kinds: list[str]) -> Column:
     """
     labelled = lambda kind: F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("label")))
 
-    def step(done: Column, s: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["label"].alias("label"))
-        return F.when(last["end"] > s["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(s)))
+    def joined(every: Column, reach: Column) -> Column:
+        begins = F.filter(F.transform(every, lambda s, i: F.when(s["start"] >= F.coalesce(F.get(reach, i - 1), F.lit(0)), i)), lambda i: i.isNotNull())
+        stretch = lambda firsts, i, n: F.struct(F.get(every, i)["start"].alias("start"), F.get(reach, F.coalesce(F.get(firsts, n + 1), F.size(every)) - 1).alias("end"),
+                                                F.get(every, i)["label"].alias("label"))
+        return computed_once(begins, lambda firsts: F.transform(firsts, lambda i, n: stretch(firsts, i, n)))
 
-    return F.aggregate(F.array_sort(F.concat(*[labelled(k) for k in kinds])), F.array().cast("array<struct<start: int, end: int, label: string>>"), step)
+    sorted_spans = F.array_sort(F.concat(*[labelled(k) for k in kinds]))
+    return computed_once(sorted_spans, lambda every: computed_once(
+        running(F.transform(every, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), lambda reach: joined(every, reach)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with each of ``spans`` - (start, end, label), sorted, apart - replaced by its label."""
-    step = lambda done, s: F.struct(s["end"].alias("at"), F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), s["label"]).alias("text"))
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                       lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    """``text`` with each of ``spans`` - (start, end, label), sorted, apart - replaced by its label.
+
+    Characters of four bytes each are found by their place, so the time grows with the text alone.
+    """
+    def pieces(wide: Column, every: Column) -> Column:
+        cut = lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+        before = lambda i: F.coalesce(F.get(every, i - 1)["end"], F.lit(0))
+        kept = F.transform(every, lambda s, i: F.concat(cut(before(i), s["start"]), s["label"]))
+        return F.concat(F.array_join(kept, ""), cut(before(F.size(every)), F.octet_length(wide) / 4))
+
+    changed = computed_once(F.encode(text, "UTF-32"), lambda wide: computed_once(spans, lambda every: pieces(wide, every)))
+    return F.when(F.size(spans) == 0, text).otherwise(changed)
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def test_personal_data_and_revealing_terms(documents):
     assert found[72].ip[0].start == 2 and found[72].ip[0].end == 10
     assert [s.found for s in found[73].card] == ["4111-1111 1111 1111"] and [s.found for s in found[73].phone] == ["+49 (30) 1234-567"]
     assert [s.found for s in found[74].email] == ["a@b.c", "_d@e.f"]
-    assert {s.found for i in range(4) for s in found[i].term} == {"Zorblatt", "says", "wrote"} and not any(r.term for i, r in found.items() if i > 3)
+    assert {s.found for i in range(4) for s in found[i].term} == {"Zorblatt", "says", "wrote", "and"} and not any(r.term for i, r in found.items() if i > 3)
     assert len(found) == len(rows) and not found[70].email and privacy.personal_data(documents([])).collect() == []
 
 
@@ -93,11 +94,44 @@ def test_terms_at_the_ends_and_without_spaces(documents):
 
 def test_terms_of_an_entity_that_occurs_once(documents):
     # An invented address and name.
-    rows = [(i, f"plain words {i}") for i in range(2000)] + [(3000, "plain words of Quibbler, once@mail.example.org")]
+    rows = [(i, f"plain words of {i}") for i in range(2000)] + [(3000, "plain words of Quibbler, once@mail.example.org")]
     found = {r.doc_id: [s.found for s in r.term] for r in privacy.personal_data(documents(rows)).collect() if r.term}
     assert found == {3000: ["Quibbler"]}
 
 
+def test_short_names_are_terms(documents):
+    # Invented addresses and names.
+    rows = [(i, f"plain words {i} 普通") for i in range(2000)] + [(3000, "plain words Li, li@mail.example.org"), (3001, "普通 王芳 fang@mail.example.org")]
+    found = {r.doc_id: ([s.found for s in r.term], r.redacted) for r in privacy.personal_data(documents(rows)).collect() if r.term}
+    assert found == {3000: (["Li"], "plain words [TERM], [EMAIL]"), 3001: (["王芳"], "普通 [TERM] [EMAIL]")}
+
+
+def test_entities_equal_plain_patterns(documents):
+    pick = random.Random(7)
+    parts = ["a", "é", "@", ".", "-", "+", " ", "(", ")", "1", "23", "4111", "256", "10.0.0.1", "b.cd", "x@y.z", "4111 1111 1111 1111", "%", "_"]
+    rows = [(i, "".join(pick.choice(parts) for _ in range(pick.randrange(1, 60)))) for i in range(1500)]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+             "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def right(kind, match):
+        digits = [int(d) for d in match if d.isdigit()]
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+        return {"email": True, "ip": kind == "ip" and all(int(p) < 256 for p in match.split(".")),
+                "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}[kind]
+
+    for row in privacy.with_entities(documents(rows)).select("doc_id", "text", *plain).collect():
+        for kind, pattern in plain.items():
+            want = [(m.start(), m.end()) for m in re.finditer(pattern, row.text) if right(kind, m[0])]
+            assert [(s.start, s.end) for s in row[kind]] == want, (kind, row.text)
+
+
+def test_a_text_with_very_many_addresses(documents):
+    # Invented addresses.
+    rows = [(1, " ".join(f"é a{i}@mail.example.org" for i in range(12_000)))]
+    found = privacy.personal_data(documents(rows)).first()
+    assert len(found.email) == 12_000 and found.redacted == " ".join(["é [EMAIL]"] * 12_000)
+
+
 def test_redaction(documents):
     spans = F.array(F.struct(F.lit(2).alias("start"), F.lit(5).alias("end"), F.lit("[IP]").alias("label")))
     assert documents([(1, "é 123 x")]).select(privacy.redacted(F.col("text"), spans)).first()[0] == "é [IP] x"
@@ -105,7 +139,7 @@ def test_redaction(documents):
 
 def test_texts_are_redacted_by_what_is_found(documents):
     # Invented addresses, numbers and a name.
-    rows = [(i, f"plain words {i}") for i in range(2000)] + [(3000, None), (3001, ""), (3002, "é a@10.0.0.1, +49 (30) 1234-567 plain"), (3003, "Quibbler: words of q@mail.example.org")]
+    rows = [(i, f"plain words of é {i}") for i in range(2000)] + [(3000, None), (3001, ""), (3002, "é a@10.0.0.1, +49 (30) 1234-567 plain"), (3003, "Quibbler: words of q@mail.example.org")]
     found = {r.doc_id: r.redacted for r in privacy.personal_data(documents(rows)).collect()}
     assert found == dict(rows) | {3002: "é [EMAIL], [PHONE] plain", 3003: "[TERM]: words of [EMAIL]"}
 
