@@ -22,7 +22,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.llm.corpus import corpus_table, utf8
@@ -34,8 +34,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 80
 REGISTER_BITS, MANTISSA_BITS, BAND_REGISTERS = 8, 10, 6
 REGISTERS = 1 << REGISTER_BITS
 BANDS = REGISTERS // BAND_REGISTERS
-#: How far below the bound, in percent, an estimate may lie: several standard errors.
-MARGIN = 20
+#: How far below the bound, in percent, an estimate may lie: five standard errors, and more
+#: for sets of few shingles, whose registers are copies of each other.
+MARGIN, SMALL_SET_MARGIN = 13, 20
 
 
 def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
@@ -116,6 +117,22 @@ def banded(sets: DataFrame) -> DataFrame:
     return sets.select("id", "registers").mapInArrow(bands, "band bigint, id bigint")
 
 
+def margin(size: str) -> Column:
+    """How far below the bound the estimate for a set of this size may lie, in percent."""
+    return F.when(F.col(size) < REGISTERS, SMALL_SET_MARGIN).otherwise(MARGIN)
+
+
+def last_bits(registers: str) -> Column:
+    """The last bit of each register, in integers of 64 bits."""
+
+    @F.arrow_udf("array<bigint>")
+    def packed(registers: pa.Array) -> pa.Array:
+        rows = np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(-1, REGISTERS)
+        return pa.array(list(np.packbits((rows & 1).astype(np.uint8), axis=1).view(np.int64)), pa.list_(pa.int64()))
+
+    return packed(registers)
+
+
 def likely(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) whose sizes allow the similarity and whose estimate does not rule it out."""
 
@@ -127,16 +144,8 @@ def likely(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     both = both.where(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-    rated = both.select("a", "b", estimated("registers_a", "registers_b", "n_a", "n_b").alias("estimate"))
-    return rated.where(F.col("estimate") >= (similarity - MARGIN) / 100)
-
-
-def texts_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, text) of all sets in the pairs."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = stored(sets.join(ids, "id").select("id", "doc_id", "text_hash"), "texts-to-compare")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return stored(texts.join(wanted, ["doc_id", "text_hash"]).select("id", "text"), "texts")
+    rated = both.select("a", "b", margin("n_a").alias("margin"), estimated("registers_a", "registers_b", "n_a", "n_b").alias("estimate"))
+    return rated.where(F.col("estimate") * 100 >= similarity - F.col("margin")).drop("margin")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
@@ -166,7 +175,9 @@ def linked(sets: DataFrame, docs: DataFrame, shingle_words: int, similarity: int
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     tried = stored(likely(members.where("id != leader").select(*pair("id", "leader")).distinct(), sets, similarity), "likely-pairs")
 
-    texts = texts_of(tried, sets, docs)
+    candidates = stored(sets.join(members.select("id").distinct(), "id").select("id", "doc_id", "text_hash"), "candidates")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = stored(texts.join(candidates, ["doc_id", "text_hash"]).select("id", "text"), "texts-of-candidates")
     best = stored(tried.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select(F.col("best.a").alias("a"), "b"), "likeliest-pairs")
     links = stored(confirmed(best, texts, shingle_words, similarity), "links")
     rest = stored(apart(tried.select("a", "b").join(best, ["a", "b"], "left_anti"), components(links, "a", "b")), "other-pairs")
@@ -177,11 +188,16 @@ def linked(sets: DataFrame, docs: DataFrame, shingle_words: int, similarity: int
     named = members.where("n > 2 and id != leader").join(stored(groups, "groups"), "id", "left")
     named = stored(named.select("band", "id", F.coalesce("component_id", "id").alias("group")), "band-groups")
     divided = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    left = stored(named.join(stored(divided.select("band"), "divided-bands"), "band"), "texts-apart")
-    across = left.alias("x").join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")))
+    left = named.join(stored(divided.select("band"), "divided-bands"), "band").join(sets.select("id", "n_shingles", last_bits("registers").alias("bits")), "id")
+    left = stored(left, "texts-apart")
+    # Registers that differ have different last bits half the time, at most all of the time.
+    differing = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(REGISTERS // 64))
+    share = F.when(F.col("x.n_shingles") < REGISTERS, 1.0).otherwise(0.75) * (100 - similarity + margin("x.n_shingles")) / 100
+    near = (differing <= REGISTERS * share) & (100 * F.least("x.n_shingles", "y.n_shingles") >= similarity * F.greatest("x.n_shingles", "y.n_shingles"))
+    across = left.alias("x").join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & near)
     more = across.select(*pair(F.col("x.id"), F.col("y.id"))).distinct().join(tried, ["a", "b"], "left_anti")
     more = stored(likely(more, sets, similarity).select("a", "b"), "likely-pairs")
-    return components(links.unionByName(confirmed(more, texts_of(more, sets, docs), shingle_words, similarity)), "a", "b")
+    return components(links.unionByName(confirmed(more, texts, shingle_words, similarity)), "a", "b")
 
 
 def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -70,21 +70,21 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
-    def scores(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
+    def scores(self, texts: pa.Array) -> Iterator[tuple[str, float]]:
         """Language and score of each text, by the mean over its pieces."""
-        rows = [(i, piece) for i, text in enumerate(texts) for piece in pieces(letters(text))]
-        sums, parts = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for at in range(0, len(rows), BATCH) if self.languages else ():
-            some = rows[at:at + BATCH]
-            present = np.zeros((len(some), BUCKETS), np.float32)
-            for row, (_, piece) in zip(present, some):
-                mark_ngrams(piece, row)
-            of = [i for i, _ in some]
-            np.add.at(sums, of, present @ self.weights / np.sqrt(present.sum(axis=1, keepdims=True)))
-            np.add.at(parts, of, 1)
-        for row, n in zip(sums, parts):
-            best = int(np.argmax(row)) if n else -1
-            yield (self.languages[best], float(np.clip((row[best] / n + 1) / 2, 0, 1))) if n else (UNDETERMINED, 0.0)
+        present = np.zeros((BATCH, BUCKETS), np.float32)
+        for at in range(0, len(texts), BATCH):
+            for text in texts.slice(at, BATCH).to_pylist():
+                parts = pieces(letters(text)) if self.languages else []
+                values = np.zeros(len(self.languages))
+                for start in range(0, len(parts), BATCH):
+                    rows = present[:len(parts) - start]
+                    rows[:] = 0
+                    for row, piece in zip(rows, parts[start:]):
+                        mark_ngrams(piece, row)
+                    values += (rows @ self.weights / np.sqrt(rows.sum(axis=1, keepdims=True))).sum(axis=0)
+                best = int(np.argmax(values)) if parts else -1
+                yield (self.languages[best], float(np.clip((values[best] / len(parts) + 1) / 2, 0, 1))) if parts else (UNDETERMINED, 0.0)
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, np.ndarray]]:
@@ -156,7 +156,7 @@ def predict(model: LanguageModel, text: Column) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def languages(texts: pa.Array) -> pa.Array:
-        found = list(shared.value.scores(texts.to_pylist()))
+        found = list(shared.value.scores(texts))
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     return languages.asNondeterministic()(text)  # else a filter on the result would classify each text again

@@ -29,7 +29,8 @@ PATTERNS = {
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Scripts that put no space between words; they are cut into runs of two letters.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-TERM = rf"[{UNSPACED}]{{1,2}}|[\p{{L}}&&[^{UNSPACED}]]+"
+#: Terms, and addresses so that their parts are not taken for terms.
+WORDS = rf"{PATTERNS['email']}|[{UNSPACED}]{{1,2}}|[\p{{L}}&&[^{UNSPACED}]]+"
 DISCLOSURE = 0.9
 #: Common words that are told from possible terms where texts are read: 1 MB of hashes at most.
 COMMON_WORDS = 1 << 17
@@ -98,7 +99,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """Spans of personal data in each row of ``docs`` (doc_id, text), and of terms that reveal it.
 
     A term is a word, or two letters in a row in a script without spaces. It is reported in every
-    text, outside the entities there, if its disclosure of any entity, counted over all different
+    text, outside the addresses there, if its disclosure of any entity, counted over all different
     texts, reaches the threshold. An entity may occur in a single text. Null and empty texts have
     no spans. Rows that repeat a doc_id are each returned.
 
@@ -106,25 +107,12 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     found), in characters, the end exclusive; then ``redacted``, the text with all of these
     replaced by labels such as [EMAIL], null for a null text.
     """
-    terms = stored(revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.collect_list("term").alias("revealing")), "revealing-terms")
-    holding = stored(terms.select("text_hash"), "texts-with-terms")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    # Few texts hold a term. Only these meet the lists of terms, so others stay where they are read.
-    some = texts.join(holding, "text_hash", "left_semi").join(terms, "text_hash")
-    others = texts.join(holding, "text_hash", "left_anti").withColumn("revealing", F.lit(None).cast("array<string>"))
-    return spans_and_text(others).unionByName(spans_and_text(some))
-
-
-def spans_and_text(texts: DataFrame) -> DataFrame:
-    """The result rows for texts with their lists of ``revealing`` terms, null for none."""
-    rows = with_entities(texts.withColumn("no_text", F.col("text").isNull()))
-    blank = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.repeat(F.lit(" "), s["end"] - s["start"]).alias("label"))
-    rows = rows.withColumn("others", F.when(F.col("revealing").isNotNull(), redacted(F.col("text"), F.transform(merged([*PATTERNS]), blank))))
-    words = F.regexp_extract_all("others", F.lit(TERM), F.lit(0))
-    found = located(F.col("others"), TERM, words, lambda match: F.array_contains("revealing", F.lower(match)))
-    spans = rows.select("doc_id", "text_hash", "text", "no_text", *PATTERNS, F.coalesce(found, F.array().cast(SPANS)).alias("term"))
+    span = F.struct("start", (F.col("start") + F.length("word")).alias("end"), F.col("word").alias("found"))
+    terms = revealing_terms(docs, disclosure).groupBy("text_hash").agg(F.sort_array(F.collect_list(span)).alias("term"))
+    rows = with_entities(docs.select("doc_id", "text", F.col("text").isNull().alias("no_text"), F.xxhash64("text").alias("text_hash")))
+    found = rows.join(stored(terms, "revealing-terms"), "text_hash", "left").withColumn("term", F.coalesce("term", F.array().cast(SPANS)))
     clean = F.when(~F.col("no_text"), redacted(F.col("text"), merged([*PATTERNS, "term"])))
-    return spans.select("doc_id", "text_hash", *PATTERNS, "term", clean.alias("redacted"))
+    return found.select("doc_id", "text_hash", *PATTERNS, "term", clean.alias("redacted"))
 
 
 def with_entities(docs: DataFrame) -> DataFrame:
@@ -135,10 +123,11 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return matches.select(*own, "text", *[spans_of(k).alias(k) for k in PATTERNS])
 
 
-def terms_of(texts: DataFrame) -> DataFrame:
-    """(text_hash, term): the different terms of each text, some of them repeated."""
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
-    return texts.select("text_hash", F.explode(words).alias("term")).select("text_hash", F.lower("term").alias("term"))
+def words_of(texts: DataFrame) -> DataFrame:
+    """(text_hash, start, word, term): all words of each text outside addresses, and in lower case."""
+    found = located(F.col("text"), WORDS, F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), lambda match: ~match.contains("@"))
+    words = texts.select("text_hash", F.explode(found).alias("w"))
+    return words.select("text_hash", "w.start", F.col("w.found").alias("word"), F.lower("w.found").alias("term"))
 
 
 def alike(rows: DataFrame, item: str) -> DataFrame:
@@ -147,7 +136,7 @@ def alike(rows: DataFrame, item: str) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
-    """(text_hash, term): terms at or above the disclosure threshold for an entity, in all texts that hold them.
+    """(text_hash, start, word): terms at or above the disclosure threshold for an entity, wherever they stand.
 
     With an entity in a share p of the texts, a term reaches the threshold if at least
     p ^ (1 - disclosure) of its own texts hold the entity. That share is smoothed, as if the
@@ -168,7 +157,7 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
 
     entity = holders.select("text_hash", F.explode("entities").alias("entity"))
     entity = entity.join(alike(entity, "entity").where(F.col("n") < n_texts), "entity").select("text_hash", F.col("texts").alias("entity_texts"), F.col("n").alias("n_entity")).distinct()
-    term = stored(terms_of(holders).distinct(), "terms-beside-personal-data")
+    term = stored(words_of(holders).select("text_hash", "term").distinct(), "terms-beside-personal-data")
     terms = stored(alike(term, "term"), "texts-of-terms")
     term = term.join(terms, "term").select("text_hash", "texts", "n").distinct()
 
@@ -180,11 +169,11 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     possible = stored(terms.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
 
     common = terms.join(possible, "term", "left_anti").orderBy(F.desc("n"), "term").limit(COMMON_WORDS)
-    common = stored(common.select(F.xxhash64("term").alias("word")), "common-words")
-    words = terms_of(texts).withColumn("word", F.xxhash64("term")).join(F.broadcast(common), "word", "left_anti")
-    places = stored(words.select("text_hash", "term").join(possible, "term").distinct(), "places-of-terms")
-    rare = places.groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
-    return places.join(rare, "term").select("text_hash", "term")
+    common = stored(common.select(F.xxhash64("term").alias("hash")), "common-words")
+    words = words_of(texts).withColumn("hash", F.xxhash64("term")).join(F.broadcast(common), "hash", "left_anti").drop("hash")
+    places = stored(words.join(possible, "term").distinct(), "places-of-terms")
+    rare = places.select("text_hash", "term", "most").distinct().groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
+    return places.join(rare, "term").select("text_hash", "start", "word")
 
 
 def merged(kinds: list[str]) -> Column:
