@@ -21,9 +21,16 @@ def qualify_columns(df: DataFrame, suffix: str, columns: Iterable[str],
     return df.withColumnsRenamed(mapping)
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns by a name-to-type map; values that do not parse become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
+def cast_columns(df: DataFrame, types: Mapping[str, str], patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """Cast columns by a name-to-type map; values that do not parse become NULL.
+
+    ``patterns`` may name, for a type, the only texts that are read as it.
+    """
+    def cast(name: str, kind: str):
+        text = F.col(name)
+        return (F.when(text.rlike(patterns[kind]), text) if patterns and kind in patterns else text).try_cast(kind)
+
+    return df.withColumns({c: cast(c, t) for c, t in types.items() if c in df.columns})
 
 
 def filter_in(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:

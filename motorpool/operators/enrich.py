@@ -18,16 +18,17 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enrich_history(history: DataFrame, vehicles: DataFrame, locations: DataFrame) -> DataFrame:
+def enrich_history(history: DataFrame, vehicles: DataFrame, locations: DataFrame, within: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Every history row with its vehicle's and its location's columns.
 
     History rows without a vehicle or location keep NULLs there; repeated keys on
     the dimension side multiply rows. The vehicle's own location becomes
-    ``location_id_vehicle`` so that ``location_id`` is the history row's.
+    ``location_id_vehicle`` so that ``location_id`` is the history row's. With ``within``, rows
+    match only if these columns are equal too. ``keep`` names further history columns to return.
     """
     v = qualify_columns(trim_column_names(vehicles), "vehicle", ("status", "location_id") + AUDIT)
     h = qualify_columns(trim_column_names(history), "vehicle_history",
                         ("status", "start_time", "end_time") + AUDIT, {"id": "history_id"})
     loc = qualify_columns(trim_column_names(locations), "location", AUDIT)
-    joined = h.join(v, "vehicle_id", "left").join(loc, "location_id", "left")
-    return joined.select(*ENRICHED_COLUMNS)
+    joined = h.join(v, [*within, "vehicle_id"], "left").join(loc, [*within, "location_id"], "left")
+    return joined.select(*within, *keep, *ENRICHED_COLUMNS)

@@ -7,14 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import growth, sketches, trends
+from motorpool.operators import growth, restatement, sketches, trends
 from motorpool.operators.quality import quarantine_sales
 from motorpool.operators.utilization import revenue_per_rent_hour as per_rent_hour
 from motorpool.operators.versions import latest_version
 from motorpool.plans.schemas import GROWTH_SCHEMA
-from motorpool.session import fresh_folder, use_utc
+from motorpool.session import fresh_folder, lasting_folder, stored, use_utc
 from motorpool.sources.files import (
-    publish_version, read_csv, read_current, read_keyed, read_parquet, upsert_latest, write_csv,
+    import_csv, read_csv, read_keyed, read_parquet, read_stored, replace_stored, upsert_latest, write_csv,
     write_parquet,
 )
 from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records
@@ -289,18 +289,88 @@ def sale_records_merge(spark: SparkSession, source_dir: str,
 
 
 def refresh_revenue_report(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
-    """One scheduled run: re-read sale records, recompute growth, publish a new report version."""
+    """One scheduled run: re-read sale records, recompute growth and replace the report at ``store``."""
     use_utc(spark)
-    report = growth.revenue_growth(sale_records(spark, source_dir))
-    publish_version(report, store)
-    return read_current(spark, store, GROWTH_SCHEMA)
+    replace_stored(growth.revenue_growth(sale_records(spark, source_dir)), store)
+    return read_stored(spark, store, GROWTH_SCHEMA)
+
+
+def revenue_report_refresh(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the monthly report at its lasting address, by default under the shared folder."""
+    return refresh_revenue_report(spark, source_dir, store or lasting_folder(spark, "revenue-growth"))
+
+
+# Months whose report row differs between the records before a time and all of them.
+REVENUE_REPORT_CHANGES_SQL = f"""
+WITH earlier AS ({_growth_sql(where="WHERE recorded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}), later AS ({_growth_sql()})
+SELECT l.month_only, CASE WHEN e.found IS NULL THEN 'added' ELSE 'changed' END AS change, e.revenue_sum AS old_revenue_sum,
+       l.revenue_sum AS new_revenue_sum, e.growth_rate AS old_growth_rate, l.growth_rate AS new_growth_rate
+FROM later l LEFT JOIN (SELECT *, 1 AS found FROM earlier) e ON e.month_only IS NOT DISTINCT FROM l.month_only
+WHERE e.found IS NULL
+   OR coalesce(abs(e.revenue_sum - l.revenue_sum) > 0.005, (e.revenue_sum IS NULL) <> (l.revenue_sum IS NULL))
+   OR coalesce(abs(e.previous_month_revenue - l.previous_month_revenue) > 0.005,
+               (e.previous_month_revenue IS NULL) <> (l.previous_month_revenue IS NULL))
+"""
+
+
+def replace_report_with_changes(report: DataFrame, store: str) -> DataFrame:
+    """Replace the growth report at ``store`` and return the months in which the new one differs.
+
+    A month is 'added' if the stored report lacks it, 'changed' if its revenue or the previous
+    month's differs by more than half a cent, or is NULL in one of them only.
+    """
+    old = read_stored(report.sparkSession, store, GROWTH_SCHEMA).alias("old")
+    new = stored(report, "revenue-report").alias("new")
+
+    def differs(name: str):
+        before, after = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return F.coalesce(F.abs(before - after) > 0.005, before.isNull() != after.isNull())
 
+    both = new.join(old.withColumn("found", F.lit(True)), F.col("new.month_only").eqNullSafe(F.col("old.month_only")), "left")
+    changed = both.where(F.col("found").isNull() | differs("revenue_sum") | differs("previous_month_revenue"))
+    values = [F.col(f"{run}.{name}").alias(f"{run}_{name}") for name in ("revenue_sum", "growth_rate") for run in ("old", "new")]
+    result = stored(changed.select("new.month_only", F.when(F.col("found"), "changed").otherwise("added").alias("change"), *values), "revenue-report-changes")
+    replace_stored(new, store)
+    return result
 
-def revenue_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two scheduled runs into one store; the store then holds exactly one run's rows."""
-    store = fresh_folder(spark, "revenue-report-store")
-    refresh_revenue_report(spark, source_dir, store)
-    return refresh_revenue_report(spark, source_dir, store)
+
+def revenue_report_changes(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01 00:00:00", store: str | None = None) -> DataFrame:
+    """Run the report over records before ``cutoff``, then over all, and list the months that changed."""
+    use_utc(spark)
+    store, sales = store or lasting_folder(spark, "revenue-growth"), sale_records(spark, source_dir)
+    replace_stored(growth.revenue_growth(sales.where(F.col("recorded_at") < F.lit(cutoff).cast("timestamp"))), store)
+    return replace_report_with_changes(growth.revenue_growth(sales), store)
+
+
+# For each month with arrivals, every sale by its latest record known at that month's end.
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH closes AS (SELECT DISTINCT CAST(date_trunc('month', recorded_at) AS DATE) AS close_month FROM sale_records),
+known AS (
+  SELECT close_month, sale_id, arg_max({{'d': sale_date, 'r': revenue}}, recorded_at) AS s
+  FROM closes JOIN sale_records ON recorded_at < close_month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT close_month, CAST(date_trunc('month', s.d) AS DATE) AS month_only, COUNT(*) AS sales,
+       CAST(SUM(CAST(s.r AS DECIMAL(38,18))) AS DOUBLE) AS revenue_sum
+FROM known GROUP BY ALL
+"""
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as known at every later month-end."""
+    use_utc(spark)
+    return restatement.revenue_restatements(sale_records(spark, source_dir))
+
+
+def import_sales(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Import CSV files of sale records; replace ``<store>/rows`` by the good lines and ``<store>/bad_lines`` by the others.
+
+    Returns both: a line that is no sale record is kept as written in ``bad_line``.
+    """
+    use_utc(spark)
+    lines = stored(import_csv(spark, path, SALE_RECORDS_SCHEMA), "imported-sales")
+    rows, bad = lines.where("bad_line is null").drop("bad_line"), lines.where("bad_line is not null").select("bad_line")
+    replace_stored(bad, f"{store}/bad_lines")
+    replace_stored(rows, f"{store}/rows")
+    return read_stored(spark, f"{store}/rows", rows.schema).unionByName(read_stored(spark, f"{store}/bad_lines", bad.schema), allowMissingColumns=True)
 
 
 def revenue_growth_single_query(spark: SparkSession, source_dir: str, relation: str = "Sales") -> DataFrame:

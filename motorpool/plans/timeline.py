@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.operators import clusters, network, timeline
+from motorpool.operators import clusters, network, rentals, timeline
 from motorpool.session import use_utc
 from motorpool.sources.tables import history, sale_records, vehicles
 
@@ -239,3 +239,53 @@ def fleet_availability_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles per status group at every midnight and their share of that day's vehicles."""
     use_utc(spark)
     return timeline.availability_daily(timeline.status_snapshot_daily(history(spark, source_dir)))
+
+
+# Time from each rental to the vehicle's next one, with the hours in between by what they were.
+RENTAL_TURNAROUND_SQL = f"""
+WITH {_CURRENT}, {_islands("('ONRENT', 'REPLACEMENT', 'OVERDUE')")},
+rentals AS (
+  SELECT vehicle_id, island, arg_min(id, (start_time, id)) AS rental_id, last({{'l': location_id}} ORDER BY start_time, id).l AS location_id,
+         max(end_time) AS returned_at, min(start_time) AS rented_at, min((start_time, id)) AS first, max((start_time, id)) AS last
+  FROM islands WHERE hit GROUP BY vehicle_id, island
+), turns AS (
+  SELECT *, lead(rented_at) OVER w AS next_rented_at, lead(first) OVER w AS next_first FROM rentals WINDOW w AS (PARTITION BY vehicle_id ORDER BY island)
+)
+SELECT rental_id, t.vehicle_id, any_value(t.location_id) AS location_id, any_value(returned_at) AS returned_at, any_value(next_rented_at) AS next_rented_at,
+       greatest(any_value(epoch_us(next_rented_at) - epoch_us(returned_at)) / 3.6e9, 0) AS turnaround_hours,
+       coalesce(sum(epoch_us(i.end_time) - epoch_us(i.start_time)) FILTER (i.status = 'YARD'), 0) / 3.6e9 AS idle_hours,
+       coalesce(sum(epoch_us(i.end_time) - epoch_us(i.start_time))
+         FILTER (i.status IN ('CLEANING', 'RELOCATION', 'TRANSIT', 'PANELSHOP', 'MAINTENANCE', 'PENDING')), 0) / 3.6e9 AS ops_hours
+FROM turns t LEFT JOIN islands i ON i.vehicle_id = t.vehicle_id AND NOT i.hit AND (i.start_time, i.id) > t.last AND (i.start_time, i.id) < t.next_first
+WHERE next_rented_at IS NOT NULL GROUP BY rental_id, t.vehicle_id
+"""
+
+
+def rental_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time from each rental's end to the vehicle's next one, with yard and operations hours in between."""
+    use_utc(spark)
+    return rentals.rental_turnaround(history(spark, source_dir))
+
+
+# Vehicles on rent at every start and midnight, counted one by one.
+LOCATION_PEAK_RENTALS_DAILY_SQL = f"""
+WITH {_CURRENT},
+rented AS (
+  SELECT coalesce(location_id, -1) AS loc, vehicle_id, start_time, end_time FROM closed
+  WHERE status IN ('ONRENT', 'REPLACEMENT', 'OVERDUE') AND end_time > start_time
+), moments AS (
+  SELECT loc, start_time AS t FROM rented
+  UNION SELECT loc, unnest(generate_series(date_trunc('day', start_time) + INTERVAL 1 DAY, end_time, INTERVAL 1 DAY)) FROM rented
+), counted AS (
+  SELECT m.loc, m.t, count(DISTINCT r.vehicle_id) AS n
+  FROM moments m JOIN rented r ON r.loc = m.loc AND r.start_time <= m.t AND r.end_time > m.t GROUP BY m.loc, m.t
+)
+SELECT nullif(loc, -1) AS location_id, CAST(t AS DATE) AS day, max(n) AS peak_vehicles, arg_max(t, (n, -epoch_us(t))) AS peak_start
+FROM counted GROUP BY loc, CAST(t AS DATE)
+"""
+
+
+def location_peak_rentals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most vehicles on rent at the same moment, per location and day."""
+    use_utc(spark)
+    return rentals.peak_rentals_daily(history(spark, source_dir))

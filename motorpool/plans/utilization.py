@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from motorpool.operators.enrich import enrich_history
 from motorpool.operators import utilization as util
+from motorpool.operators.restatement import hours_by_record_state
 from motorpool.plans.schemas import ENRICHED_SCHEMA, UTILIZATION_SCHEMA
-from motorpool.session import fresh_folder, use_utc
+from motorpool.session import fresh_folder, lasting_folder, use_utc
 from motorpool.sources.files import (
-    publish_version, read_current, read_parquet, save_stage, write_csv, write_parquet,
+    read_parquet, read_stored, replace_stored, save_stage, write_csv, write_parquet,
 )
 from motorpool.sources.tables import history, locations, vehicles
-from motorpool.vocabulary import REPORT_COLUMNS, REPORT_KEYS
+from motorpool.vocabulary import LISTED_STATUSES, REPORT_COLUMNS, REPORT_KEYS
 
 
 def _secs(col: str) -> str:
@@ -297,13 +298,35 @@ def utilization_parquet_by_day(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def refresh_utilization_report(spark: SparkSession, source_dir: str, store: str) -> DataFrame:
-    """One scheduled run: re-read the fleet tables, recompute, publish a new report version."""
-    publish_version(utilization_report(spark, source_dir), store)
-    return read_current(spark, store, UTILIZATION_SCHEMA)
+    """One scheduled run: re-read the fleet tables, recompute and replace the report at ``store``."""
+    replace_stored(utilization_report(spark, source_dir), store)
+    return read_stored(spark, store, UTILIZATION_SCHEMA)
+
+
+def utilization_report_refresh(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh the daily report at its lasting address, by default under the shared folder."""
+    return refresh_utilization_report(spark, source_dir, store or lasting_folder(spark, "daily-utilization"))
+
+
+# Hours of each report day by the state of the record that each row is.
+UTILIZATION_HOURS_AUDIT_SQL = f"""
+WITH classed AS (
+  SELECT *, row_number() OVER (PARTITION BY id, updated_at) AS copy,
+         coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00') < max(coalesce(updated_at, TIMESTAMPTZ '0001-01-01 00:00:00+00')) OVER (PARTITION BY id) AS old
+  FROM vehicle_history
+), hours AS (
+  SELECT CAST(h.created_at AS DATE) AS created_date, (floor(epoch(h.end_time)) - floor(epoch(h.start_time))) / 3600.0 AS hrs,
+         CASE WHEN copy > 1 THEN 'repeated' WHEN old THEN 'superseded' WHEN h.deleted_at IS NOT NULL THEN 'deleted' ELSE 'current' END AS class
+  FROM classed h JOIN vehicles v ON v.vehicle_id = h.vehicle_id AND v.status IN {LISTED_STATUSES}
+)
+SELECT created_date, coalesce(sum(hrs), 0) AS reported_hours, coalesce(sum(hrs) FILTER (class = 'current'), 0) AS current_hours,
+       coalesce(sum(hrs) FILTER (class = 'deleted'), 0) AS deleted_hours, coalesce(sum(hrs) FILTER (class = 'superseded'), 0) AS superseded_hours,
+       coalesce(sum(hrs) FILTER (class = 'repeated'), 0) AS repeated_hours
+FROM hours GROUP BY created_date
+"""
 
 
-def utilization_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two scheduled runs into one store; the store then holds exactly one run's rows."""
-    store = fresh_folder(spark, "utilization-report-store")
-    refresh_utilization_report(spark, source_dir, store)
-    return refresh_utilization_report(spark, source_dir, store)
+def utilization_hours_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hours of each report day, split into current, deleted, superseded and repeated records."""
+    use_utc(spark)
+    return hours_by_record_state(history(spark, source_dir), vehicles(spark, source_dir))

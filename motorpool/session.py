@@ -41,6 +41,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/motorpool/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared root where a report stays, for each run to replace it."""
+    return f"{shared_folder(spark)}/motorpool/reports/{name}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder.
 

@@ -213,3 +213,36 @@ def upsert_latest(spark: SparkSession, store: str, incoming: DataFrame, key: str
 def read_keyed(spark: SparkSession, store: str, columns: Sequence[str]) -> DataFrame:
     """The rows of a store written by ``upsert_latest``, without its range column."""
     return read_parquet(spark, store).select(*columns)
+
+
+def replace_stored(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path``, a lasting address, by ``df``.
+
+    The new rows are first written beside it, to ``<path>-next``. A stop during the
+    replacement leaves that committed copy, which ``read_stored`` then reads and the next
+    replacement starts from, so that at every moment one whole table can be read.
+    """
+    following = save_stage(df, f"{path.rstrip('/')}-next")
+    following.write.mode("overwrite").parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``replace_stored`` keeps at ``path``; no rows before the first one."""
+    for place in (path, f"{path.rstrip('/')}-next"):
+        if stage_is_complete(spark, place):
+            return spark.read.schema(schema).parquet(place)
+    return spark.createDataFrame([], schema)
+
+
+def import_csv(spark: SparkSession, path: str, schema: StructType, bad_line: str = "bad_line") -> DataFrame:
+    """Rows of CSV files in which some lines may be damaged.
+
+    A line with as many fields as ``schema``, each empty or readable as its column's type, is
+    a typed row whose ``bad_line`` is NULL. Any other line is kept as written in ``bad_line``,
+    with NULL in all other columns. No line spans several.
+    """
+    options = {"header": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad_line,
+               "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    lines = spark.read.schema(StructType([*schema.fields]).add(bad_line, "string")).options(**options).csv(path)
+    good = F.col(bad_line).isNull()
+    return lines.select(*[F.when(good, F.col(name)).alias(name) for name in schema.fieldNames()], bad_line)

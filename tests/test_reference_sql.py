@@ -23,6 +23,12 @@ PAIRS = [
     (revenue.sales_csv_roundtrip, revenue.SALE_RECORDS_SQL),
     (revenue.sale_records_merge, revenue.SALE_RECORDS_DEDUP_SQL),
     (revenue.revenue_report_refresh, revenue.MONTHLY_REVENUE_GROWTH_SQL),
+    (revenue.revenue_report_changes, revenue.REVENUE_REPORT_CHANGES_SQL),
+    (revenue.revenue_restatements, revenue.REVENUE_RESTATEMENTS_SQL),
+    (utilization.utilization_hours_audit, utilization.UTILIZATION_HOURS_AUDIT_SQL),
+    (timeline.rental_turnaround, timeline.RENTAL_TURNAROUND_SQL),
+    (timeline.location_peak_rentals_daily, timeline.LOCATION_PEAK_RENTALS_DAILY_SQL),
+    (pages.published_history_load, pages.PUBLISHED_HISTORY_SQL),
     (utilization.daily_vehicle_utilization, utilization.DAILY_UTILIZATION_SQL),
     (utilization.utilization_report_preview, utilization.UTILIZATION_PREVIEW_SQL),
     (utilization.fleet_history_enriched, utilization.FLEET_HISTORY_ENRICHED_SQL),
@@ -84,5 +90,15 @@ def test_job_equals_reference_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), duck(tables_dir, sql))
 
 
+ON_ODD_ROWS = [(j, s) for j, s in PAIRS if j in (
+    revenue.revenue_report_changes, revenue.revenue_restatements, utilization.utilization_hours_audit,
+    timeline.rental_turnaround, timeline.location_peak_rentals_daily, pages.published_history_load)]
+
+
+@pytest.mark.parametrize("job, sql", ON_ODD_ROWS, ids=[j.__name__ for j, _ in ON_ODD_ROWS])
+def test_job_equals_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck(odd_dir, sql))
+
+
 def test_every_pair_reads_the_same_folder(tables_dir):
     assert os.path.exists(os.path.join(tables_dir, "vehicle_history.parquet"))
