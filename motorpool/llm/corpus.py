@@ -17,6 +17,18 @@ BLANK = r"[\x20\x09-\x0D]"
 PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+#: Texts sent to a Python worker at once. Spark's own number suits short rows; texts of some
+#: kilobytes would take up whole partitions, on both sides.
+TEXTS_PER_BATCH = 1000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Have this session pass rows to Python workers in batches that suit texts, if they are larger."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
+
+
 def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables, with the schema its files carry.
 
@@ -24,6 +36,7 @@ def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     did. On a cluster it is shipped with ``--py-files``.
     """
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+    send_few_texts(spark)
     return spark.read.parquet(table_path(tables, name))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table
+from motorpool.llm.corpus import corpus_table, send_few_texts
 
 UNDETERMINED = "und"
 LENGTHS = (1, 2, 3, 4)
@@ -174,6 +174,7 @@ def with_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
     have a lang. Texts that are null or without a letter go. If no row has a lang, all others
     stay, as undetermined. Rows that repeat stay as they are, and so do other columns.
     """
+    send_few_texts(docs.sparkSession)
     model = fit(docs if labelled is None else labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(UNDETERMINED))
