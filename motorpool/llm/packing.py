@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorpool.llm.corpus import corpus_table, utf8
-from motorpool.llm.tokens import encoder
+from motorpool.llm.tokens import encoder, forget_words
 from motorpool.session import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -136,7 +136,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     number, small = {s: i for i, s in enumerate(order)}, id_type(tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # this worker's memory of words, of no more use once all texts are encoded
+        forget_words()  # of no more use once all texts are encoded
         schedule = Schedule([totals[s] for s in order], capacity)
         for batch in batches:
             rows, pieces = [], []

@@ -7,6 +7,8 @@ most of them, which saves most of the tokenizer's work.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 from functools import lru_cache
 
@@ -76,3 +78,13 @@ def packed(ids: list[int]) -> bytes:
 def encoder(file: str) -> WordEncoder:
     """The encoder of this Python worker, which later tasks use again."""
     return WordEncoder(file)
+
+
+def forget_words() -> None:
+    """Free this worker's encoder and hand its memory back, for whatever runs there next."""
+    if encoder.cache_info().currsize:
+        encoder.cache_clear()
+        gc.collect()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
