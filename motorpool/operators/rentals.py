@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorpool.functions.numbers import exact_money_sum
 from motorpool.functions.timing import exact_hours_between, micros_between
 from motorpool.operators.sequence import ROWS_PER_CHUNK, ordered_scan
-from motorpool.operators.timeline import ORDER, closed_intervals
+from motorpool.operators.timeline import ORDER, closed_intervals, status_islands
+from motorpool.operators.versions import latest_version
 from motorpool.session import stored
 from motorpool.vocabulary import IDLE_STATUSES, OPS_STATUSES, RENT_STATUSES
 
@@ -42,6 +44,29 @@ def rental_turnaround(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK)
         F.greatest(exact_hours_between("returned_at", "next_rented_at"), F.lit(0.0)).alias("turnaround_hours"), hours("idle"), hours("ops"))
 
 
+def rental_revenue(history: DataFrame, sales: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Number and revenue of each rental's sales, with one more row per vehicle for sales without a rental.
+
+    A sale belongs to the vehicle's last rental that began before its day ended. Sales and
+    rentals are read together in order of time, each sale taking the rental seen last.
+    """
+    rented = status_islands(closed_intervals(history), RENT_STATUSES, rows_per_chunk, history)
+    first = F.min(F.struct("start_time", "id")).alias("first")
+    rentals = rented.groupBy("vehicle_id", "_island").agg(first, F.max("end_time").alias("returned_at")).select(
+        "vehicle_id", F.col("first.start_time").alias("at"), F.lit(1).alias("kind"), F.col("first.id").alias("id"), F.lit(None).cast("double").alias("revenue"),
+        F.struct(F.col("first.id").alias("rental_id"), F.col("first.start_time").alias("rented_at"), "returned_at").alias("rental"))
+    sold = latest_version(sales, ["sale_id"], "recorded_at").select(
+        "vehicle_id", F.date_add("sale_date", 1).cast("timestamp").alias("at"), F.lit(0).alias("kind"), F.col("sale_id").alias("id"), "revenue",
+        F.lit(None).cast(rentals.schema["rental"].dataType).alias("rental"))
+    events = stored(rentals.unionByName(sold), "rentals-and-sales")
+    placed = F.col("vehicle_id").isNotNull() & F.col("at").isNotNull()
+    matched = ordered_scan(events.where(placed), "vehicle_id", ["at", "kind", "id"], carry=["rental"], rows_per_chunk=rows_per_chunk)
+    matched = matched.withColumn("rental", F.col("carry_rental")).select(*events.columns).unionByName(events.where(~placed))
+    return matched.groupBy("vehicle_id", "rental").agg(
+        F.count(F.when(F.col("kind") == 0, 1)).alias("sales"), F.coalesce(exact_money_sum("revenue"), F.lit(0.0)).alias("revenue")
+    ).select("rental.rental_id", "vehicle_id", "rental.rented_at", "rental.returned_at", "sales", "revenue")
+
+
 def changes(intervals: DataFrame, *keys: str) -> DataFrame:
     """(keys, at, change): at each start and end of an interval, how many more are open from then on."""
     ends = F.explode(F.array(F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),

@@ -38,20 +38,13 @@ def _time_bucket(df: DataFrame, time_col: str) -> Column:
     return F.col(time_col).cast("long")
 
 
-def assign_chunks(df: DataFrame, key: str, time_col: str,
-                  rows_per_chunk: int = ROWS_PER_CHUNK,
-                  stats_from: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
-
-    Also returns whether any key was split. ``stats_from`` may name a cheaper table whose
-    rows per key and time contain those of ``df`` (for example the raw table ``df`` was
-    reduced from); only the balance of chunks depends on it.
-    """
-    source = df if stats_from is None else stats_from
+def chunk_starts(source: DataFrame, key: str, time_col: str,
+                 rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame | None:
+    """(key, ``_starts``): the hours at which the chunks of each hot key start; None without hot keys."""
     hot = stored(source.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") > rows_per_chunk).select(key), "hot-keys")
     if hot.isEmpty():
-        return df.withColumns({"_chunk": F.lit(0).cast("long"), "_hot": F.lit(False)}), False
+        return None
     counts = (source.select(key, _time_bucket(source, time_col).alias("_bucket")).join(hot, key)
               .groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n")))
     before = (Window.partitionBy(key).orderBy("_bucket")
@@ -60,9 +53,24 @@ def assign_chunks(df: DataFrame, key: str, time_col: str,
                                                 / F.lit(rows_per_chunk)))
             .groupBy(key, "_chunk").agg(F.min("_bucket").alias("_start"))
             .groupBy(key).agg(F.collect_list("_start").alias("_starts")))
+    return stored(cuts, "chunk-starts")
+
+
+def assign_chunks(df: DataFrame, key: str, time_col: str,
+                  rows_per_chunk: int = ROWS_PER_CHUNK,
+                  stats_from: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
+
+    Also returns whether any key was split. ``stats_from`` may name a cheaper table whose
+    rows per key and time contain those of ``df`` (for example the raw table ``df`` was
+    reduced from); only the balance of chunks depends on it.
+    """
+    starts = chunk_starts(df if stats_from is None else stats_from, key, time_col, rows_per_chunk)
+    if starts is None:
+        return df.withColumns({"_chunk": F.lit(0).cast("long"), "_hot": F.lit(False)}), False
     bucket = _time_bucket(df, time_col)
     begun = F.size(F.filter("_starts", lambda start: start <= bucket))
-    out = (df.join(stored(cuts, "chunk-starts"), key, "left")
+    out = (df.join(starts, key, "left")
            .withColumn("_hot", F.col("_starts").isNotNull())
            .withColumn("_chunk", F.when(F.col("_hot"), begun).otherwise(0).cast("long"))
            .drop("_starts"))

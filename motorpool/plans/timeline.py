@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.operators import clusters, network, rentals, timeline
-from motorpool.session import use_utc
+from motorpool.operators import clusters, network, rentals, resolved, timeline
+from motorpool.session import lasting_folder, use_utc
+from motorpool.sources.files import read_stored, replace_stored
 from motorpool.sources.tables import history, sale_records, vehicles
 
 # Latest version of each interval id, shared by the statements below.
@@ -289,3 +290,66 @@ def location_peak_rentals_daily(spark: SparkSession, source_dir: str) -> DataFra
     """Most vehicles on rent at the same moment, per location and day."""
     use_utc(spark)
     return rentals.peak_rentals_daily(history(spark, source_dir))
+
+
+# The deciding record of every span between two bounds of a vehicle's records, spans of one record joined.
+VEHICLE_TIMELINE_SQL = f"""
+WITH {_CURRENT},
+live AS (SELECT * FROM cur WHERE deleted_at IS NULL AND (end_time IS NULL OR end_time > start_time)),
+bounded AS (
+  SELECT *, coalesce(end_time, min(start_time) OVER (PARTITION BY vehicle_id ORDER BY start_time GROUPS BETWEEN 1 FOLLOWING AND 1 FOLLOWING),
+                     TIMESTAMPTZ 'infinity') AS until
+  FROM live
+), points AS (
+  SELECT vehicle_id, start_time AS t FROM bounded UNION SELECT vehicle_id, until FROM bounded
+), spans AS (
+  SELECT vehicle_id, t, lead(t) OVER (PARTITION BY vehicle_id ORDER BY t) AS upto FROM points
+), decided AS (
+  SELECT s.vehicle_id, s.t, s.upto, max((b.start_time, b.id)) AS pick
+  FROM spans s JOIN bounded b ON b.vehicle_id = s.vehicle_id AND b.start_time <= s.t AND b.until > s.t GROUP BY ALL
+), marked AS (
+  SELECT *, CASE WHEN lag(pick) OVER w = pick AND lag(upto) OVER w = t THEN 0 ELSE 1 END AS begins FROM decided WINDOW w AS (PARTITION BY vehicle_id ORDER BY t)
+), runs AS (
+  SELECT *, sum(begins) OVER (PARTITION BY vehicle_id ORDER BY t) AS run FROM marked
+), stretches AS (
+  SELECT vehicle_id, run, pick, min(t) AS start_time, max(upto) AS upto FROM runs GROUP BY ALL
+)
+SELECT s.vehicle_id, s.start_time, CASE WHEN isfinite(s.upto) THEN s.upto END AS end_time, b.id AS interval_id, b.status, b.location_id
+FROM stretches s JOIN bounded b ON b.vehicle_id = s.vehicle_id AND (b.start_time, b.id) = s.pick
+"""
+
+
+def vehicle_timeline(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Each vehicle's timeline without overlaps, stored in order of vehicle and time at a lasting address."""
+    use_utc(spark)
+    stretches = resolved.vehicle_timeline(history(spark, source_dir))
+    store = store or lasting_folder(spark, "vehicle-timeline")
+    replace_stored(stretches, store, arranged_by=("vehicle_id", "start_time"))
+    return read_stored(spark, store, stretches.schema)
+
+
+# Each sale by the last rental of its vehicle that began before the sale's day ended.
+RENTAL_REVENUE_SQL = f"""
+WITH {_CURRENT}, {_islands("('ONRENT', 'REPLACEMENT', 'OVERDUE')")},
+rentals AS (
+  SELECT vehicle_id, arg_min(id, (start_time, id)) AS rental_id, min(start_time) AS rented_at, max(end_time) AS returned_at
+  FROM islands WHERE hit GROUP BY vehicle_id, island
+), sold AS (
+  SELECT sale_id, arg_max({{'v': vehicle_id, 'd': sale_date, 'r': revenue}}, recorded_at) AS s FROM sale_records GROUP BY sale_id
+), matched AS (
+  SELECT sale_id, s.v AS vehicle_id, s.r AS revenue, arg_max(r.rental_id, (r.rented_at, r.rental_id)) AS rental_id
+  FROM sold LEFT JOIN rentals r ON r.vehicle_id = s.v AND r.rented_at < CAST(s.d + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' GROUP BY ALL
+)
+SELECT r.rental_id, r.vehicle_id, r.rented_at, r.returned_at, count(m.sale_id) AS sales,
+       coalesce(CAST(sum(CAST(m.revenue AS DECIMAL(38,18))) AS DOUBLE), 0) AS revenue
+FROM rentals r LEFT JOIN matched m ON m.rental_id = r.rental_id GROUP BY ALL
+UNION ALL
+SELECT NULL, vehicle_id, NULL, NULL, count(*), coalesce(CAST(sum(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE), 0)
+FROM matched WHERE rental_id IS NULL GROUP BY vehicle_id
+"""
+
+
+def rental_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and revenue of each rental, and those that no rental explains."""
+    use_utc(spark)
+    return rentals.rental_revenue(history(spark, source_dir), sale_records(spark, source_dir))

@@ -215,14 +215,19 @@ def read_keyed(spark: SparkSession, store: str, columns: Sequence[str]) -> DataF
     return read_parquet(spark, store).select(*columns)
 
 
-def replace_stored(df: DataFrame, path: str) -> None:
+def replace_stored(df: DataFrame, path: str, arranged_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``, a lasting address, by ``df``.
 
+    With ``arranged_by`` the files hold ranges of these columns, in order, so that a filter
+    on the first ones reads few of them. A range is cut where it is too large for one task.
+
     The new rows are first written beside it, to ``<path>-next``. A stop during the
     replacement leaves that committed copy, which ``read_stored`` then reads and the next
     replacement starts from, so that at every moment one whole table can be read.
     """
     following = save_stage(df, f"{path.rstrip('/')}-next")
+    if arranged_by:
+        following = following.repartitionByRange(*arranged_by).sortWithinPartitions(*arranged_by)
     following.write.mode("overwrite").parquet(path)
 
 
