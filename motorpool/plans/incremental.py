@@ -7,6 +7,7 @@
 * Daily utilization: a batch names the report days it touched; only those day
   partitions are recomputed from the rows received so far and replaced.
 * Backfill writes a range of report days in one job, leaving other days as they are.
+* Monthly loads merge deliveries of history into a stored table and log what each one did.
 * Resume reuses a committed enriched stage and ignores one left unfinished.
 """
 
@@ -24,6 +25,7 @@ from motorpool.operators.growth import growth_from_totals
 from motorpool.operators.utilization import daily_utilization, utilization_from_enriched
 from motorpool.plans.schemas import GROWTH_SCHEMA, UTILIZATION_SCHEMA
 from motorpool.session import cut_lineage, fresh_folder, use_utc
+from motorpool.sources.deliveries import delivery_log, load_delivery, merge_deliveries
 from motorpool.sources.files import (
     load_or_build_stage, path_exists, read_parquet, write_parquet,
 )
@@ -212,3 +214,41 @@ def utilization_resume_from_stage(spark: SparkSession, source_dir: str) -> DataF
     stage = f"{fresh_folder(spark, 'utilization-stage')}/enriched"
     utilization_with_stage(spark, source_dir, stage).count()
     return utilization_with_stage(spark, source_dir, stage)
+
+
+# ---------------------------------------------------------------- monthly deliveries
+
+# What each month's updates insert, replace and repeat, given the ids of the months before.
+HISTORY_MONTHLY_LOAD_SQL = """
+WITH delivered AS (
+  SELECT id, CAST(date_trunc('month', updated_at) AS DATE) AS delivery_month, count(*) AS n FROM vehicle_history GROUP BY ALL
+), marked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY delivery_month NULLS FIRST) = 1 AS is_new FROM delivered
+), counted AS (
+  SELECT delivery_month, sum(n) AS received_rows, count(*) FILTER (is_new) AS inserted_ids, count(*) FILTER (NOT is_new) AS replaced_ids,
+         sum(n) - count(*) AS ignored_rows
+  FROM marked GROUP BY delivery_month
+)
+SELECT *, sum(inserted_ids) OVER (ORDER BY delivery_month NULLS FIRST) AS stored_rows FROM counted
+"""
+
+
+def history_monthly_load(spark: SparkSession, source_dir: str, store: str | None = None, merge_every: int = 6) -> DataFrame:
+    """Load history month by month of its last update into ``store``, and log each delivery.
+
+    The deliveries are first laid out by month in one pass, so that each load reads only its own
+    rows. Rows without an update time come first.
+    """
+    use_utc(spark)
+    store, rows = store or fresh_folder(spark, "delivered-history"), history(spark, source_dir)
+    by_month = rows.withColumn("delivery_month", month_start("updated_at"))
+    arrived = fresh_folder(spark, "history-deliveries")
+    write_parquet(by_month, arrived, partition_by=["delivery_month"])
+    deliveries = read_parquet(spark, arrived, by_month.schema)
+    months = [row[0] for row in deliveries.select("delivery_month").distinct().orderBy(F.asc_nulls_first("delivery_month")).collect()]
+    for number, month in enumerate(months, 1):
+        delivery = deliveries.where(F.col("delivery_month").eqNullSafe(F.lit(month).cast("date"))).select(*rows.columns)
+        load_delivery(delivery, store, "id", "updated_at", month)
+        if number % merge_every == 0:
+            merge_deliveries(spark, store, rows.schema, "id", "updated_at")
+    return delivery_log(spark, store, rows.schema)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.operators import growth, restatement, sketches, trends
+from motorpool.operators import demand, growth, lifetime, restatement, sketches, trends
 from motorpool.operators.quality import quarantine_sales
 from motorpool.operators.utilization import revenue_per_rent_hour as per_rent_hour
 from motorpool.operators.versions import latest_version
@@ -17,7 +17,7 @@ from motorpool.sources.files import (
     import_csv, read_csv, read_keyed, read_parquet, read_stored, replace_stored, upsert_latest, write_csv,
     write_parquet,
 )
-from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records
+from motorpool.sources.tables import SALE_RECORDS_SCHEMA, history, sale_records, vehicles
 
 _MONEY = "CAST(SUM(CAST(revenue AS DECIMAL(38,18))) AS DOUBLE)"
 _MONTH = "CAST(date_trunc('month', sale_date) AS DATE)"
@@ -377,3 +377,38 @@ def revenue_growth_single_query(spark: SparkSession, source_dir: str, relation:
     """The growth report as one SQL statement over the sales, registered as ``relation``."""
     use_utc(spark)
     return growth.revenue_growth_single_statement(spark, sale_records(spark, source_dir), relation)
+
+
+# Every vehicle in every month that it counts in, with its sales and workshop hours.
+REVENUE_BY_VEHICLE_AGE_SQL = f"""
+WITH sold AS (
+  SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS m FROM ({SALE_RECORDS_DEDUP_SQL}) WHERE sale_date >= DATE '2000-01-01'
+), months AS (
+  SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM sold
+), counted AS (
+  SELECT v.vehicle_id, m, date_diff('month', CAST(date_trunc('month', created_at) AS DATE), m) AS age_months
+  FROM vehicles v JOIN months ON m >= date_trunc('month', created_at) AND (deleted_at IS NULL OR m <= date_trunc('month', deleted_at))
+), earned AS (
+  SELECT vehicle_id, m, sum(CAST(revenue AS DECIMAL(38,18))) AS revenue FROM sold GROUP BY ALL
+), cur AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST) AS rn FROM vehicle_history
+), repaired AS (
+  SELECT vehicle_id, CAST(date_trunc('month', start_time) AS DATE) AS m, sum(epoch_us(end_time) - epoch_us(start_time)) AS us
+  FROM cur WHERE rn = 1 AND status IN ('PANELSHOP', 'MAINTENANCE') AND end_time >= start_time GROUP BY ALL
+)
+SELECT age_months, count(*) AS vehicle_months, coalesce(CAST(sum(revenue) AS DOUBLE), 0) AS revenue, coalesce(sum(us), 0) / 3.6e9 AS workshop_hours,
+       coalesce(CAST(sum(revenue) AS DOUBLE), 0) / count(*) AS revenue_per_month
+FROM counted LEFT JOIN earned USING (vehicle_id, m) LEFT JOIN repaired USING (vehicle_id, m) GROUP BY age_months
+"""
+
+
+def revenue_by_vehicle_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and workshop hours per month of vehicle age."""
+    use_utc(spark)
+    return lifetime.revenue_by_vehicle_age(vehicles(spark, source_dir), sale_records(spark, source_dir), history(spark, source_dir))
+
+
+def location_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected daily sales of each location for four weeks, and for the last four as a test."""
+    use_utc(spark)
+    return demand.demand_forecast(sale_records(spark, source_dir))

@@ -128,7 +128,8 @@ def load_or_build_stage(spark: SparkSession, path: str, build, fmt: str = "parqu
     return spark.read.format(fmt).load(done)
 
 
-def _versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
+def versions(spark: SparkSession, root: str, committed_only: bool = True) -> list[int]:
+    """Numbers of the version folders of a store, in order."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -154,7 +155,7 @@ def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
     """
     spark = df.sparkSession
     # Number past every version folder, including one a failed run left uncommitted.
-    existing = _versions(spark, root, committed_only=False)
+    existing = versions(spark, root, committed_only=False)
     number = (existing[-1] + 1) if existing else 1
     target = f"{root.rstrip('/')}/version={number:010d}"
     if partition_by:
@@ -170,10 +171,10 @@ def publish_version(df: DataFrame, root: str, fmt: str = "parquet",
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version of a store, or None."""
-    versions = _versions(spark, root)
-    if not versions:
+    committed = versions(spark, root)
+    if not committed:
         return None
-    return f"{root.rstrip('/')}/version={versions[-1]:010d}"
+    return f"{root.rstrip('/')}/version={committed[-1]:010d}"
 
 
 def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

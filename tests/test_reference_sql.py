@@ -29,6 +29,8 @@ PAIRS = [
     (timeline.rental_turnaround, timeline.RENTAL_TURNAROUND_SQL),
     (timeline.location_peak_rentals_daily, timeline.LOCATION_PEAK_RENTALS_DAILY_SQL),
     (timeline.vehicle_timeline, timeline.VEHICLE_TIMELINE_SQL),
+    (revenue.revenue_by_vehicle_age, revenue.REVENUE_BY_VEHICLE_AGE_SQL),
+    (incremental.history_monthly_load, incremental.HISTORY_MONTHLY_LOAD_SQL),
     (timeline.rental_revenue, timeline.RENTAL_REVENUE_SQL),
     (pages.published_history_load, pages.PUBLISHED_HISTORY_SQL),
     (utilization.daily_vehicle_utilization, utilization.DAILY_UTILIZATION_SQL),
@@ -95,7 +97,7 @@ def test_job_equals_reference_sql(spark, tables_dir, job, sql):
 ON_ODD_ROWS = [(j, s) for j, s in PAIRS if j in (
     revenue.revenue_report_changes, revenue.revenue_restatements, utilization.utilization_hours_audit,
     timeline.rental_turnaround, timeline.location_peak_rentals_daily, pages.published_history_load,
-    timeline.vehicle_timeline, timeline.rental_revenue)]
+    timeline.vehicle_timeline, timeline.rental_revenue, revenue.revenue_by_vehicle_age, incremental.history_monthly_load)]
 
 
 @pytest.mark.parametrize("job, sql", ON_ODD_ROWS, ids=[j.__name__ for j, _ in ON_ODD_ROWS])
