@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 TABLE_NAME = r"(?U)CREATE\s+TABLE\s+(\w+)"
 # Column-name candidates: whole words of two or more word characters starting a-z.
 COLUMN_CANDIDATE = r"(?U)\b([a-z]\w+)\b"
-# Text with closed parentheses, up to three deep.
-NESTED = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
+# Text with closed parentheses, as deep as regular expressions without recursion are told to look.
+NESTING = 12
+NESTED = r"\([^()]*+\)"
+for _ in range(NESTING - 1):
+    NESTED = rf"\((?:[^()]++|{NESTED})*+\)"
 # Table name, column list and its closing parenthesis, which is empty if it is missing.
 STATEMENT = (r"(?isU)\bCREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?([^\s(]+)\s*"
              rf"\(((?:[^()]++|{NESTED})*+)(\)?)")

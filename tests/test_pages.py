@@ -182,3 +182,10 @@ def test_fixed_title_rows(spark):
            for r in pages.split_sections(df, title_rows=[0, 4]).orderBy("row_no").collect()]
     assert got == [("Vehicles", 2, ["1", "YARD"]), ("Vehicles", 3, ["2", ""]),
                    ("Locations", 6, ["5"])]
+
+
+def test_table_schema_with_deeply_nested_parentheses(spark):
+    check = "(" * 9 + "b > 0" + ")" * 9
+    texts = [(1, f"CREATE TABLE t (a INT, b DECIMAL(5, 2) CHECK {check}, c DATE)")]
+    found = ddl.table_schema(spark.createDataFrame(texts, "page_id bigint, text string")).orderBy("position").collect()
+    assert [(r["column_name"], r["data_type"]) for r in found] == [("a", "INT"), ("b", "DECIMAL(5,2)"), ("c", "DATE")]
