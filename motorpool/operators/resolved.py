@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.operators.sequence import MICROS_PER_HOUR, ROWS_PER_CHUNK, chunk_starts, ordered_scan
-from motorpool.operators.timeline import current_intervals
+from motorpool.operators.versions import latest_version
 from motorpool.session import stored
 
 NO_END = 2 ** 63 - 1
@@ -89,6 +89,18 @@ def joined_at_chunks(stretches: DataFrame) -> DataFrame:
     return stretches.where(~touches).unionByName(whole.drop("run"))
 
 
+def decided_records(records: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[DataFrame, bool]:
+    """Stretches of the records that decide, and whether vehicles were cut at chunks.
+
+    ``records`` are stored rows of vehicle_id, chunk (0), since, until, the record and the time it started.
+    """
+    bounds = records.select("vehicle_id", F.explode(F.array("since", "until")).alias("at")).where(F.col("at") < NO_END)
+    starts = chunk_starts(bounds.withColumn("at", F.timestamp_micros("at")), "vehicle_id", "at", rows_per_chunk)
+    pieces = records if starts is None else cut_at_chunks(records, starts)
+    ordered = pieces.repartition("vehicle_id", "chunk").sortWithinPartitions("vehicle_id", "chunk", "started", "interval_id")
+    return ordered.drop("started").mapInArrow(decided_stretches, STRETCH), starts is not None
+
+
 def vehicle_timeline(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Stretches of time per vehicle, each with the one record that decides its status.
 
@@ -97,7 +109,7 @@ def vehicle_timeline(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -
     The records of a vehicle are read once in order; a vehicle with many is cut by time, so
     that no task holds all of them.
     """
-    live = current_intervals(history).where("deleted_at is null and (end_time is null or end_time > start_time)")
+    live = latest_version(history, ["id"], "updated_at").where("deleted_at is null and (end_time is null or end_time > start_time)")
     # Open records come last among those of one start, so the next row's start is a later one
     # for the last of them; the others would never decide.
     live = live.select("vehicle_id", "start_time", F.col("id").alias("interval_id"), "status", "location_id", "end_time",
@@ -107,12 +119,8 @@ def vehicle_timeline(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -
     since, until = F.unix_micros("start_time"), F.coalesce(F.unix_micros(F.coalesce("end_time", "next_start_time")), F.lit(NO_END))
     records = stored(scanned.select("vehicle_id", F.lit(0).cast("long").alias("chunk"), since.alias("since"), until.alias("until"), *RECORD,
                                     since.alias("started")).where("until > since"), "timeline-records")
-    bounds = records.select("vehicle_id", F.explode(F.array("since", "until")).alias("at")).where(F.col("at") < NO_END)
-    starts = chunk_starts(bounds.withColumn("at", F.timestamp_micros("at")), "vehicle_id", "at", rows_per_chunk)
-    pieces = records if starts is None else cut_at_chunks(records, starts)
-    ordered = pieces.repartition("vehicle_id", "chunk").sortWithinPartitions("vehicle_id", "chunk", "started", "interval_id")
-    stretches = ordered.drop("started").mapInArrow(decided_stretches, STRETCH)
-    if starts is not None:
+    stretches, cut = decided_records(records, rows_per_chunk)
+    if cut:
         stretches = joined_at_chunks(stretches)
     return stretches.select("vehicle_id", F.timestamp_micros("since").alias("start_time"),
                             F.when(F.col("until") < NO_END, F.timestamp_micros("until")).alias("end_time"), *RECORD)

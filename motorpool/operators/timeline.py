@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions.timing import MICROS_PER_HOUR, micros_between
+from motorpool.operators.resolved import decided_records
 from motorpool.operators.sequence import ROWS_PER_CHUNK, ordered_scan
 from motorpool.operators.utilization import GROUP_COLUMNS
 from motorpool.operators.versions import latest_version
+from motorpool.session import stored
 from motorpool.vocabulary import IDLE_STATUSES, RENT_STATUSES
 
 ORDER = ["start_time", "id"]
 HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def current_intervals(history: DataFrame) -> DataFrame:
@@ -196,41 +199,31 @@ def transfer_edges(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) ->
 def status_snapshot_daily(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Vehicles per status at each UTC midnight of the history span.
 
-    Each current interval is expanded into the midnights it covers (start at or
-    before, end after or open), bounded by the span; per vehicle and midnight the
-    latest-starting covering interval wins. An open interval is outranked at every
-    midnight from the start of the vehicle's next open interval on (that one covers
-    all later midnights and starts later), so its expansion stops there: open
-    intervals of a vehicle expand to at most one span in total. The expansion is a
-    generate without a shuffle, and the choice is a partial/final max aggregation.
+    Each current interval covers the midnights from its start to before its end, or to the
+    last of the span when open; of those that cover one, the latest-starting decides. A
+    vehicle's intervals are read once in order, which gives stretches of midnights with one
+    status. Only their first midnight and the one after their last are counted, so an interval
+    takes no more room the longer it lasts; days are filled in for the totals of each status.
     """
-    cur = current_intervals(history)
-    span = cur.agg(F.min(F.to_date("start_time")).alias("lo"),
-                   F.max(F.to_date("start_time")).alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return cur.sparkSession.createDataFrame([], "day date, status string, vehicles bigint")
-    hi = F.lit(span["hi"])
-    opened = ordered_scan(cur.where(F.col("end_time").isNull()), "vehicle_id", ORDER,
-                          following=["start_time"], rows_per_chunk=rows_per_chunk,
-                          stats_from=history)
-    open_until = F.coalesce(F.to_date(F.col("next_start_time") - F.expr("INTERVAL 1 MICROSECOND")),
-                            hi)
-    columns = ["vehicle_id", "id", "status", "start_time"]
-    bounded = (cur.where(F.col("end_time").isNotNull())
-               .select(*columns, F.to_date(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND"))
-                       .alias("_until"))
-               .unionByName(opened.select(*columns, open_until.alias("_until"))))
-    start_day = F.to_date("start_time")
-    first = F.when(F.col("start_time") == F.to_timestamp(start_day), start_day) \
-        .otherwise(F.date_add(start_day, 1))
-    covered = bounded.select(*columns, first.alias("_first"),
-                             F.least(F.col("_until"), hi).alias("_last")).where(
-        F.col("_first") <= F.col("_last"))
-    days = covered.select(*columns, F.explode(F.sequence("_first", "_last")).alias("day"))
-    pick = F.max(F.struct("start_time", "id", "status")).alias("_m")
-    per_vehicle = days.groupBy("day", "vehicle_id").agg(pick)
-    return (per_vehicle.groupBy("day", F.col("_m.status").alias("status"))
-            .agg(F.count(F.lit(1)).alias("vehicles")))
+    columns = ["id", "vehicle_id", "status", "start_time", "end_time", "updated_at"]
+    midnight = lambda time: F.unix_micros(F.date_trunc("day", time - F.expr("INTERVAL 1 MICROSECOND"))) + F.lit(DAY_MICROS)
+    started = F.unix_micros("start_time")
+    intervals = stored(current_intervals(history.select(*columns)).select(
+        "vehicle_id", F.lit(0).cast("long").alias("chunk"), midnight(F.col("start_time")).alias("since"),
+        midnight(F.col("end_time")).alias("until"), F.col("id").alias("interval_id"), "status",
+        F.lit(None).cast("long").alias("location_id"), started.alias("started")), "midnights-covered")
+    last_day = F.unix_micros(F.date_trunc("day", F.timestamp_micros(F.max("started"))))
+    after = F.lit(intervals.select(last_day + F.lit(DAY_MICROS)).first()[0]).cast("long")
+    until = F.least(F.coalesce("until", after), after)
+    stretches, _ = decided_records(intervals.withColumn("until", until).where("since < until"), rows_per_chunk)
+    ends = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("change")),
+                             F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"))))
+    changes = stretches.select("status", ends.alias("end")).groupBy("status", "end.at").agg(F.sum("end.change").alias("change"))
+    by_time = Window.partitionBy("status").orderBy("at")  # at most one row a day
+    levels = changes.select("status", F.to_date(F.timestamp_micros("at")).alias("first"), F.sum("change").over(by_time).alias("vehicles"),
+                            F.to_date(F.timestamp_micros(F.lead("at").over(by_time))).alias("next"))
+    return levels.where("vehicles > 0").select(
+        F.explode(F.sequence("first", F.date_sub("next", 1))).alias("day"), "status", "vehicles")
 
 
 def availability_daily(snapshot: DataFrame, groups=None) -> DataFrame:

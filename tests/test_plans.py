@@ -59,6 +59,13 @@ def test_timelines_never_pair_rows(spark, tables_dir):
         _no_slow_paths(_plan(df))
 
 
+def test_snapshot_fills_in_days_only_for_totals(spark, tables_dir):
+    use_utc(spark)
+    plan = _plan(timeline.status_snapshot_daily(history(spark, tables_dir)))
+    # No shuffle or aggregation sees a row for each day that an interval lasts.
+    assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
+
+
 def test_page_parsing_needs_no_keyed_shuffle(spark, tables_dir):
     plan = _plan(pages.split_sections(fleet_pages(spark, tables_dir)))
     assert "hashpartitioning" not in plan
