@@ -66,6 +66,13 @@ def test_snapshot_fills_in_days_only_for_totals(spark, tables_dir):
     assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
 
 
+def test_availability_groups_totals_and_not_vehicle_days(spark, tables_dir):
+    use_utc(spark)
+    plan = _plan(timeline.availability_daily(timeline.status_snapshot_daily(history(spark, tables_dir))))
+    # Days are made from each status's totals, after the vehicles' intervals are resolved.
+    assert "MapInArrow" in plan[plan.index("Generate explode(sequence("):]
+
+
 def test_page_parsing_needs_no_keyed_shuffle(spark, tables_dir):
     plan = _plan(pages.split_sections(fleet_pages(spark, tables_dir)))
     assert "hashpartitioning" not in plan
