@@ -237,7 +237,9 @@ def history_monthly_load(spark: SparkSession, source_dir: str, store: str | None
     """Load history month by month of its last update into ``store``, and log each delivery.
 
     The deliveries are first laid out by month in one pass, so that each load reads only its own
-    rows. Rows without an update time come first.
+    rows. Rows without an update time come first. The table is merged after ``merge_every``
+    deliveries and then whenever their number has doubled, so that all merges together write
+    about twice the table, however many deliveries there are.
     """
     use_utc(spark)
     store, rows = store or fresh_folder(spark, "delivered-history"), history(spark, source_dir)
@@ -249,6 +251,7 @@ def history_monthly_load(spark: SparkSession, source_dir: str, store: str | None
     for number, month in enumerate(months, 1):
         delivery = deliveries.where(F.col("delivery_month").eqNullSafe(F.lit(month).cast("date"))).select(*rows.columns)
         load_delivery(delivery, store, "id", "updated_at", month)
-        if number % merge_every == 0:
+        if number == merge_every:
             merge_deliveries(spark, store, rows.schema, "id", "updated_at")
-    return delivery_log(spark, store, rows.schema)
+            merge_every *= 2
+    return delivery_log(spark, store, rows.schema, "id")

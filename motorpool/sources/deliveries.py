@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from motorpool.operators.versions import latest_version, version_order
 from motorpool.sources.files import publish_version, versions
 
-CHANGE = "row {row}, delivery_month date, received_rows bigint, was_stored boolean"
+CHANGE = "row {row}, delivery_month date, received_rows bigint"
 
 
 def _changes(spark: SparkSession, store: str, schema: StructType, after: int = 0) -> DataFrame:
@@ -44,10 +44,8 @@ def read_delivered(spark: SparkSession, store: str, schema: StructType, key: str
 def load_delivery(rows: DataFrame, store: str, key: str, version_col: str, month=None) -> None:
     """Load ``rows`` into the table at ``store``. To load them again leaves the table as it is."""
     newest = F.max(F.struct(version_order(version_col).alias("order"), F.struct(*rows.columns).alias("row")))
-    received = rows.groupBy(F.col(key).alias("key")).agg(newest.alias("newest"), F.count("*").alias("received_rows"))
-    before = _parts(rows.sparkSession, store, rows.schema).select(F.col(key).alias("key"), F.lit(True).alias("was_stored")).distinct()
-    changes = received.join(before, "key", "left").select(
-        "newest.row", F.lit(month).cast("date").alias("delivery_month"), "received_rows", F.coalesce("was_stored", F.lit(False)).alias("was_stored"))
+    received = rows.groupBy(key).agg(newest.alias("newest"), F.count("*").alias("received_rows"))
+    changes = received.select("newest.row", F.lit(month).cast("date").alias("delivery_month"), "received_rows")
     publish_version(changes, f"{store}/changes")
 
 
@@ -59,11 +57,17 @@ def merge_deliveries(spark: SparkSession, store: str, schema: StructType, key: s
         read_delivered(spark, store, schema, key, version_col).write.parquet(f"{store}/base/version={last[0]:010d}")
 
 
-def delivery_log(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
-    """Per delivery: its rows, the keys it inserted and replaced, the rows ignored, and the table's rows afterwards."""
-    counts = _changes(spark, store, schema).groupBy("version", "delivery_month").agg(
-        F.sum("received_rows").alias("received_rows"), F.count_if(~F.col("was_stored")).alias("inserted_ids"), F.count_if("was_stored").alias("replaced_ids"))
+def delivery_log(spark: SparkSession, store: str, schema: StructType, key: str = "id") -> DataFrame:
+    """Per delivery: its rows, the keys it inserted and replaced, the rows ignored, and the table's rows afterwards.
+
+    The first delivery with a key inserted it and later ones replaced it. That is found in one
+    pass over the keys of all deliveries, so that no load has to compare its keys with the table's.
+    """
+    changes = _changes(spark, store, schema)
+    inserted = changes.groupBy(f"row.{key}").agg(F.min("version").alias("version")).groupBy("version").agg(F.count("*").alias("inserted"))
+    counts = changes.groupBy("version", "delivery_month").agg(F.sum("received_rows").alias("received_rows"), F.count("*").alias("keys"))
+    counts = counts.join(inserted, "version", "left").withColumn("inserted_ids", F.coalesce("inserted", F.lit(0)))
     return counts.select(
-        "delivery_month", "received_rows", "inserted_ids", "replaced_ids",
-        (F.col("received_rows") - F.col("inserted_ids") - F.col("replaced_ids")).alias("ignored_rows"),
+        "delivery_month", "received_rows", "inserted_ids", (F.col("keys") - F.col("inserted_ids")).alias("replaced_ids"),
+        (F.col("received_rows") - F.col("keys")).alias("ignored_rows"),
         F.sum("inserted_ids").over(Window.orderBy("version")).alias("stored_rows"))  # one row a delivery

@@ -59,6 +59,15 @@ def test_monthly_load_ends_as_the_current_history(spark, odd_dir):
     assert rows(loaded) == rows(latest_version(history(spark, odd_dir), ["id"], "updated_at"))
 
 
+def test_merges_write_about_twice_the_table(spark):
+    use_utc(spark)
+    folder, store = _scratch(), _scratch()
+    history_frame(spark, [_row(i, "YARD", f"2024-0{i}-01 00:00:00") for i in range(1, 9)]).write.parquet(f"{folder}/vehicle_history.parquet")
+    log = incremental.history_monthly_load(spark, folder, store, merge_every=1)
+    assert sorted(tuple(r)[1:] for r in log.collect()) == [(1, 1, 0, 0, n) for n in range(1, 9)]
+    assert spark.read.parquet(f"{store}/base").count() <= 2 * 8
+
+
 def test_published_tables_hold_what_fits(spark):
     use_utc(spark)
     sales = sales_frame(spark, [(1, "2024-01-01", 12.345, 7, 1, None), (2 ** 40, None, 99999.0, None, 1, None), (3, "2024-01-02", 5, 8, 1, None)])
