@@ -26,6 +26,7 @@ from motorpool.session import stored
 LEAST_WORDS = 10
 BASE = 0x9E3779B97F4A7C15
 LAST = (1 << 63) - 1
+MOST_MARKS = 1 << 27
 
 
 def halves(words: list[bytes]) -> list[int]:
@@ -101,7 +102,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
             out.append([{"words": b" ".join(w).decode(), "variants": variants(w)} for w in split])
         return pa.array(out, pa.list_(pa.struct([("words", pa.string()), ("variants", pa.list_(pa.int64()))])))
 
-    near = rows.dropDuplicates(["row"]).select("row", "text").join(asked, "row").select(F.explode(F.arrays_zip("lines", emitted("text", "lines").alias("e"))).alias("z"))
+    near = likely_among(rows, asked).dropDuplicates(["row"]).select("row", "text").join(asked, "row").select(F.explode(F.arrays_zip("lines", emitted("text", "lines").alias("e"))).alias("z"))
     near = stored(near.select("z.lines.same", "z.lines.place", "z.e.words", "z.e.variants"), "line-variants")
     emits = near.select("same", "place", F.posexplode("variants").alias("at", "hash"))  # at 0: the line itself
     found = earliest_neighbours(emits)
@@ -119,6 +120,20 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     return gone.groupBy("row").agg(F.collect_set("line").alias("removed"))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``row`` is in ``wanted``, and few others, picked where they are read.
+
+    A join on ``row`` is still needed, but no longer has to shuffle the texts of all rows. Each
+    wanted row marks one bit of a small table, which has eight for each up to ``MOST_MARKS``;
+    past that more other rows stay.
+    """
+    marks = min(MOST_MARKS, max(64, 8 * wanted.count()))
+    placed = lambda df: df.withColumn("mark", F.pmod(F.xxhash64("row"), F.lit(marks).cast("long"))).withColumns(
+        {"word": F.expr("mark div 64"), "bit": F.expr("cast(mark % 64 as int)")})
+    words = placed(wanted.select("row")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return placed(rows).join(F.broadcast(words), "word").where(F.getbit("bits", "bit") == 1).select(*rows.columns)
+
+
 def earliest_neighbours(emits: DataFrame) -> DataFrame:
     """(same, other): each line with the earliest line before it that a shared hash matches.
 

@@ -109,6 +109,14 @@ def test_repeated_passages(documents, crowded):
     assert sum(x[2] for x in want) > 100
 
 
+def test_texts_without_suspect_lines_are_not_fetched(spark):
+    row = "named_struct('doc_id', nullif(id, 0), 'text_hash', xxhash64(id)) as row"
+    rows = spark.range(5000).selectExpr("id", row)
+    found = {r["id"] for r in lines.likely_among(rows, spark.range(0, 5000, 50).selectExpr(row)).collect()}
+    assert set(range(0, 5000, 50)) <= found and len(found) < 1000
+    assert lines.likely_among(rows, rows.select("row").limit(0)).count() == 0
+
+
 def test_repeated_lines(documents):
     rows = texts() + [(300 + i, f"All rights reserved.\n\n版权所有，保留一切权利。\nw{i} x") for i in range(3)]
     order = lambda i: 1 << 62 if i is None else i
