@@ -109,7 +109,7 @@ def vehicle_timeline(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -
     The records of a vehicle are read once in order; a vehicle with many is cut by time, so
     that no task holds all of them.
     """
-    live = latest_version(history, ["id"], "updated_at").where("deleted_at is null and (end_time is null or end_time > start_time)")
+    live = latest_version(history.repartition("id"), ["id"], "updated_at").where("deleted_at is null and (end_time is null or end_time > start_time)")
     # Open records come last among those of one start, so the next row's start is a later one
     # for the last of them; the others would never decide.
     live = live.select("vehicle_id", "start_time", F.col("id").alias("interval_id"), "status", "location_id", "end_time",

@@ -30,8 +30,12 @@ DAY_MICROS = 24 * HOUR_MICROS
 
 
 def current_intervals(history: DataFrame) -> DataFrame:
-    """Latest version of each interval id (greatest updated_at, NULL oldest)."""
-    return latest_version(history, ["id"], "updated_at")
+    """Latest version of each interval id (greatest updated_at, NULL oldest).
+
+    Rows are shuffled before versions are compared. Few rows share an id, so comparing them
+    where they are read would sort a whole file split in memory to leave out next to none.
+    """
+    return latest_version(history.repartition("id"), ["id"], "updated_at")
 
 
 def closed_intervals(history: DataFrame) -> DataFrame:

@@ -73,6 +73,12 @@ def test_availability_groups_totals_and_not_vehicle_days(spark, tables_dir):
     assert "MapInArrow" in plan[plan.index("Generate explode(sequence("):]
 
 
+def test_history_versions_are_compared_after_the_shuffle(spark, tables_dir):
+    plan = _plan(timeline.current_intervals(history(spark, tables_dir)))
+    # Before it, the sort of such an aggregation would hold a whole file split.
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_page_parsing_needs_no_keyed_shuffle(spark, tables_dir):
     plan = _plan(pages.split_sections(fleet_pages(spark, tables_dir)))
     assert "hashpartitioning" not in plan
