@@ -34,6 +34,8 @@ WORDS = rf"{PATTERNS['email']}|[{UNSPACED}]{{1,2}}|[\p{{L}}&&[^{UNSPACED}]]+"
 DISCLOSURE = 0.9
 #: Common words that are told from possible terms where texts are read: 1 MB of hashes at most.
 COMMON_WORDS = 1 << 17
+#: Remainders of hashes by which texts with revealing terms are told where they are read.
+MARKS = 1 << 22
 SPANS = "array<struct<start: int, end: int, found: string>>"
 BLOCK = 128
 
@@ -130,6 +132,12 @@ def words_of(texts: DataFrame) -> DataFrame:
     return words.select("text_hash", "w.start", F.col("w.found").alias("word"), F.lower("w.found").alias("term"))
 
 
+def terms_of(texts: DataFrame) -> DataFrame:
+    """(text_hash, term): the words of each text as ``words_of`` has them, without their places."""
+    words = texts.select("text_hash", F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word"))
+    return words.where(~F.col("word").contains("@")).select("text_hash", F.lower("word").alias("term"))
+
+
 def alike(rows: DataFrame, item: str) -> DataFrame:
     """(item, texts, n): a hash of the set of texts that hold each item, and how many they are."""
     return rows.groupBy(item).agg(F.bit_xor("text_hash").alias("texts"), F.count("*").alias("n"))
@@ -144,7 +152,8 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     evidence, weighed against the size of the corpus. So each term has a largest number of
     texts, and those that exceed it among texts with personal data alone, as all common
     words do, are left out before the rest are counted over the whole corpus. The most frequent
-    of them are dropped where texts are read, so that few words are shuffled.
+    of them are dropped where texts are read, so that few words are shuffled. Words are placed
+    only in texts that hold a revealing term.
 
     Entities that stand in the same texts have the same terms, and terms that do have the
     same entities. They are compared once for all, so long lists of either make few pairs.
@@ -157,7 +166,7 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
 
     entity = holders.select("text_hash", F.explode("entities").alias("entity"))
     entity = entity.join(alike(entity, "entity").where(F.col("n") < n_texts), "entity").select("text_hash", F.col("texts").alias("entity_texts"), F.col("n").alias("n_entity")).distinct()
-    term = stored(words_of(holders).select("text_hash", "term").distinct(), "terms-beside-personal-data")
+    term = stored(terms_of(holders).distinct(), "terms-beside-personal-data")
     terms = stored(alike(term, "term"), "texts-of-terms")
     term = term.join(terms, "term").select("text_hash", "texts", "n").distinct()
 
@@ -170,10 +179,14 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
 
     common = terms.join(possible, "term", "left_anti").orderBy(F.desc("n"), "term").limit(COMMON_WORDS)
     common = stored(common.select(F.xxhash64("term").alias("hash")), "common-words")
-    words = words_of(texts).withColumn("hash", F.xxhash64("term")).join(F.broadcast(common), "hash", "left_anti").drop("hash")
-    places = stored(words.join(possible, "term").distinct(), "places-of-terms")
-    rare = places.select("text_hash", "term", "most").distinct().groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
-    return places.join(rare, "term").select("text_hash", "start", "word")
+    held = terms_of(texts).withColumn("hash", F.xxhash64("term")).join(F.broadcast(common), "hash", "left_anti").drop("hash")
+    held = stored(held.join(possible, "term").distinct(), "texts-of-possible-terms")
+    rare = held.groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
+    revealing = stored(held.join(rare, "term").select("text_hash", "term"), "texts-of-revealing-terms")
+
+    mark = F.pmod("text_hash", F.lit(MARKS)).alias("mark")
+    marked = texts.withColumn("mark", mark).join(F.broadcast(revealing.select(mark).distinct()), "mark", "left_semi")
+    return words_of(marked).join(revealing, ["text_hash", "term"]).select("text_hash", "start", "word").distinct()
 
 
 def merged(kinds: list[str]) -> Column:
