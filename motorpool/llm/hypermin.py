@@ -7,22 +7,24 @@ texts agree in a register about as often as they share shingles.
 
 Registers are taken in bands of six. Texts that agree in a whole band are candidates, and
 the share of equal registers, corrected for those that agree by accident, estimates their
-overlap. Only those that may reach the bound are then compared shingle by shingle.
+overlap.
 
-Large groups are never compared pair by pair. In each band every text is first compared
-with one other, and with a different one in each band, which joins a group of copies in a
-few steps; what is compared afterwards are texts that share a band but are not joined yet.
+Candidates are not listed pair by pair, as a large group of copies would have too many. In
+each band every text is first compared with one other, and with a different one in each
+band, which gathers related texts in families. Inside a family the full sets of shingles
+are compared by an inverted index, and a text that has joined the largest group needs no
+comparison of its own. Texts that share a band but no family are compared one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorpool.llm.corpus import corpus_table, utf8
@@ -37,6 +39,14 @@ BANDS = REGISTERS // BAND_REGISTERS
 #: How far below the bound, in percent, an estimate may lie: five standard errors, and more
 #: for sets of few shingles, whose registers are copies of each other.
 MARGIN, SMALL_SET_MARGIN = 13, 20
+#: The same for texts of one family. Wide enough that a text has its near copies in its family.
+FAMILY_MARGIN = 30
+#: Shingles of a family, about, that are dealt to one share; two shares are searched at once.
+SHINGLES_PER_SHARE = 1 << 20
+#: Words of 64 bits in the map that keeps rows nobody asks for out of a shuffle.
+MAP_WORDS = 1 << 18
+#: Last bits of a register that are compared before families are told apart.
+LAST_BITS = 4
 
 
 def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
@@ -123,18 +133,19 @@ def margin(size: str) -> Column:
 
 
 def last_bits(registers: str) -> Column:
-    """The last bit of each register, in integers of 64 bits."""
+    """The last bits of all registers, then the bits before them and so on, in integers of 64 bits."""
 
     @F.arrow_udf("array<bigint>")
     def packed(registers: pa.Array) -> pa.Array:
         rows = np.frombuffer(b"".join(registers.to_pylist()), "<u2").reshape(-1, REGISTERS)
-        return pa.array(list(np.packbits((rows & 1).astype(np.uint8), axis=1).view(np.int64)), pa.list_(pa.int64()))
+        planes = [np.packbits((rows >> i & 1).astype(np.uint8), axis=1).view(np.int64) for i in range(LAST_BITS)]
+        return pa.array(list(np.hstack(planes)), pa.list_(pa.int64()))
 
     return packed(registers)
 
 
-def likely(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sizes allow the similarity and whose estimate does not rule it out."""
+def related(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) whose estimated overlap is ``least`` percent or more."""
 
     @F.arrow_udf("double")
     def estimated(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
@@ -143,68 +154,98 @@ def likely(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    both = both.where(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
-    rated = both.select("a", "b", margin("n_a").alias("margin"), estimated("registers_a", "registers_b", "n_a", "n_b").alias("estimate"))
-    return rated.where(F.col("estimate") * 100 >= similarity - F.col("margin")).drop("margin")
+    return both.where(100 * estimated("registers_a", "registers_b", "n_a", "n_b") >= least).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have the similarity, in percent, or more."""
+def across(members: DataFrame, families: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that share a band but no family, and whose registers do not rule out the similarity.
+
+    Each member of a band has been compared with the band's leader before.
+    """
+    named = members.where("n > 2 and id != leader").join(families, "id", "left")
+    named = stored(named.select("band", "id", F.coalesce("family", "id").alias("family")), "band-families")
+    divided = named.groupBy("band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low != high")
+    left = named.join(stored(divided.select("band"), "divided-bands"), "band").join(sets.select("id", "n_shingles", last_bits("registers").alias("bits")), "id")
+    left = stored(left, "texts-apart")
+    words = REGISTERS // 64
+    differ = lambda i: F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])
+    differing = sum(F.bit_count(reduce(Column.bitwiseOR, [differ(i + words * j) for j in range(LAST_BITS)])) for i in range(words))
+    near = (100 * differing <= REGISTERS * (100 - similarity + margin("x.n_shingles"))) & (
+        100 * F.least("x.n_shingles", "y.n_shingles") >= similarity * F.greatest("x.n_shingles", "y.n_shingles"))
+    pairs = left.alias("x").join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.family") < F.col("y.family")) & near)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
-    @F.arrow_udf("boolean")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        out, last, other = [], None, None
-        for left, right in zip(utf8(a), utf8(b)):
-            if left != last:
-                last, other = left, shingle_set(left, shingle_words)
-            own = shingle_set(right, shingle_words)
-            both = len(np.intersect1d(own, other, assume_unique=True))
-            out.append(100 * both >= similarity * (len(own) + len(other) - both))
-        return pa.array(out, pa.bool_())
 
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(alike("text_a", "text_b")).select("a", "b")
+def joined(sets: list[np.ndarray], similarity: int) -> np.ndarray:
+    """For each set of hashes, the first of the sets that a chain of similar ones joins to it.
+
+    A set's overlaps with all others are counted at once, from lists of the sets that have
+    its hashes. Two groups are apart only if all sets of the smaller one have been counted.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]
+    starts, own = np.r_[0, np.cumsum(np.bincount(codes))], np.split(codes, np.cumsum(sizes)[:-1])
+    first, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
+    while True:
+        left = np.flatnonzero(waiting & (first != np.bincount(first).argmax()))
+        if not len(left):
+            return first
+        one = left[0]
+        begin, count = starts[own[one]], starts[own[one] + 1] - starts[own[one]]
+        places = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+        both = np.bincount(owners[places], minlength=len(sets))
+        groups = np.unique(first[100 * both >= similarity * (sizes[one] + sizes - both)])
+        first[np.isin(first, groups)] = groups[0]
+        waiting[one] = False
+
+
+def shares(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """(family, i, j, id): what is searched at once, so that any two texts of a family meet.
+
+    A family is dealt to shares of bounded size, and each two shares are searched together.
+    """
+    sized = families.join(sets.select("id", "n_shingles"), "id")
+    total = sized.groupBy("family").agg(F.floor(F.sum("n_shingles") / SHINGLES_PER_SHARE).alias("last"))
+    dealt = sized.join(total, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("last") + 1))
+    met = dealt.select("family", "id", "own", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("other"))
+    return met.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+
+
+def perhaps_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, is among those ``wanted``, and a few others.
+
+    A map of bits, of bounded size, is sent to all tasks, so that the join that follows need
+    not move the texts or registers of all documents.
+    """
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(MAP_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.join(F.broadcast(bits), word == F.col("word")).where(F.getbit("bits", bit) == 1).select(*rows.columns)
 
 
 def linked(sets: DataFrame, docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """(node, component_id) of the ``sets`` that links join to others, by their ids."""
-    bands = banded(sets)
-    order = F.struct(F.xxhash64("id", "band").alias("order"), "id")
-    leaders = bands.groupBy("band").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(bands.join(stored(leaders.select("band", F.col("first.id").alias("leader"), "n"), "band-leaders"), "band"), "band-members")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    tried = stored(likely(members.where("id != leader").select(*pair("id", "leader")).distinct(), sets, similarity), "likely-pairs")
-
-    candidates = stored(sets.join(members.select("id").distinct(), "id").select("id", "doc_id", "text_hash"), "candidates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    texts = stored(texts.join(candidates, ["doc_id", "text_hash"]).select("id", "text"), "texts-of-candidates")
-    best = stored(tried.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select(F.col("best.a").alias("a"), "b"), "likeliest-pairs")
-    links = stored(confirmed(best, texts, shingle_words, similarity), "links")
-    rest = stored(apart(tried.select("a", "b").join(best, ["a", "b"], "left_anti"), components(links, "a", "b")), "other-pairs")
-    links = stored(links.unionByName(confirmed(rest, texts, shingle_words, similarity)), "links")
-
-    # Texts that share a band and are still apart; all have been compared with the band's leader.
-    groups = components(links, "a", "b").withColumnRenamed("node", "id")
-    named = members.where("n > 2 and id != leader").join(stored(groups, "groups"), "id", "left")
-    named = stored(named.select("band", "id", F.coalesce("component_id", "id").alias("group")), "band-groups")
-    divided = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    left = named.join(stored(divided.select("band"), "divided-bands"), "band").join(sets.select("id", "n_shingles", last_bits("registers").alias("bits")), "id")
-    left = stored(left, "texts-apart")
-    # Registers that differ have different last bits half the time, at most all of the time.
-    differing = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(REGISTERS // 64))
-    share = F.when(F.col("x.n_shingles") < REGISTERS, 1.0).otherwise(0.75) * (100 - similarity + margin("x.n_shingles")) / 100
-    near = (differing <= REGISTERS * share) & (100 * F.least("x.n_shingles", "y.n_shingles") >= similarity * F.greatest("x.n_shingles", "y.n_shingles"))
-    across = left.alias("x").join(left.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.group") < F.col("y.group")) & near)
-    more = across.select(*pair(F.col("x.id"), F.col("y.id"))).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(likely(more, sets, similarity).select("a", "b"), "likely-pairs")
-    return components(links.unionByName(confirmed(more, texts, shingle_words, similarity)), "a", "b")
-
-
-def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) that no component holds together."""
-    side = lambda name: groups.select(F.col("node").alias(name), F.col("component_id").alias(f"group_{name}"))
-    named = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-    return named.where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
+    band = Window.partitionBy("band")
+    first = F.min(F.struct(F.xxhash64("id", "band").alias("order"), "id")).over(band)
+    members = banded(sets).select("band", "id", first["id"].alias("leader"), F.count("*").over(band).alias("n"))
+    members = stored(members.where("n > 1"), "band-members")
+    sets = stored(perhaps_in(sets, members, "id").join(members.select("id").distinct(), "id"), "candidates")
+    pairs = members.where("id != leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    families = components(related(pairs, sets, similarity - FAMILY_MARGIN), "a", "b")
+    families = stored(families.select(F.col("node").alias("id"), F.col("component_id").alias("family")), "families")
+    pairs = stored(across(members, families, sets, similarity), "pairs-across-families")
+    pairs = pairs.select(F.col("a").alias("family"), F.col("b").alias("i"), F.lit(-1).cast("long").alias("j"), F.explode(F.array("a", "b")).alias("id"))
+    searched = stored(shares(families, sets).unionByName(pairs).join(sets.select("id", "doc_id", "text_hash"), "id"), "searched-together")
+
+    def search(rows: pa.Table) -> pa.Table:
+        ids, places = np.unique(rows["id"].to_numpy(), return_index=True)
+        found = joined([shingle_set(text, shingle_words) for text in utf8(rows["text"].take(pa.array(places)))], similarity)
+        return pa.table({"a": ids[found], "b": ids})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
+    together = perhaps_in(texts, searched, "text_hash").join(searched, ["doc_id", "text_hash"]).select("family", "i", "j", "id", "text")
+    return components(together.groupBy("family", "i", "j").applyInArrow(search, "a bigint, b bigint"), "a", "b")
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:

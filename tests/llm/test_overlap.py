@@ -41,6 +41,40 @@ def test_groups_equal_all_pairs(documents):
     assert hypermin.similar_documents(documents([])).collect() == []
 
 
+def test_related_texts_are_not_listed_pair_by_pair(documents, monkeypatch):
+    pick, sizes = random.Random(3), {}
+    base, texts = [f"w{i}" for i in range(300)], []
+    for i in range(300):  # any two share some 72 percent of their shingles
+        words = list(base)
+        for place in pick.sample(range(300), 12):
+            words[place] = f"own{i}x{place}"
+        texts.append(words)
+    copies = [texts[i][:-1] + ["end"] for i in range(10)]
+    write = hypermin.stored
+
+    def counted(df, label):
+        kept = write(df, label)
+        sizes[label] = max(sizes.get(label, 0), kept.count())
+        return kept
+
+    monkeypatch.setattr(hypermin, "stored", counted)
+    found = hypermin.similar_documents(documents([(i, " ".join(words)) for i, words in enumerate(texts + copies)]), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 300 for i in range(310)}
+    assert max(sizes.values()) <= hypermin.BANDS * 310
+
+
+def test_shares_of_a_family_meet(spark, monkeypatch):
+    monkeypatch.setattr(hypermin, "SHINGLES_PER_SHARE", 50)
+    families = spark.range(40).selectExpr("id", "id div 30 as family")
+    dealt = hypermin.shares(families, spark.range(40).selectExpr("id", "10L as n_shingles")).collect()
+    together = {}
+    for row in dealt:
+        together.setdefault((row.family, row.i, row.j), set()).add(row.id)
+    met = {(a, b) for ids in together.values() for a in ids for b in ids}
+    assert met == {(a, b) for a in range(40) for b in range(40) if a // 30 == b // 30}
+    assert len(together) > 2
+
+
 def test_estimates_are_near_the_true_overlap():
     random_sets = np.random.default_rng(1)
     for size in (20, 300, 20_000):
