@@ -1,8 +1,8 @@
 """Token ids of whole texts, word by word, with a bounded memory of words seen before.
 
 The tokenizer never joins characters across white space, so a text's ids are the ids
-of its words in order. Each Python worker keeps the words it has met; a corpus repeats
-most of them, which saves most of the tokenizer's work.
+of its words in order. Each Python worker keeps the words that it has met in two texts;
+most of a corpus consists of them, which saves most of the tokenizer's work.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ PLAIN = re.compile(r"[\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+")
 #: Entries kept at most; a full memory is emptied, which costs time and changes no result.
 MOST_WORDS, MOST_PIECES = 1_200_000, 600_000
+#: A word is kept when a second text has it, as many never come again. Marks tell which were met.
+LAST_MARK = (1 << 22) - 1
 
 
 class WordEncoder:
@@ -35,6 +37,7 @@ class WordEncoder:
         self.special = re.compile("|".join(special) or "(?!)")
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.met = bytearray(LAST_MARK + 1)
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text. Bytes split at ASCII white space only, as is needed here:
@@ -43,13 +46,20 @@ class WordEncoder:
         ids = list(map(self.words.get, words))
         if None in ids:
             new = {word for word, known in zip(words, ids) if known is None}
+            found = self.learn(list(new))
             if len(self.words) + len(new) > MOST_WORDS:
-                self.words, new = {}, set(words)
-            self.learn(list(new))
-            ids = map(self.words.__getitem__, words)
+                self.words = {}
+            for word in new:
+                place = hash(word) & LAST_MARK
+                if self.met[place]:
+                    self.words[word] = found[word]
+                self.met[place] = 1
+            ids = [found[word] if known is None else known for word, known in zip(words, ids)]
         return b"".join(ids)
 
-    def learn(self, new: list[bytes]) -> None:
+    def learn(self, new: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each of these words."""
+        learnt = {}
         texts = b" ".join(new).decode()
         if not PLAIN.fullmatch(texts) or self.special.search(texts):
             plain = []
@@ -58,7 +68,7 @@ class WordEncoder:
                 if PLAIN.fullmatch(text) and not self.special.search(text):
                     plain.append(word)
                 else:
-                    self.words[word] = packed(self.whole.encode(text, add_special_tokens=False).ids)
+                    learnt[word] = packed(self.whole.encode(text, add_special_tokens=False).ids)
             new, texts = plain, b" ".join(plain).decode()
         if len(self.pieces) > MOST_PIECES:
             self.pieces = {}
@@ -67,7 +77,8 @@ class WordEncoder:
         found = self.parts.encode(" ".join(unseen), add_special_tokens=False)
         ids, ends = packed(found.ids), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(unseen) + 1)) * 4
         pieces.update(zip(unseen, [ids[start:end] for start, end in zip(ends.tolist(), ends[1:].tolist())]))
-        self.words.update(zip(new, [b"".join([pieces[piece] for piece in some]) for some in split]))
+        learnt.update(zip(new, [b"".join([pieces[piece] for piece in some]) for some in split]))
+        return learnt
 
 
 def packed(ids: list[int]) -> bytes:

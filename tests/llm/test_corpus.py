@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from motorpool.llm import language, packing, privacy, quality, warc
+from motorpool.llm import language, packing, privacy, quality, tokens, warc
 from motorpool.session import fresh_folder
 
 
@@ -33,6 +33,16 @@ def test_archive_round_trip(spark):
     assert warc.find(warc.write_archive(pages.limit(0), fresh_folder(spark, "archive")), asked).collect() == []
 
 
+def test_only_words_of_several_texts_are_remembered():
+    file = packing.tokenizer_file()
+    words, whole = tokens.WordEncoder(file), Tokenizer.from_file(file)
+    for i in range(40):
+        text = " ".join(["The", "café's", "日本", *(f"once{i}x{j}" for j in range(50))])
+        assert words.encode(text.encode()) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert {"The".encode(), "café's".encode(), "日本".encode()} <= set(words.words)
+    assert len(words.words) < 50
+
+
 def test_packing_keeps_every_token_and_the_mixture(spark, documents):
     pick = random.Random(2)
     rows = [(i, " ".join(pick.choice(["Motor", "pool's", "Éé", "12a!", "\x1cq", "<|endoftext|>", "ﬁ", "áb"]) for _ in range(pick.randrange(90)))) for i in range(200)]
