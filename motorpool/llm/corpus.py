@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 
 import pyarrow as pa
@@ -22,21 +23,22 @@ PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(_
 TEXTS_PER_BATCH = 1000
 
 
-def send_few_texts(spark: SparkSession) -> None:
-    """Have this session pass rows to Python workers in batches that suit texts, if they are larger."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have this session pass rows to Python workers in batches that suit texts, if they are larger.
+
+    Also lets Python workers on this machine import the package from where the driver did. On a
+    cluster it is shipped with ``--py-files``. Every operator that may come first does this, as
+    Spark starts further workers when their environment changes and keeps the old ones.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
         spark.conf.set(setting, str(TEXTS_PER_BATCH))
 
 
 def corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Table ``name`` of a folder of Parquet tables, with the schema its files carry.
-
-    Also lets Python workers on this machine import the package from where the driver
-    did. On a cluster it is shipped with ``--py-files``.
-    """
-    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
-    send_few_texts(spark)
+    """Table ``name`` of a folder of Parquet tables, with the schema its files carry."""
+    prepare_workers(spark)
     return spark.read.parquet(table_path(tables, name))
 
 
@@ -51,3 +53,14 @@ def row_key() -> Column:
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them to Python text."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def hand_back_memory() -> None:
+    """Give the system what this Python worker has freed.
+
+    Arrow and the C library keep it otherwise, and Spark keeps the worker for later tasks.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table, send_few_texts
+from motorpool.llm.corpus import corpus_table, hand_back_memory, prepare_workers
 
 UNDETERMINED = "und"
 LENGTHS = (1, 2, 3, 4)
@@ -109,7 +109,8 @@ def training_sample(labelled: DataFrame, per_language: int) -> list[tuple[str, n
             out.append(np.packbits(row).tobytes() if parts else None)
         return pa.array(out, pa.binary())
 
-    drawn = labelled.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), presence("text").alias("bits"))
+    once = presence.asNondeterministic()  # else the filter below would mark each text again, in a second Python worker
+    drawn = labelled.where(draw < share[F.col("lang")]).select("lang", draw.alias("draw"), once("text").alias("bits"))
     rows = sorted(((r[0], r[1], bytes(r[2])) for r in drawn.where("bits is not null").collect()))
     kept: dict[str, list[np.ndarray]] = {}
     for lang, _, bits in rows:
@@ -157,6 +158,7 @@ def predict(model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def languages(texts: pa.Array) -> pa.Array:
         found = list(shared.value.scores(texts))
+        hand_back_memory()
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 
     return languages.asNondeterministic()(text)  # else a filter on the result would classify each text again
@@ -174,7 +176,7 @@ def with_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFr
     have a lang. Texts that are null or without a letter go. If no row has a lang, all others
     stay, as undetermined. Rows that repeat stay as they are, and so do other columns.
     """
-    send_few_texts(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     model = fit(docs if labelled is None else labelled)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(UNDETERMINED))

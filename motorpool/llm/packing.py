@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table, utf8
+from motorpool.llm.corpus import corpus_table, hand_back_memory, utf8
 from motorpool.llm.tokens import encoder, forget_words
 from motorpool.session import stored
 
@@ -98,6 +98,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                  pa.array(starts, pa.int64()), pa.array([len(x) // width for x in ids], pa.int64()),
                  pa.array(ids, pa.binary())],
                 ["doc_id", "source", "part", "start_in_part", "doc_tokens", "ids"])
+            hand_back_memory()
 
     small = id_type(tokenizer, end_id)
     width = np.dtype(small).itemsize
@@ -152,6 +153,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
                  pa.array(length, pa.int64()), pa.array(tokens, pa.binary()), pa.array(total, pa.int64()),
                  pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
                 ["doc_id", "source", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"])
+            hand_back_memory()
 
     placed = staged.alias("d").join(
         queues.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.part") == F.col("q.part")))

@@ -7,7 +7,6 @@ most of a corpus consists of them, which saves most of the tokenizer's work.
 
 from __future__ import annotations
 
-import ctypes
 import gc
 import re
 from functools import lru_cache
@@ -15,6 +14,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from motorpool.llm.corpus import hand_back_memory
+
 #: Words for which lower-casing and the split below equal the tokenizer's own steps:
 #: printable ASCII and the accented Latin letters that have one code point.
 PLAIN = re.compile(r"[\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
@@ -96,6 +97,4 @@ def forget_words() -> None:
     if encoder.cache_info().currsize:
         encoder.cache_clear()
         gc.collect()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim:
-            trim(0)
+        hand_back_memory()

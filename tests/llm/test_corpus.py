@@ -187,6 +187,24 @@ def test_texts_are_classified_once_and_kept_without_labels(documents):
     assert sorted((r.doc_id, r.lang) for r in unlabelled.collect()) == [(1, "und"), (2, "und")]
 
 
+def test_sample_texts_are_marked_once(spark, documents, monkeypatch):
+    texts, cut = spark.sparkContext.accumulator(0), language.pieces
+
+    def counted(codes):
+        texts.add(1)
+        return cut(codes)
+
+    monkeypatch.setattr(language, "pieces", counted)
+    sample = language.training_sample(documents([(i, f"text {i}") for i in range(30)]), 100)
+    assert len(sample) == texts.value == 30
+
+
+def test_first_operator_sets_the_environment_of_workers(spark, documents, monkeypatch):
+    monkeypatch.delitem(spark.sparkContext.environment, "PYTHONPATH")
+    language.with_languages(documents([(1, "some text")]))
+    assert "PYTHONPATH" in spark.sparkContext.environment
+
+
 def test_long_texts_keep_their_language(documents):
     pick = random.Random(5)
     word = lambda letters: "".join(pick.choice(letters) for _ in range(pick.randrange(3, 9)))
