@@ -22,6 +22,9 @@ PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(_
 #: kilobytes would take up whole partitions, on both sides.
 TEXTS_PER_BATCH = 1000
 
+#: Words of 64 bits in the map that keeps rows nobody asks for out of a shuffle.
+MAP_WORDS = 1 << 18
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Have this session pass rows to Python workers in batches that suit texts, if they are larger.
@@ -50,6 +53,18 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def perhaps_in(rows: DataFrame, wanted: DataFrame, key: str | Column) -> DataFrame:
+    """The ``rows`` whose ``key``, a hash, is among those ``wanted``, and a few others.
+
+    A map of bits, of bounded size, is sent to all tasks, so that the join that follows need
+    not move what all documents hold.
+    """
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(MAP_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+    bits = wanted.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    bits = bits.groupBy("_word").agg(F.bit_or("bit").alias("_bits"))
+    return rows.join(F.broadcast(bits), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The UTF-8 bytes of a string column, without decoding them to Python text."""
     return column.cast(pa.binary()).to_pylist()

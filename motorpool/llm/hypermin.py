@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table, utf8
+from motorpool.llm.corpus import corpus_table, perhaps_in, utf8
 from motorpool.llm.shingles import shingle_digests
 from motorpool.operators.network import components
 from motorpool.session import stored
@@ -43,8 +43,6 @@ MARGIN, SMALL_SET_MARGIN = 13, 20
 FAMILY_MARGIN = 30
 #: Shingles of a family, about, that are dealt to one share; two shares are searched at once.
 SHINGLES_PER_SHARE = 1 << 20
-#: Words of 64 bits in the map that keeps rows nobody asks for out of a shuffle.
-MAP_WORDS = 1 << 18
 #: Last bits of a register that are compared before families are told apart.
 LAST_BITS = 4
 
@@ -212,18 +210,6 @@ def shares(families: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
 
 
-def perhaps_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key``, a hash, is among those ``wanted``, and a few others.
-
-    A map of bits, of bounded size, is sent to all tasks, so that the join that follows need
-    not move the texts or registers of all documents.
-    """
-    word, bit = F.pmod(F.shiftright(key, 6), F.lit(MAP_WORDS)), F.pmod(key, F.lit(64)).cast("int")
-    bits = wanted.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
-    bits = bits.groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    return rows.join(F.broadcast(bits), word == F.col("word")).where(F.getbit("bits", bit) == 1).select(*rows.columns)
-
-
 def linked(sets: DataFrame, docs: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """(node, component_id) of the ``sets`` that links join to others, by their ids."""
     band = Window.partitionBy("band")

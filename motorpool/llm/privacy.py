@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.llm.corpus import corpus_table
+from motorpool.llm.corpus import corpus_table, perhaps_in
 from motorpool.session import stored
 
 #: Patterns in the order in which kinds are listed. They find the leftmost matches, written
@@ -123,10 +123,14 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return matches.select(*own, "text", *[spans_of(k).alias(k) for k in PATTERNS])
 
 
+def words_in(text: Column) -> Column:
+    """Array of (start, end, found) for all words of a text outside addresses."""
+    return located(text, WORDS, F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)), lambda match: ~match.contains("@"))
+
+
 def words_of(texts: DataFrame) -> DataFrame:
     """(text_hash, start, word, term): all words of each text outside addresses, and in lower case."""
-    found = located(F.col("text"), WORDS, F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)), lambda match: ~match.contains("@"))
-    words = texts.select("text_hash", F.explode(found).alias("w"))
+    words = texts.select("text_hash", F.explode(words_in(F.col("text"))).alias("w"))
     return words.select("text_hash", "w.start", F.col("w.found").alias("word"), F.lower("w.found").alias("term"))
 
 
@@ -143,8 +147,9 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
     term stood in one text more that holds the entity with probability p: few texts are weak
     evidence, weighed against the size of the corpus. So each term has a largest number of
     texts, and those that exceed it among texts with personal data alone, as all common
-    words do, are left out before the rest are counted over the whole corpus. The most frequent
-    of them are dropped where texts are read, so that few words are shuffled.
+    words do, are left out before the rest are counted over the whole corpus. A map of bits
+    drops them where texts are read, and a list the most frequent of them for certain, so that
+    few words are kept. Their places stay where they are until it is known which terms reveal.
 
     Entities that stand in the same texts have the same terms, and terms that do have the
     same entities. They are compared once for all, so long lists of either make few pairs.
@@ -157,23 +162,29 @@ def revealing_terms(docs: DataFrame, disclosure: float) -> DataFrame:
 
     entity = holders.select("text_hash", F.explode("entities").alias("entity"))
     entity = entity.join(alike(entity, "entity").where(F.col("n") < n_texts), "entity").select("text_hash", F.col("texts").alias("entity_texts"), F.col("n").alias("n_entity")).distinct()
-    term = stored(words_of(holders).select("text_hash", "term").distinct(), "terms-beside-personal-data")
-    terms = stored(alike(term, "term"), "texts-of-terms")
-    term = term.join(terms, "term").select("text_hash", "texts", "n").distinct()
-
+    entity = stored(entity, "entities-by-their-texts")
     share = F.col("n_entity") / n_texts
     most = lambda both: (both + share) * F.pow(share, F.lit(disclosure - 1)) - 1
+
+    different = F.array_distinct(F.transform(words_in(F.col("text")), lambda w: F.lower(w["found"])))
+    term = stored(holders.select("text_hash", F.explode(different).alias("term")), "terms-beside-personal-data")
+    terms = stored(alike(term, "term"), "texts-of-terms")
+    hashed = F.xxhash64("term")
+    # No entity reveals terms of more texts than if it stood in all of its own with them.
+    few = terms.where(F.col("n") <= F.lit(entity.agg(F.max(most(F.col("n_entity")))).first()[0]))
+    term = perhaps_in(term, few, hashed).join(few, "term").select("text_hash", "texts", "n").repartition("text_hash").distinct()
     pairs = term.join(entity, "text_hash").where(F.col("n") <= most(F.least("n", "n_entity")))
     pairs = pairs.groupBy("texts", "n", "entity_texts", "n_entity").agg(F.count("*").alias("both"))
     limits = pairs.groupBy("texts", "n").agg(F.max(most(F.col("both"))).alias("most")).where("n <= most")
-    possible = stored(terms.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
+    possible = stored(few.join(limits, ["texts", "n"]).select("term", "most"), "possibly-revealing-terms")
 
     common = terms.join(possible, "term", "left_anti").orderBy(F.desc("n"), "term").limit(COMMON_WORDS)
-    common = stored(common.select(F.xxhash64("term").alias("hash")), "common-words")
-    words = words_of(texts).withColumn("hash", F.xxhash64("term")).join(F.broadcast(common), "hash", "left_anti").drop("hash")
-    places = stored(words.join(possible, "term").distinct(), "places-of-terms")
-    rare = places.select("text_hash", "term", "most").distinct().groupBy("term", "most").agg(F.count("*").alias("n")).where("n <= most").select("term")
-    return places.join(rare, "term").select("text_hash", "start", "word")
+    common = stored(common.select(hashed.alias("hash")), "common-words")
+    words = perhaps_in(words_of(texts), possible, hashed).withColumn("hash", hashed)
+    places = stored(words.join(F.broadcast(common), "hash", "left_anti").drop("hash"), "places-of-terms")
+    counts = places.select("text_hash", "term").distinct().groupBy("term").agg(F.count("*").alias("n"))
+    rare = stored(counts.join(possible, "term").where("n <= most").select("term"), "revealing-words")
+    return perhaps_in(places, rare, hashed).join(rare, "term").select("text_hash", "start", "word").distinct()
 
 
 def merged(kinds: list[str]) -> Column:

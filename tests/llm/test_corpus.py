@@ -116,6 +116,23 @@ def test_short_names_are_terms(documents):
     assert found == {3000: (["Li"], "plain words [TERM], [EMAIL]"), 3001: (["王芳"], "普通 [TERM] [EMAIL]")}
 
 
+def test_places_of_terms_are_not_shuffled(documents, monkeypatch):
+    # An invented address and name.
+    plans, stored = {}, privacy.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(privacy, "stored", watched)
+    told = "plain words of Quibbler, quibbler: once@mail.example.org"
+    rows = [(i, f"plain words of {i}") for i in range(2000)] + [(3000, told), (3000, told), (3001, told), (None, told), (3002, None), (3002, "")]
+    found = [(r.doc_id, [(s.start, s.found) for s in r.term]) for r in privacy.personal_data(documents(rows)).collect() if r.doc_id is None or r.doc_id >= 3000]
+    assert sorted(found, key=str) == sorted([(i, [(15, "Quibbler"), (25, "quibbler")]) for i in (3000, 3000, 3001, None)] + [(3002, []), (3002, [])], key=str)
+    for label in ("terms-beside-personal-data", "places-of-terms"):
+        assert not re.search(r"hashpartitioning\((text_hash|term)", plans[label]), plans[label]
+
+
 def test_entities_equal_plain_patterns(documents):
     pick = random.Random(7)
     parts = ["a", "é", "@", ".", "-", "+", " ", "(", ")", "1", "23", "4111", "256", "10.0.0.1", "b.cd", "x@y.z", "4111 1111 1111 1111", "%", "_"]
