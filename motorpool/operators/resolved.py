@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.operators.sequence import MICROS_PER_HOUR, ROWS_PER_CHUNK, chunk_starts, ordered_scan
+from motorpool.operators.sequence import MICROS_PER_HOUR, ROWS_PER_CHUNK, Chunks, chunk_starts, ordered_scan
 from motorpool.operators.versions import latest_version
 from motorpool.session import stored
 
@@ -89,13 +89,16 @@ def joined_at_chunks(stretches: DataFrame) -> DataFrame:
     return stretches.where(~touches).unionByName(whole.drop("run"))
 
 
-def decided_records(records: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> tuple[DataFrame, bool]:
+def decided_records(records: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, chunks: Chunks | None = None) -> tuple[DataFrame, bool]:
     """Stretches of the records that decide, and whether vehicles were cut at chunks.
 
-    ``records`` are stored rows of vehicle_id, chunk (0), since, until, the record and the time it started.
+    ``records`` are rows of vehicle_id, chunk (0), since, until, the record and the time it started.
+    They are read several times, and so to be stored, unless ``chunks`` tell that no vehicle is cut.
     """
-    bounds = records.select("vehicle_id", F.explode(F.array("since", "until")).alias("at")).where(F.col("at") < NO_END)
-    starts = chunk_starts(bounds.withColumn("at", F.timestamp_micros("at")), "vehicle_id", "at", rows_per_chunk)
+    if chunks is None:
+        bounds = records.select("vehicle_id", F.explode(F.array("since", "until")).alias("at")).where(F.col("at") < NO_END)
+        chunks = Chunks(chunk_starts(bounds.withColumn("at", F.timestamp_micros("at")), "vehicle_id", "at", rows_per_chunk))
+    starts = chunks.starts
     pieces = records if starts is None else cut_at_chunks(records, starts)
     ordered = pieces.repartition("vehicle_id", "chunk").sortWithinPartitions("vehicle_id", "chunk", "started", "interval_id")
     return ordered.drop("started").mapInArrow(decided_stretches, STRETCH), starts is not None
@@ -107,19 +110,24 @@ def vehicle_timeline(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -
     Of the current, undeleted records that cover a moment the one that started last decides,
     then the greatest id. A record without an end lasts until the vehicle's next later start.
     The records of a vehicle are read once in order; a vehicle with many is cut by time, so
-    that no task holds all of them.
+    that no task holds all of them. Where to cut is counted once, over the starts and ends of all
+    versions; a record without an end ends at a start, so it counts as two starts.
     """
+    bounds = history.select("vehicle_id", F.explode(F.array("start_time", F.coalesce("end_time", "start_time"))).alias("at"))
+    chunks = Chunks(chunk_starts(bounds, "vehicle_id", "at", rows_per_chunk))
     live = latest_version(history.repartition("id"), ["id"], "updated_at").where("deleted_at is null and (end_time is null or end_time > start_time)")
     # Open records come last among those of one start, so the next row's start is a later one
     # for the last of them; the others would never decide.
     live = live.select("vehicle_id", "start_time", F.col("id").alias("interval_id"), "status", "location_id", "end_time",
                        F.col("end_time").isNull().alias("is_open"))
     scanned = ordered_scan(live, "vehicle_id", ["start_time", "is_open", "interval_id"], following=["start_time"],
-                           rows_per_chunk=rows_per_chunk, stats_from=history)
+                           rows_per_chunk=rows_per_chunk, chunks=chunks)
     since, until = F.unix_micros("start_time"), F.coalesce(F.unix_micros(F.coalesce("end_time", "next_start_time")), F.lit(NO_END))
-    records = stored(scanned.select("vehicle_id", F.lit(0).cast("long").alias("chunk"), since.alias("since"), until.alias("until"), *RECORD,
-                                    since.alias("started")).where("until > since"), "timeline-records")
-    stretches, cut = decided_records(records, rows_per_chunk)
+    records = scanned.select("vehicle_id", F.lit(0).cast("long").alias("chunk"), since.alias("since"), until.alias("until"), *RECORD,
+                             since.alias("started")).where("until > since")
+    if chunks.starts is not None:
+        records = stored(records, "timeline-records")
+    stretches, cut = decided_records(records, rows_per_chunk, chunks)
     if cut:
         stretches = joined_at_chunks(stretches)
     return stretches.select("vehicle_id", F.timestamp_micros("since").alias("start_time"),

@@ -20,6 +20,7 @@ Keys below the threshold form a single chunk and skip the border step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ ROWS_PER_CHUNK = 200_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+class Chunks(NamedTuple):
+    """What ``chunk_starts`` found, for several steps over the same rows to share."""
+
+    starts: DataFrame | None
+
+
 def _time_bucket(df: DataFrame, time_col: str) -> Column:
     """The hour of a timestamp, counted from 1970; other types are their own bucket."""
     if isinstance(df.schema[time_col].dataType, TimestampType):
@@ -58,14 +65,17 @@ def chunk_starts(source: DataFrame, key: str, time_col: str,
 
 def assign_chunks(df: DataFrame, key: str, time_col: str,
                   rows_per_chunk: int = ROWS_PER_CHUNK,
-                  stats_from: DataFrame | None = None) -> tuple[DataFrame, bool]:
+                  stats_from: DataFrame | None = None,
+                  chunks: Chunks | None = None) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (0 for ordinary keys) and ``_hot`` (true for split keys).
 
     Also returns whether any key was split. ``stats_from`` may name a cheaper table whose
     rows per key and time contain those of ``df`` (for example the raw table ``df`` was
-    reduced from); only the balance of chunks depends on it.
+    reduced from); only the balance of chunks depends on it. With ``chunks`` nothing is counted.
     """
-    starts = chunk_starts(df if stats_from is None else stats_from, key, time_col, rows_per_chunk)
+    if chunks is None:
+        chunks = Chunks(chunk_starts(df if stats_from is None else stats_from, key, time_col, rows_per_chunk))
+    starts = chunks.starts
     if starts is None:
         return df.withColumns({"_chunk": F.lit(0).cast("long"), "_hot": F.lit(False)}), False
     bucket = _time_bucket(df, time_col)
@@ -81,7 +91,8 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
                  prev: Sequence[str] = (), following: Sequence[str] = (),
                  running: Sequence[str] = (), carry: Sequence[str] = (),
                  rows_per_chunk: int = ROWS_PER_CHUNK,
-                 stats_from: DataFrame | None = None) -> DataFrame:
+                 stats_from: DataFrame | None = None,
+                 chunks: Chunks | None = None) -> DataFrame:
     """Per ``key`` in ``order`` (first column is the time; the whole order must be unique)
     add:
 
@@ -90,7 +101,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     * ``run_<c>``   - running total of ``c`` up to and including the row (NULL adds 0)
     * ``carry_<c>`` - the last non-NULL ``c`` up to and including the row
     """
-    chunked, split = assign_chunks(df, key, order[0], rows_per_chunk, stats_from)
+    chunked, split = assign_chunks(df, key, order[0], rows_per_chunk, stats_from, chunks)
     w = Window.partitionBy(key, "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {"_is_first": F.row_number().over(w) == 1,
@@ -105,8 +116,8 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
     if not split:
         return scanned.drop(*[c for c in internal if c in scanned.columns])
 
-    # Border summary from the windowed rows themselves (each chunk's first and last
-    # row), so the input is shuffled once and both branches read that shuffle.
+    # Border summary from each chunk's first and last windowed row. Only rows of hot keys
+    # are windowed again for it; both branches need other columns, so they share no shuffle.
     edge = F.col("_is_last")
     aggs = []
     if prev:
@@ -118,7 +129,7 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[str], *,
              for c in running]
     aggs += [F.first(F.when(edge, F.col(f"carry_{c}")), ignorenulls=True).alias(f"_lnn_{c}")
              for c in carry]
-    summary = (scanned.where(F.col("_hot") & (F.col("_is_first") | F.col("_is_last")))
+    summary = (chunked.where("_hot").withColumns(cols).where("_is_first or _is_last")
                .groupBy(key, "_chunk").agg(*aggs))
     wc = Window.partitionBy(key).orderBy("_chunk")
     before = wc.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from frames import history_frame, rows, sales_frame
+from motorpool.operators import resolved, sequence
 from motorpool.operators.rentals import rental_revenue
 from motorpool.operators.resolved import vehicle_timeline
 from motorpool.session import use_utc
@@ -67,6 +68,17 @@ def test_timeline_of_no_history_is_empty(spark):
     assert vehicle_timeline(_history(spark, [])).count() == 0
 
 
+def test_timeline_counts_rows_once_and_stores_only_what_it_cuts(spark, monkeypatch):
+    labels, stored = [], sequence.stored
+    for module in (resolved, sequence):
+        monkeypatch.setattr(module, "stored", lambda df, label: labels.append(label) or stored(df, label))
+    history = _history(spark, _records(5, 60))
+    vehicle_timeline(history)
+    assert labels == ["hot-keys"]
+    vehicle_timeline(history, 7)
+    assert labels[1:] == ["hot-keys", "chunk-starts", "timeline-records", "cut-stretches"]
+
+
 def test_rental_revenue_is_the_same_in_chunks(spark):
     use_utc(spark)
     history = _history(spark, _records(4, 200))
