@@ -79,19 +79,21 @@ def peak_rentals_daily(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK)
 
     Open intervals are counted twice in a row. Counted per vehicle and location, a vehicle is
     there while its count is above zero, however many records overlap. Counted per location,
-    the vehicles there at each moment follow. An empty change at every midnight carries the
-    count into days on which nothing changes.
+    the vehicles there at each moment follow. A count holds until the next change, so it also
+    stands at every midnight before that.
     """
-    rented = closed_intervals(history).where(F.col("status").isin(list(RENT_STATUSES)) & (F.col("end_time") > F.col("start_time")))
     place = F.coalesce(F.col("location_id").cast("string"), F.lit("-"))  # NULL is one location
-    own = changes(rented.withColumn("pair", F.concat_ws(":", place, "vehicle_id")), "location_id", "pair")
-    counted = ordered_scan(own, "pair", ["at"], running=["change"], rows_per_chunk=rows_per_chunk)
+    rented = lambda rows: rows.where(F.col("status").isin(list(RENT_STATUSES)) & (F.col("end_time") > F.col("start_time"))).withColumn(
+        "pair", F.concat_ws(":", place, "vehicle_id"))
+    own = changes(rented(closed_intervals(history)), "location_id", "pair")
+    ends = rented(history).select("pair", F.explode(F.array("start_time", "end_time")).alias("at"))
+    counted = ordered_scan(own, "pair", ["at"], running=["change"], rows_per_chunk=rows_per_chunk, stats_from=ends)
     there = (F.col("run_change") > 0).cast("int") - (F.col("run_change") - F.col("change") > 0).cast("int")
     moves = counted.select("location_id", "at", there.alias("change")).where("change != 0").groupBy("location_id", "at").agg(F.sum("change").alias("change"))
-    moves = stored(moves, "rental-moves")
-    days = moves.groupBy("location_id").agg(F.to_date(F.min("at")).alias("first"), F.to_date(F.max("at")).alias("last"))
-    midnights = days.select("location_id", F.explode(F.transform(F.sequence("first", "last"), lambda day: day.cast("timestamp"))).alias("at"), F.lit(0).cast("long").alias("change"))
-    every = moves.unionByName(midnights).groupBy("location_id", "at").agg(F.sum("change").alias("change")).withColumn("place", place)
-    levels = ordered_scan(every, "place", ["at"], running=["change"], rows_per_chunk=rows_per_chunk)
-    peaks = levels.groupBy("location_id", F.to_date("at").alias("day")).agg(F.max(F.struct("run_change", (-F.unix_micros("at")).alias("early"), "at")).alias("peak"))
-    return peaks.where("peak.run_change > 0").select("location_id", "day", F.col("peak.run_change").alias("peak_vehicles"), F.col("peak.at").alias("peak_start"))
+    moves = stored(moves.withColumn("place", place), "rental-moves")
+    levels = ordered_scan(moves, "place", ["at"], running=["change"], following=["at"], rows_per_chunk=rows_per_chunk).where("run_change > 0")
+    day, last = F.to_date("at"), F.to_date(F.timestamp_micros(F.unix_micros("next_at") - 1))
+    midnights = F.when(last > day, F.transform(F.sequence(F.date_add(day, 1), last), lambda day: day.cast("timestamp")))
+    moments = F.concat(F.array("at"), F.coalesce(midnights, F.array().cast("array<timestamp>")))
+    peaks = levels.select("location_id", "run_change", F.explode(moments).alias("at")).groupBy("location_id", F.to_date("at").alias("day")).agg(F.max(F.struct("run_change", (-F.unix_micros("at")).alias("early"), "at")).alias("peak"))
+    return peaks.select("location_id", "day", F.col("peak.run_change").alias("peak_vehicles"), F.col("peak.at").alias("peak_start"))

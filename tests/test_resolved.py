@@ -7,7 +7,7 @@ import pytest
 
 from frames import history_frame, rows, sales_frame
 from motorpool.operators import resolved, sequence
-from motorpool.operators.rentals import rental_revenue
+from motorpool.operators.rentals import peak_rentals_daily, rental_revenue
 from motorpool.operators.resolved import vehicle_timeline
 from motorpool.session import use_utc
 
@@ -79,6 +79,23 @@ def test_timeline_counts_rows_once_and_stores_only_what_it_cuts(spark, monkeypat
     assert labels[1:] == ["hot-keys", "chunk-starts", "timeline-records", "cut-stretches"]
 
 
+@pytest.mark.parametrize("rows_per_chunk", [1000, 7])
+def test_peaks_equal_counting_at_every_moment(spark, rows_per_chunk):
+    use_utc(spark)
+    records = _records(6, 90) + [(100, 3, "ONRENT", 1500, 9 * 1440), (101, 4, "ONRENT", 1440, 2880)]
+    rented = [(i % 3, v, start, end) for i, v, status, start, end in records if status == "ONRENT" and end is not None and end > start]
+    want = {}
+    for t in sorted({t for *_, start, end in rented for t in (start, end)} | set(range(0, 9 * 1440, 1440))):
+        for place in range(3):
+            n, key = len({v for p, v, start, end in rented if p == place and start <= t < end}), (place, _moment(t).date())
+            if n > want.get(key, (0,))[0]:
+                want[key] = (n, _moment(t))
+    found = peak_rentals_daily(_history(spark, records), rows_per_chunk)
+    if rows_per_chunk == 1000:  # no location is cut, so its moves are read once
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert {(r.location_id, r.day): (r.peak_vehicles, r.peak_start.astimezone(timezone.utc)) for r in found.collect()} == want
+
+
 def test_rental_revenue_is_the_same_in_chunks(spark):
     use_utc(spark)
     history = _history(spark, _records(4, 200))
